@@ -1,0 +1,76 @@
+"""Compare a Spark DataFrame with DuckDB SQL over the same Parquet tables, as multisets."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from decimal import Decimal
+
+import duckdb
+import numpy as np
+import pandas as pd
+
+TABLES = ("topic_events", "event_json_lines", "pdf_files", "raw_chunks")
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, (np.floating, float)):
+        return round(float(v), 6)
+    if isinstance(v, (np.integer,)):
+        return int(v)
+    if isinstance(v, (np.bool_,)):
+        return bool(v)
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime()
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple((k, _norm(x)) for k, x in sorted(v.items()))
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(recursive=True))
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
+        return None
+    return v
+
+
+def spark_rows(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    rel = con.execute(sql)
+    cols = [d[0] for d in rel.description]
+    rows = [tuple(_norm(x) for x in r) for r in rel.fetchall()]
+    con.close()
+    return cols, rows
+
+
+def assert_same(df, sql: str, data_dir: str, ordered: bool = False) -> None:
+    cols, expected = duckdb_rows(sql, data_dir)
+    got = spark_rows(df)
+    assert df.columns == cols, (df.columns, cols)
+    if ordered:
+        assert got == expected
+        return
+    g, e = Counter(got), Counter(expected)
+    if g != e:
+        missing = list((e - g).items())[:5]
+        extra = list((g - e).items())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(expected)}; missing {missing}; extra {extra}")
