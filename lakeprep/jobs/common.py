@@ -17,7 +17,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def warehouse(spark: SparkSession, label: str, schema: str = SCHEMA, fmt: str = "parquet") -> Warehouse:
     """A warehouse over a new folder of the shared root, so reruns never see old files."""
-    return Warehouse(spark, new_workspace(spark, label), schema=schema, fmt=fmt)
+    return Warehouse(spark, new_workspace(spark, label), schema=schema, fmt=fmt, new=True)
 
 
 def sql_whitespace_chars() -> str:

@@ -25,6 +25,10 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, EVENTS)
 
 
+def _input_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def _before(ts: str):
     return F.col("arrived_at") < F.lit(ts).cast("timestamp")
 
@@ -128,10 +132,10 @@ LISTED_TABLES = ("topic_events", "event_json_lines", "pdf_files", "raw_chunks")
 
 
 def list_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the four input tables in ``training`` and list every table and temporary view."""
+    """Register the four input tables in ``training`` (over their files, nothing copied) and list the catalog."""
     wh = warehouse(spark, "list_catalog")
     for name in LISTED_TABLES:
-        wh.overwrite(table(spark, data_dir, name), name)
+        wh.register(name, location=_input_path(data_dir, name), partitioned=False)
     return wh.list_catalog()
 
 
@@ -178,7 +182,7 @@ FROM topic_events
 def describe_table(spark: SparkSession, data_dir: str, name: str = "pdf_files") -> DataFrame:
     """Column names and lower-case type names of a registered table, in column order."""
     wh = warehouse(spark, "describe_table")
-    wh.overwrite(table(spark, data_dir, name), name)
+    wh.register(name, location=_input_path(data_dir, name), partitioned=False)
     return wh.describe(name)
 
 

@@ -105,13 +105,23 @@ class Warehouse:
         catalog: str = "spark_catalog",
         schema: str = "training",
         fmt: str = "parquet",
+        new: bool = False,
     ):
+        """``new=True`` declares ``root`` a fresh folder, so no earlier write history is looked for."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
         self.schema = schema
         self.fmt = fmt
         self._written: set[str] = set()
+        # Catalog facts this object has established, so repeated writes skip
+        # repeated catalog lookups. A warehouse assumes it is the only writer
+        # of its tables.
+        self._locations: dict[TableName, str | None] = {}
+        self._partitions: dict[TableName, tuple[str, ...]] = {}
+        self._schemas: set[tuple[str, str]] = set()
+        self._versions: dict[str, int] | None = {} if new else None
+        self._history_registered = False
 
     # -- names and locations -------------------------------------------------
     def name(self, name: str | tuple[str, ...] | TableName) -> TableName:
@@ -131,14 +141,27 @@ class Warehouse:
     def registered_location(self, name) -> str | None:
         """Storage location of the name's catalog entry, or None if it is not registered."""
         n = self.name(name)
-        if not self.spark.catalog.tableExists(n.sql):
-            return None
-        rows = (
-            self.spark.sql(f"DESCRIBE TABLE EXTENDED {n.sql}")
-            .filter(F.col("col_name") == "Location")
-            .collect()
-        )
-        return rows[0]["data_type"] if rows else None
+        if n in self._locations:
+            return self._locations[n]
+        loc = None
+        if self.spark.catalog.tableExists(n.sql):
+            rows = (
+                self.spark.sql(f"DESCRIBE TABLE EXTENDED {n.sql}")
+                .filter(F.col("col_name") == "Location")
+                .collect()
+            )
+            loc = rows[0]["data_type"] if rows else None
+        self._locations[n] = loc
+        return loc
+
+    def note_registered(self, name, location: str | None, partition_by: tuple[str, ...] | None = None) -> None:
+        """Record a registration made outside ``register`` (None: the name was dropped)."""
+        n = self.name(name)
+        self._locations[n] = location
+        if partition_by is None:
+            self._partitions.pop(n, None)
+        else:
+            self._partitions[n] = tuple(partition_by)
 
     def exists(self, name) -> bool:
         """The name is registered over this warehouse's location for it."""
@@ -151,11 +174,15 @@ class Warehouse:
     # -- namespaces ----------------------------------------------------------
     def create_schema(self, schema: str | None = None, comment: str | None = None, catalog: str | None = None) -> None:
         """Create a namespace if it does not exist, optionally with a comment."""
-        ns = f"{quote_ident(catalog or self.catalog)}.{quote_ident(schema or self.schema)}"
+        key = (catalog or self.catalog, schema or self.schema)
+        if comment is None and key in self._schemas:
+            return
+        ns = f"{quote_ident(key[0])}.{quote_ident(key[1])}"
         stmt = f"CREATE SCHEMA IF NOT EXISTS {ns}"
         if comment is not None:
             stmt += f" COMMENT {quote_literal(comment)}"
         self.spark.sql(stmt)
+        self._schemas.add(key)
 
     # -- registration --------------------------------------------------------
     def register(
@@ -175,6 +202,8 @@ class Warehouse:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {n.sql} USING {fmt or self.fmt} LOCATION {quote_literal(loc)}"
         )
+        self._locations[n] = loc
+        self._partitions.pop(n, None)
         if partitioned is None:
             partitioned = bool(self._partition_columns(n))
         if partitioned:
@@ -183,8 +212,10 @@ class Warehouse:
         return n
 
     def _partition_columns(self, n: TableName) -> list[str]:
-        cols = self.spark.catalog.listColumns(n.sql)
-        return [c.name for c in cols if c.isPartition]
+        if n not in self._partitions:
+            cols = self.spark.catalog.listColumns(n.sql)
+            self._partitions[n] = tuple(c.name for c in cols if c.isPartition)
+        return list(self._partitions[n])
 
     # -- writes --------------------------------------------------------------
     def _check_not_reading(self, df: DataFrame, n: TableName) -> None:
@@ -253,6 +284,7 @@ class Warehouse:
         self._written.add(_norm(location))
         if mode == "overwrite" or not exists:
             self.register(n, location, fmt, replace=True, partitioned=bool(partition_by))
+            self._partitions[n] = tuple(partition_by)
         else:
             if partition_by:
                 self.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
@@ -293,6 +325,7 @@ class Warehouse:
             stmt += " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in partition_by) + ")"
         stmt += f" LOCATION {quote_literal(self.location(n))}"
         self.spark.sql(stmt)
+        self.note_registered(n, self.location(n), tuple(partition_by))
         self._written.add(_norm(self.location(n)))
         return n
 
@@ -332,6 +365,7 @@ class Warehouse:
         if purge and self.exists(n):
             location = self.location(n)
         self.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
+        self.note_registered(n, None)
         if location is not None:
             norm = _norm(location)
             if norm not in self._written:
@@ -388,21 +422,32 @@ class Warehouse:
         if n == hist:
             return
         loc = self.location(hist)
-        try:
-            version = self.spark.read.parquet(loc).filter(F.col("qualified_name") == str(n)).count()
-        except AnalysisException:
-            version = 0
+        version = self._next_version(str(n), loc)
         row = self.spark.createDataFrame(
             [(table_name, str(n), version, operation, flow, num_rows)],
             "table_name STRING, qualified_name STRING, version BIGINT, operation STRING, flow STRING, num_rows BIGINT",
         ).withColumn("written_at", F.current_timestamp())
         row.write.format("parquet").mode("append").save(loc)
         self._written.add(_norm(loc))
-        if not self.exists(hist):
+        if not self._history_registered or not self.exists(hist):
             self.register(hist, loc, "parquet", replace=True, partitioned=False)
+            self._history_registered = True
         else:
             self.spark.sql(f"REFRESH TABLE {hist.sql}")
 
+    def _next_version(self, qualified: str, loc: str) -> int:
+        """Version of the next write of a table: earlier writes are counted once, then tracked here."""
+        if self._versions is None:
+            self._versions = {}
+            try:
+                counts = self.spark.read.parquet(loc).groupBy("qualified_name").count().collect()
+                self._versions = {r["qualified_name"]: r["count"] for r in counts}
+            except AnalysisException:
+                pass
+        version = self._versions.get(qualified, 0)
+        self._versions[qualified] = version + 1
+        return version
+
     def history(self, name=None) -> DataFrame:
         """Write history: ``table_name, version, operation, flow, num_rows, written_at``."""
         hist = self._history_name()

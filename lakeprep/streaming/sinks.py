@@ -77,6 +77,7 @@ def register_streamed_table(
             f"CREATE TABLE {n.sql} ({cols}) USING {fmt or wh.fmt} "
             f"PARTITIONED BY ({part_names}) LOCATION {quote_literal(wh.location(n))}"
         )
+        wh.note_registered(n, wh.location(n), tuple(f.name for f in parts))
     wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
     wh.spark.sql(f"REFRESH TABLE {n.sql}")
     return n
