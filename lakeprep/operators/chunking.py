@@ -106,14 +106,16 @@ def chunks_column(text: Column | str, size: int = DEFAULT_SIZE, overlap: int = D
 
 
 def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """Give a Python stage enough tasks when the input has fewer splits than cores.
+    """Give a Python stage enough tasks when its input lies in fewer files than there are cores.
 
-    Large inputs already arrive in many splits and are left alone; a small
-    input stored as one file (one split) would otherwise run on one core.
+    A file holds at least one row group, so an input of many files already
+    arrives in many non-empty splits and is left alone (no extra shuffle). A
+    small input of one or two files would put every document into one task, so
+    it is hash-partitioned by document over all cores first.
     """
     spark: SparkSession = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if len(df.inputFiles()) >= cores:
         return df
     return df.repartition(cores, key)
 
