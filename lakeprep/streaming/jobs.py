@@ -38,9 +38,13 @@ def read_landing(
     folder: str,
     schema: T.StructType | str,
     fmt: str = "parquet",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = 1000,
 ) -> DataFrame:
-    """A stream of the files landing in ``folder`` (and its subfolders), oldest first."""
+    """A stream of the files landing in ``folder`` (and its subfolders), oldest first.
+
+    ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
+    taken in several batches of bounded size rather than one huge one.
+    """
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
