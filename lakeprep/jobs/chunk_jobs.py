@@ -18,6 +18,7 @@ from lakeprep.functions import text as fn
 from lakeprep.jobs.common import SQL_WORD_CLASS, sql_lower, sql_whitespace_chars, table, warehouse
 from lakeprep.operators import chunks as ops
 from lakeprep.operators import quality
+from lakeprep.operators.dedup import latest_per_key
 from lakeprep.plans.datasets import materialize
 from lakeprep.sinks.warehouse import Warehouse
 
@@ -321,3 +322,16 @@ def catalog_function_lifecycle(spark: SparkSession, data_dir: str, name: str = "
 
 
 CATALOG_FUNCTION_LIFECYCLE_SQL = COUNT_WORDS_SQL
+
+
+def latest_chunk_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chunk per ``(source, chunk_id)`` key among non-empty texts: the version loaded last."""
+    raw = _raw(spark, data_dir).filter(F.length("text") > 0)
+    return latest_per_key(raw, ["source", "chunk_id"], "loaded_at")
+
+
+LATEST_CHUNK_VERSIONS_SQL = """
+SELECT source, chunk_id, text, loaded_at FROM raw_chunks WHERE length(text) > 0
+QUALIFY row_number() OVER (
+  PARTITION BY source, chunk_id ORDER BY loaded_at DESC NULLS LAST, text DESC NULLS LAST) = 1
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.jobs.common import table, warehouse
 from lakeprep.operators import quality
+from lakeprep.operators.dedup import latest_per_key
 from lakeprep.plans.datasets import DatasetJob, materialize
 from lakeprep.plans.datasets import temporary_view as name_view
 from lakeprep.sinks.warehouse import Warehouse, quote_literal
@@ -262,3 +263,53 @@ SELECT flow, status, count(*) AS row_count FROM topic_events
 WHERE flow IN ('web_app', 'mobile_app', 'lms_sync', 'bulk_import') GROUP BY flow, status
 """
 
+
+
+def deduplicated_topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed without replays: per event id, the copy that arrived last."""
+    return latest_per_key(_events(spark, data_dir), ["event_id"], "arrived_at")
+
+
+DEDUPLICATED_TOPIC_EVENTS_SQL = """
+SELECT event_id, learner_id, topic, status, event_time, arrived_at, flow, channel, progress_pct, note
+FROM topic_events
+QUALIFY row_number() OVER (
+  PARTITION BY event_id
+  ORDER BY arrived_at DESC NULLS LAST, learner_id DESC NULLS LAST, topic DESC NULLS LAST,
+           status DESC NULLS LAST, event_time DESC NULLS LAST, flow DESC NULLS LAST,
+           channel DESC NULLS LAST, progress_pct DESC NULLS LAST, note DESC NULLS LAST) = 1
+"""
+
+# Upper bounds (seconds) of the lateness classes: an hour, a day, a week.
+LATENESS_BOUNDS = (3600, 86400, 604800)
+
+
+def arrival_lateness_per_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivering flow: events by how long after their event time they arrived.
+
+    Counts within an hour, a day, a week and later, plus the greatest delay in
+    seconds; the figures behind a stream's watermark delay.
+    """
+    events = _events(spark, data_dir)
+    delay = F.unix_micros("arrived_at") - F.unix_micros("event_time")
+    hour, day, week = (b * 1_000_000 for b in LATENESS_BOUNDS)
+    return events.groupBy("flow").agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(delay <= hour).alias("within_hour"),
+        F.count_if((delay > hour) & (delay <= day)).alias("within_day"),
+        F.count_if((delay > day) & (delay <= week)).alias("within_week"),
+        F.count_if(delay > week).alias("later"),
+        (F.max(delay) / 1_000_000).cast("double").alias("max_delay_seconds"),
+    )
+
+
+ARRIVAL_LATENESS_PER_FLOW_SQL = """
+WITH d AS (SELECT flow, epoch_us(arrived_at) - epoch_us(event_time) AS delay FROM topic_events)
+SELECT flow, count(*) AS event_count,
+       count(*) FILTER (WHERE delay <= 3600000000) AS within_hour,
+       count(*) FILTER (WHERE delay > 3600000000 AND delay <= 86400000000) AS within_day,
+       count(*) FILTER (WHERE delay > 86400000000 AND delay <= 604800000000) AS within_week,
+       count(*) FILTER (WHERE delay > 604800000000) AS later,
+       CAST(max(delay) AS DOUBLE) / 1000000 AS max_delay_seconds
+FROM d GROUP BY flow
+"""

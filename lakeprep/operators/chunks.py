@@ -18,6 +18,7 @@ from lakeprep.functions.text import (
     prefix,
     search_text,
 )
+from lakeprep.operators.ordering import sort_splittable
 
 KEY = ("source", "chunk_id")
 RAG_MIN_CHARS = 20
@@ -33,7 +34,7 @@ def _key_order() -> list[Column]:
 
 def chunk_preview(chunks: DataFrame, n: int = PREVIEW_CHARS) -> DataFrame:
     """``source, chunk_id, preview`` (first ``n`` characters) in key order."""
-    return chunks.select("source", "chunk_id", prefix("text", n).alias("preview")).orderBy(*_key_order())
+    return sort_splittable(chunks.select("source", "chunk_id", prefix("text", n).alias("preview")), *_key_order())
 
 
 def chunk_metadata(chunks: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFrame:

@@ -42,13 +42,39 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_cou
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
 
 
-def duplicate_values(df: DataFrame, key: str, distinct_of: str, min_chars: int | None = None) -> DataFrame:
+def keep_candidates(df: DataFrame, keys: DataFrame, on: Sequence[str], broadcast_rows: int) -> DataFrame:
+    """Rows of ``df`` whose ``on`` columns appear in ``keys`` (a left semi join).
+
+    ``keys`` is counted first: up to ``broadcast_rows`` it is broadcast, so the
+    large side is filtered in place without a shuffle; beyond that both sides
+    are shuffled on the keys.
+    """
+    n = keys.count()
+    if n <= broadcast_rows:
+        keys = F.broadcast(keys)
+    return df.join(keys, list(on), "left_semi")
+
+
+def duplicate_values(
+    df: DataFrame,
+    key: str,
+    distinct_of: str,
+    broadcast_rows: int = 2_000_000,
+) -> DataFrame:
     """Values of ``key`` held by several rows, with the number of distinct non-NULL ``distinct_of``.
 
-    Counted in two partially aggregated steps: first per ``(key, distinct_of)``,
-    then per ``key``, so no group is ever collected in one task.
+    A first pass groups only a 64-bit hash of ``key``, so long values are not
+    shuffled; rows whose hash occurs once cannot be duplicates. The remaining
+    candidates are grouped exactly by ``key`` (a hash collision can only add a
+    candidate, never lose one), first per ``(key, distinct_of)``, then per
+    ``key``, so no group is gathered in one task.
     """
-    pairs = df.groupBy(key, distinct_of).agg(F.count(F.lit(1)).alias("n"))
+    hashed = df.withColumn("_h", F.xxhash64(key))
+    repeated = (
+        hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("_h")
+    )
+    candidates = keep_candidates(hashed, repeated, ["_h"], broadcast_rows).drop("_h")
+    pairs = candidates.groupBy(key, distinct_of).agg(F.count(F.lit(1)).alias("n"))
     per_key = pairs.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.count(distinct_of).alias(f"{distinct_of}_count"),
@@ -56,9 +82,15 @@ def duplicate_values(df: DataFrame, key: str, distinct_of: str, min_chars: int |
     return per_key.filter(F.col("row_count") > 1)
 
 
-def duplicate_rows_per_key(df: DataFrame, key: str) -> DataFrame:
-    """Per key held by several rows: ``row_count`` and ``distinct_rows`` (whole rows, NULL equals NULL)."""
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+def duplicate_rows_per_key(df: DataFrame, key: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Per key held by several rows: ``row_count`` and ``distinct_rows`` (whole rows, NULL equals NULL).
+
+    Only the key column is shuffled to find repeated keys; whole rows are
+    grouped for those keys alone, so wide rows of unique keys never move.
+    """
+    repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key)
+    candidates = keep_candidates(df, repeated, [key], broadcast_rows)
+    whole = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = whole.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
