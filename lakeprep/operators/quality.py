@@ -43,16 +43,19 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_cou
 
 
 def keep_candidates(df: DataFrame, keys: DataFrame, on: Sequence[str], broadcast_rows: int) -> DataFrame:
-    """Rows of ``df`` whose ``on`` columns appear in ``keys`` (a left semi join).
+    """Rows of ``df`` whose ``on`` columns appear in ``keys`` (a null-safe left semi join).
 
     ``keys`` is counted first: up to ``broadcast_rows`` it is broadcast, so the
     large side is filtered in place without a shuffle; beyond that both sides
     are shuffled on the keys.
     """
     n = keys.count()
+    renamed = keys.select(*(F.col(c).alias(f"_key_{c}") for c in on))
     if n <= broadcast_rows:
-        keys = F.broadcast(keys)
-    return df.join(keys, list(on), "left_semi")
+        renamed = F.broadcast(renamed)
+    # NULL keys form a group of their own, so they must match each other here.
+    cond = [df[c].eqNullSafe(renamed[f"_key_{c}"]) for c in on]
+    return df.join(renamed, cond, "left_semi")
 
 
 def duplicate_values(
