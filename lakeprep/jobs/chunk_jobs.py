@@ -310,15 +310,16 @@ SELECT source, chunk_id, trim(text, {sql_whitespace_chars()}) AS stripped FROM r
 def catalog_function_lifecycle(spark: SparkSession, data_dir: str, name: str = "training.count_words") -> DataFrame:
     """Register a word-count function, call it by name on every chunk, then drop it.
 
-    The calls are analysed while the function exists; the SQL body is inlined
-    into the plan, so the result stays valid after the drop.
+    The calls are written to table ``chunk_word_counts`` before the drop, so
+    the returned rows never depend on the dropped function.
     """
+    wh = warehouse(spark, "catalog_function_lifecycle")
     fn_catalog.register_count_words(spark, name)
     raw = _raw(spark, data_dir)
     calls = raw.select("source", "chunk_id", fn_catalog.call_function(name, text="text").alias("word_count"))
-    calls.schema  # analyse now, while the function is registered
+    materialize(wh, calls, "chunk_word_counts", flow="catalog_function_lifecycle")
     fn_catalog.drop_function(spark, name)
-    return calls
+    return wh.table("chunk_word_counts")
 
 
 CATALOG_FUNCTION_LIFECYCLE_SQL = COUNT_WORDS_SQL

@@ -278,7 +278,8 @@ class Warehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("num_rows"))
         writer = observed.write.format(fmt).mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            # An overwrite replaces the whole table, not only the partitions it touches.
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         location = self.location(n)
         writer.save(location)
         self._written.add(_norm(location))
@@ -370,7 +371,7 @@ class Warehouse:
             norm = _norm(location)
             if norm not in self._written:
                 raise PermissionError(f"refusing to delete {location}: not written by this warehouse")
-            shutil.rmtree(norm, ignore_errors=False)
+            delete_tree(self.spark, location)
             self._written.discard(norm)
 
     # -- inspection ----------------------------------------------------------
@@ -459,6 +460,16 @@ class Warehouse:
         return h.select("table_name", "version", "operation", "flow", "num_rows", "written_at")
 
 
+def delete_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder and its contents, on local disk or any Hadoop file system."""
+    if "://" not in path or path.startswith("file:"):
+        shutil.rmtree(local_path(path))
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 class ansi_mode:
     """Run a block with ANSI SQL casting on, then restore the earlier setting."""
 

@@ -78,7 +78,12 @@ def register_streamed_table(
             f"PARTITIONED BY ({part_names}) LOCATION {quote_literal(wh.location(n))}"
         )
         wh.note_registered(n, wh.location(n), tuple(f.name for f in parts))
-    wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
+    try:
+        wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
+    except Exception as exc:
+        # A flow that has not delivered any batch yet leaves no folder: the table is empty.
+        if "does not exist" not in str(exc):
+            raise
     wh.spark.sql(f"REFRESH TABLE {n.sql}")
     return n
 

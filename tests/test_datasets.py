@@ -92,3 +92,32 @@ def test_temporary_view_writes_nothing(spark, scratch):
     view = temporary_view(seed(spark).filter("status = 'ready'"), "ready_rows")
     assert spark.table("ready_rows").count() == 2 == view.count()
     assert not os.path.exists(local_path(scratch))
+
+
+def test_table_fed_by_a_stream_appends_new_input(spark, wh, scratch):
+    folder = scratch + "/landing"
+    seed(spark).filter("id = 1").write.parquet(folder + "/0001")
+    schema = seed(spark).schema
+
+    def build():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
+
+    for _ in range(2):
+        job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
+        job.table("streamed_seed", build)
+        job.run()
+    seed(spark).filter("id > 1").write.parquet(folder + "/0002")
+    job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
+    job.table("streamed_seed", build)
+    job.run()
+    assert sorted(r.id for r in wh.table("streamed_seed").collect()) == [1, 2, 3]
+
+
+def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
+    folder = scratch + "/empty_landing"
+    os.makedirs(local_path(folder))
+    stream = spark.readStream.schema(seed(spark).schema).parquet(folder)
+    from lakeprep.streaming.sinks import stream_to_table
+
+    stream_to_table(wh, stream, "never_fed", flow="f", checkpoint_root=scratch + "/checkpoints")
+    assert wh.table("never_fed").count() == 0
