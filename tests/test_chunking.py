@@ -2,6 +2,8 @@
 
 import re
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -76,7 +78,7 @@ def test_overlap_bounds():
 
 
 def test_bad_parameters():
-    import pytest
+
 
     for size, overlap in [(10, 10), (10, -1), (0, 0)]:
         with pytest.raises(ValueError):
@@ -135,3 +137,38 @@ def test_spark_job_matches_python_and_ignores_partitioning(spark):
         assert got == expected
     out = chunk_documents(df)
     assert [f.simpleString() for f in out.schema.fields] == ["chunk_id:bigint", "source:string", "text:string"]
+
+
+def expected_ingestion(data_dir):
+    """Brute-force ingestion of the landed files table, in plain Python."""
+    import pyarrow.parquet as pq
+
+    files = pq.read_table(f"{data_dir}/pdf_files.parquet", columns=["path", "pages"]).to_pylist()
+    folder = "/lake/raw/pdfs/"
+    listed = [f for f in files if f["path"].startswith(folder) and "/" not in f["path"][len(folder):]
+              and f["path"].endswith(".pdf") and len(f["path"]) > len(folder)]
+    readable = [(f["path"].rsplit("/", 1)[-1], "\n".join(p or "" for p in f["pages"]))
+                for f in listed if f["pages"] is not None]
+    docs = [(s, t.strip()) for s, t in readable if t.strip()]
+    chunks = sorted((i, s, c) for s, t in docs for i, c in enumerate(brute_force_chunks(t, SIZE, OVERLAP)))
+    return len(files), len(listed), len(readable), len(docs), chunks
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ingestion_jobs_match_brute_force(spark, data_root, folder):
+    from lakeprep.jobs import document_jobs
+
+    data_dir = f"{data_root}/{folder}"
+    n_files, n_listed, n_readable, n_docs, chunks = expected_ingestion(data_dir)
+    got = sorted(tuple(r) for r in document_jobs.chunk_documents(spark, data_dir).collect())
+    assert got == chunks
+    stages = dict(tuple(r) for r in document_jobs.ingest_reconcile_counts(spark, data_dir).collect())
+    assert stages == {"files": n_files, "listed": n_listed, "readable": n_readable,
+                      "documents": max(n_docs, 1), "chunks": len(chunks) if n_docs else 1}
+    per_source = {}
+    for _, s, c in chunks:
+        n, total, longest = per_source.get(s, (0, 0, 0))
+        per_source[s] = (n + 1, total + len(c), max(longest, len(c)))
+    summary = {r.source: (r.chunk_count, r.total_chars, r.max_length)
+               for r in document_jobs.ingested_chunks_per_source(spark, data_dir).collect()}
+    assert summary == per_source
