@@ -3,7 +3,6 @@
 import re
 
 import pytest
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -78,8 +77,6 @@ def test_overlap_bounds():
 
 
 def test_bad_parameters():
-
-
     for size, overlap in [(10, 10), (10, -1), (0, 0)]:
         with pytest.raises(ValueError):
             chunk_text("abc", size, overlap)
