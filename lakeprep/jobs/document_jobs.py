@@ -16,7 +16,6 @@ from lakeprep.jobs.common import sql_whitespace_chars, table, warehouse
 from lakeprep.operators import chunks as chunk_ops
 from lakeprep.operators import documents as doc_ops
 from lakeprep.operators import quality
-from lakeprep.operators.chunking import chunk_documents as chunk_op
 from lakeprep.plans.datasets import materialize
 from lakeprep.sinks.warehouse import Warehouse
 
