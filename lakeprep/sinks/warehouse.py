@@ -120,6 +120,7 @@ class Warehouse:
         self._locations: dict[TableName, str | None] = {}
         self._partitions: dict[TableName, tuple[str, ...]] = {}
         self._schemas: set[tuple[str, str]] = set()
+        self._layouts: dict[TableName, tuple] = {}
         self._versions: dict[str, int] | None = {} if new else None
         self._history_registered = False
 
@@ -283,9 +284,14 @@ class Warehouse:
         location = self.location(n)
         writer.save(location)
         self._written.add(_norm(location))
-        if mode == "overwrite" or not exists:
+        layout = (fmt, tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
+        if mode == "overwrite" and exists and not partition_by and self._layouts.get(n) == layout:
+            # Same files, same columns: the catalog entry stays valid, only cached listings go.
+            self.spark.sql(f"REFRESH TABLE {n.sql}")
+        elif mode == "overwrite" or not exists:
             self.register(n, location, fmt, replace=True, partitioned=bool(partition_by))
             self._partitions[n] = tuple(partition_by)
+            self._layouts[n] = layout
         else:
             if partition_by:
                 self.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
@@ -433,8 +439,6 @@ class Warehouse:
         if not self._history_registered or not self.exists(hist):
             self.register(hist, loc, "parquet", replace=True, partitioned=False)
             self._history_registered = True
-        else:
-            self.spark.sql(f"REFRESH TABLE {hist.sql}")
 
     def _next_version(self, qualified: str, loc: str) -> int:
         """Version of the next write of a table: earlier writes are counted once, then tracked here."""
@@ -454,6 +458,7 @@ class Warehouse:
         hist = self._history_name()
         if not self.exists(hist):
             return self.spark.createDataFrame([], HISTORY_SCHEMA).drop("qualified_name")
+        self.spark.sql(f"REFRESH TABLE {hist.sql}")
         h = self.table(hist)
         if name is not None:
             h = h.filter(F.col("qualified_name") == str(self.name(name)))
