@@ -94,6 +94,9 @@ def create_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.table("typed_events")
 
 
+CREATE_TYPED_TABLE_SQL = "SELECT event_id, topic, status FROM topic_events WHERE false"
+
+
 def insert_values(spark: SparkSession, data_dir: str, rows: list[tuple] | None = None) -> DataFrame:
     """Insert literal rows, then the id, topic and status of every feed row, into ``typed_events``."""
     wh = warehouse(spark, "insert_values")

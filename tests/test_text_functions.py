@@ -1,5 +1,6 @@
 """White-space handling and word counts agree with Python's str methods."""
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,3 +44,20 @@ def test_strip_and_words_property(spark, values):
 def test_chunk_key_skips_null_parts(spark):
     df = spark.createDataFrame([("a", 0), (None, 3), ("b", None), (None, None)], "source STRING, chunk_id BIGINT")
     assert [r[0] for r in df.select(chunk_key("source", "chunk_id")).collect()] == ["a:0", "3", "b", ""]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_topic_upper_is_pythons_full_case_mapping(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    from lakeprep.jobs.event_jobs import topic_upper
+
+    rows = pq.read_table(f"{data_root}/{folder}/topic_events.parquet", columns=["event_id", "topic"]).to_pylist()
+    expected = sorted(((r["event_id"], r["topic"], None if r["topic"] is None else r["topic"].upper())
+                       for r in rows), key=str)
+    got = sorted([tuple(r) for r in topic_upper(spark, f"{data_root}/{folder}").collect()], key=str)
+    assert got == expected
+
+
+def test_upper_maps_one_character_to_several(spark):
+    assert _apply(spark, ["straße", "ﬁne", " x "], F.upper) == ["STRASSE", "FINE", " X "]
