@@ -206,13 +206,13 @@ class Warehouse:
         self._locations[n] = loc
         self._partitions.pop(n, None)
         if partitioned is None:
-            partitioned = bool(self._partition_columns(n))
+            partitioned = bool(self.partition_columns(n))
         if partitioned:
             self.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {n.sql}")
         return n
 
-    def _partition_columns(self, n: TableName) -> list[str]:
+    def partition_columns(self, n: TableName) -> list[str]:
         if n not in self._partitions:
             cols = self.spark.catalog.listColumns(n.sql)
             self._partitions[n] = tuple(c.name for c in cols if c.isPartition)
@@ -274,7 +274,7 @@ class Warehouse:
         exists = self.exists(n)
         if mode == "append" and exists:
             df = self._align_for_append(df, n)
-            partition_by = tuple(partition_by) or tuple(self._partition_columns(n))
+            partition_by = tuple(partition_by) or tuple(self.partition_columns(n))
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("num_rows"))
         writer = observed.write.format(fmt).mode(mode)

@@ -13,6 +13,7 @@ delivered each row.
 from __future__ import annotations
 
 import re
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -151,3 +152,25 @@ def fan_in(
     for q in queries:
         q.awaitTermination()
     return register_streamed_table(wh, name, first, partition_by, fmt)
+
+
+def is_streamed_table(wh: Warehouse, name) -> bool:
+    """The table uses the flow/batch layout of streamed tables."""
+    n = wh.name(name)
+    return wh.exists(n) and wh.partition_columns(n)[:2] == list(LINEAGE_COLUMNS)
+
+
+def append_batch(wh: Warehouse, df: DataFrame, name, flow: str, fmt: str | None = None) -> TableName:
+    """Append a batch flow's rows to a streamed table, in that table's flow/batch layout.
+
+    Each call writes a new batch folder (numbered by the current time in
+    milliseconds), so, like any batch append, running it twice adds the rows
+    twice; streamed batches of other flows are untouched.
+    """
+    _check_flow(flow)
+    n = wh.name(name)
+    parts = [c for c in wh.partition_columns(n) if c not in LINEAGE_COLUMNS]
+    write_batch(wh, df, n, flow, int(time.time() * 1000), tuple(parts), fmt)
+    wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
+    wh.spark.sql(f"REFRESH TABLE {n.sql}")
+    return n

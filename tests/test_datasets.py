@@ -121,3 +121,25 @@ def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
 
     stream_to_table(wh, stream, "never_fed", flow="f", checkpoint_root=scratch + "/checkpoints")
     assert wh.table("never_fed").count() == 0
+
+
+def test_batch_and_streaming_flows_share_a_streamed_table(spark, wh, scratch):
+    folder = scratch + "/landing"
+    seed(spark).filter("id < 3").write.parquet(folder + "/0001")
+    schema = seed(spark).schema
+
+    job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
+    job.table("mixed")
+    job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
+                    .option("recursiveFileLookup", "true").parquet(folder))
+    job.append_flow("from_batch", "from_batch", lambda: seed(spark).filter("id = 3"))
+    with pytest.raises(ValueError):
+        job.run()
+    job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
+    job.table("mixed")
+    job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
+                    .option("recursiveFileLookup", "true").parquet(folder))
+    job.append_flow("mixed", "from_batch", lambda: seed(spark).filter("id = 3"))
+    job.run()
+    rows = sorted((r.id, r.flow_id) for r in wh.table("mixed").collect())
+    assert rows == [(1, "from_stream"), (2, "from_stream"), (3, "from_batch")]
