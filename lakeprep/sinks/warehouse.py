@@ -275,6 +275,9 @@ class Warehouse:
         if mode == "append" and exists:
             df = self._align_for_append(df, n)
             partition_by = tuple(partition_by) or tuple(self.partition_columns(n))
+        if partition_by:
+            # About one file per partition value; adaptive execution splits large values.
+            df = df.hint("rebalance", *partition_by)
         obs = Observation()
         observed = df.observe(obs, F.count(F.lit(1)).alias("num_rows"))
         writer = observed.write.format(fmt).mode(mode)

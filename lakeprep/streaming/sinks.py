@@ -50,7 +50,14 @@ def write_batch(
     partition_by: tuple[str, ...] = (),
     fmt: str | None = None,
 ) -> None:
-    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch."""
+    """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch.
+
+    With partition columns, the rows are rebalanced on them first, so each
+    partition value gets about one file, while adaptive execution still splits
+    a large value across tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.format(fmt or wh.fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
