@@ -7,6 +7,7 @@ PDF bytes with ``binaryFile`` and an extractor for the same steps.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,6 +106,34 @@ def ingest_documents(
     return Ingestion(wh.table(chunk_table), wh.table(unreadable_table), stages)
 
 
+def ingest_pdf_folder(
+    wh: Warehouse,
+    folder: str,
+    extract_pages: Callable[[bytes], list[str | None]] = doc_ops.pypdf_pages,
+    size: int = 500,
+    overlap: int = 80,
+) -> Ingestion:
+    """Ingest the ``*.pdf`` files lying directly in ``folder`` from their bytes.
+
+    Files are listed and read by Spark's ``binaryFile`` source, pages are
+    extracted on the executors by ``extract_pages`` (a file it cannot read goes
+    to the unreadable side table), and the rest is the same as for a table of
+    extracted pages.
+    """
+    spark = wh.spark
+    listed = doc_ops.scan_document_files(spark, folder)
+    files = listed.withColumn("pages", doc_ops.pages_from_content("content", extract_pages)).drop("content", "source")
+    return ingest_documents(wh, files, folder=_as_listed_prefix(listed, folder), size=size, overlap=overlap)
+
+
+def _as_listed_prefix(listed: DataFrame, folder: str) -> str:
+    """The folder as Spark spells it in listed paths (with its scheme), ending in '/'."""
+    first = listed.select("path").first()
+    if first is None:
+        return folder
+    return first["path"].rsplit("/", 1)[0] + "/"
+
+
 def ingest_pdf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole ingestion of the landing folder into table ``pdf_chunks``, read back by name."""
     wh = warehouse(spark, "ingest_pdf_documents")

@@ -70,3 +70,25 @@ def test_ingestion_rerun_replaces_the_table(spark, scratch):
         (0, "a.pdf", 500), (1, "a.pdf", 500), (2, "a.pdf", 160)
     ]
     assert [r.path for r in result.unreadable.collect()] == ["/lake/raw/pdfs/z.pdf"]
+
+
+def test_folder_of_pdf_files_is_ingested_from_bytes(spark, scratch):
+    from lakeprep.jobs.document_jobs import ingest_pdf_folder
+
+    folder = local_path(scratch) + "/landing"
+    os.makedirs(folder + "/archive")
+    pages_of = {"a.pdf": "x" * 1000, "b.pdf": "short one\x0csecond page", "c.pdf": "\x00", "d.txt": "no"}
+    for name, body in pages_of.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+    def pages(data):  # stand-in extractor for the test; a NUL byte plays an unreadable file
+        if b"\x00" in data:
+            raise ValueError("unreadable")
+        return data.decode("utf-8").split("\x0c")
+
+    wh = Warehouse(spark, scratch + "/wh", schema="doc_test", new=True)
+    result = ingest_pdf_folder(wh, folder, pages)
+    got = sorted((r.chunk_id, r.source, r.text[:9]) for r in result.chunks.collect())
+    assert got == [(0, "a.pdf", "x" * 9), (0, "b.pdf", "short one"), (1, "a.pdf", "x" * 9), (2, "a.pdf", "x" * 9)]
+    assert [os.path.basename(r.path) for r in result.unreadable.collect()] == ["c.pdf"]
