@@ -57,11 +57,30 @@ def _pack(pieces: list[str], size: int, overlap: int, out: list[str]) -> None:
         out.append("".join(window))
 
 
+def _windows(text: str, size: int, overlap: int, out: list[str]) -> None:
+    """Packing of single characters in closed form: windows of ``size`` stepping by ``size - overlap``.
+
+    Every piece is one character, so a closing chunk always keeps exactly its
+    last ``overlap`` characters; slicing gives the same chunks without making
+    one string per character.
+    """
+    step = size - overlap
+    start = 0
+    out.append(text[:size])
+    while start + size < len(text):
+        start += step
+        out.append(text[start:start + size])
+
+
 def _split(text: str, seps: tuple[str, ...], size: int, overlap: int, out: list[str]) -> None:
     for i, sep in enumerate(seps):
         if sep == "" or sep in text:
             finer = seps[i + 1:]
             break
+    if sep == "":
+        if text:
+            _windows(text, size, overlap, out)
+        return
     pending: list[str] = []
     for piece in _cut(text, sep):
         if len(piece) < size:
