@@ -44,11 +44,13 @@ def status_count_job(wh: Warehouse, events: DataFrame) -> DatasetJob:
 
 
 def topic_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refresh the feed view, then count its rows per status into a second table (run twice)."""
+    """Refresh the feed view, then count its rows per status into a second table.
+
+    Both datasets are replaced on every run, so running the job again gives
+    identical tables.
+    """
     wh = warehouse(spark, "topic_status_counts")
-    events = _events(spark, data_dir)
-    for _ in range(2):
-        status_count_job(wh, events).run()
+    status_count_job(wh, _events(spark, data_dir)).run()
     return wh.table("topic_status_counts").orderBy(F.col("status").asc_nulls_first())
 
 

@@ -143,3 +143,16 @@ def test_batch_and_streaming_flows_share_a_streamed_table(spark, wh, scratch):
     job.run()
     rows = sorted((r.id, r.flow_id) for r in wh.table("mixed").collect())
     assert rows == [(1, "from_stream"), (2, "from_stream"), (3, "from_batch")]
+
+
+def test_status_count_job_is_identical_on_rerun(spark, wh, data_root):
+    from lakeprep.jobs.common import table
+    from lakeprep.jobs.event_jobs import status_count_job
+
+    events = table(spark, f"{data_root}/odd", "topic_events")
+    results = []
+    for _ in range(2):
+        status_count_job(wh, events).run()
+        results.append(sorted(map(str, (tuple(r) for r in wh.table("topic_status_counts").collect()))))
+    assert results[0] == results[1]
+    assert sum(int(r.row_count) for r in wh.table("topic_status_counts").collect()) == events.count()
