@@ -132,12 +132,14 @@ def ingest_document_stream(
     )
     bad_schema = T.StructType([T.StructField("path", T.StringType())])
 
+    written = {"chunks": 0, "unreadable": 0}
+
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             stages = doc_ops.prepare_documents(batch, folder, size, overlap, fallback_text=None)
-            write_batch(wh, stages.chunks, name, flow, batch_id)
-            write_batch(wh, stages.unreadable, unreadable_name, flow, batch_id)
+            written["chunks"] += write_batch(wh, stages.chunks, name, flow, batch_id)
+            written["unreadable"] += write_batch(wh, stages.unreadable, unreadable_name, flow, batch_id)
         finally:
             batch.unpersist()
 
@@ -148,8 +150,11 @@ def ingest_document_stream(
         .start()
     )
     query.awaitTermination()
-    register_streamed_table(wh, unreadable_name, bad_schema)
-    return register_streamed_table(wh, name, chunk_schema)
+    bad = register_streamed_table(wh, unreadable_name, bad_schema)
+    wh.record_write(bad, "streaming_append", flow, written["unreadable"], table_name=bad.table)
+    n = register_streamed_table(wh, name, chunk_schema)
+    wh.record_write(n, "streaming_append", flow, written["chunks"], table_name=n.table)
+    return n
 
 
 def flatten_json_stream(lines: DataFrame, schema: str = EVENT_JSON_SCHEMA) -> DataFrame:

@@ -16,7 +16,8 @@ import re
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -49,7 +50,7 @@ def write_batch(
     batch_id: int,
     partition_by: tuple[str, ...] = (),
     fmt: str | None = None,
-) -> None:
+) -> int:
     """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch.
 
     With partition columns, the rows are rebalanced on them first, so each
@@ -58,10 +59,12 @@ def write_batch(
     """
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    writer = df.write.format(fmt or wh.fmt).mode("overwrite")
+    obs = Observation()
+    writer = df.observe(obs, F.count(F.lit(1)).alias("num_rows")).write.format(fmt or wh.fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(batch_location(wh, name, flow, batch_id))
+    return int(obs.get["num_rows"])
 
 
 def register_streamed_table(
@@ -105,12 +108,18 @@ def start_flow(
     checkpoint_root: str | None = None,
     fmt: str | None = None,
     process: Callable[[DataFrame, int], None] | None = None,
+    written: list[int] | None = None,
 ) -> StreamingQuery:
-    """Start one flow that takes all input available now and then stops."""
+    """Start one flow that takes all input available now and then stops.
+
+    Rows written by each micro-batch are appended to ``written`` when given.
+    """
     _check_flow(flow)
 
     def _write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(wh, batch, name, flow, batch_id, partition_by, fmt)
+        n = write_batch(wh, batch, name, flow, batch_id, partition_by, fmt)
+        if written is not None:
+            written.append(n)
 
     return (
         stream.writeStream.foreachBatch(process or _write)
@@ -134,9 +143,12 @@ def stream_to_table(
 
     A rerun resumes from the checkpoint and takes only input that arrived since.
     """
-    query = start_flow(wh, stream, name, flow, partition_by, checkpoint_root, fmt)
+    written: list[int] = []
+    query = start_flow(wh, stream, name, flow, partition_by, checkpoint_root, fmt, written=written)
     query.awaitTermination()
-    return register_streamed_table(wh, name, stream.schema, partition_by, fmt)
+    n = register_streamed_table(wh, name, stream.schema, partition_by, fmt)
+    wh.record_write(n, "streaming_append", flow, sum(written), table_name=n.table)
+    return n
 
 
 def fan_in(
@@ -155,10 +167,16 @@ def fan_in(
     for f, s in schemas.items():
         if s != first:
             raise ValueError(f"flow {f} has schema {s.simpleString()}, expected {first.simpleString()}")
-    queries = [start_flow(wh, s, name, f, partition_by, checkpoint_root, fmt) for f, s in flows.items()]
+    written: dict[str, list[int]] = {f: [] for f in flows}
+    queries = [
+        start_flow(wh, s, name, f, partition_by, checkpoint_root, fmt, written=written[f]) for f, s in flows.items()
+    ]
     for q in queries:
         q.awaitTermination()
-    return register_streamed_table(wh, name, first, partition_by, fmt)
+    n = register_streamed_table(wh, name, first, partition_by, fmt)
+    for f in flows:
+        wh.record_write(n, "streaming_append", f, sum(written[f]), table_name=n.table)
+    return n
 
 
 def is_streamed_table(wh: Warehouse, name) -> bool:
@@ -177,7 +195,8 @@ def append_batch(wh: Warehouse, df: DataFrame, name, flow: str, fmt: str | None
     _check_flow(flow)
     n = wh.name(name)
     parts = [c for c in wh.partition_columns(n) if c not in LINEAGE_COLUMNS]
-    write_batch(wh, df, n, flow, int(time.time() * 1000), tuple(parts), fmt)
+    rows = write_batch(wh, df, n, flow, int(time.time() * 1000), tuple(parts), fmt)
     wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
     wh.spark.sql(f"REFRESH TABLE {n.sql}")
+    wh.record_write(n, "append", flow, rows, table_name=n.table)
     return n

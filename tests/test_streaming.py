@@ -125,3 +125,14 @@ def test_json_stream_flattens_with_declared_schema(spark, env):
     got = sorted([tuple(r) for r in flat.collect()], key=str)
     assert got == sorted([(1, "u-1", "Ops & Risk", "a", None), (2, None, None, "b", 5),
                           (None, None, None, None, None)], key=str)
+
+
+def test_stream_runs_are_recorded_in_the_write_history(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events(range(0, 5)))
+    land(spark, folder, "0002", events(range(5, 7)))
+    stream_to_table(wh, stream(spark, folder), "audited_stream", flow="f")
+    stream_to_table(wh, stream(spark, folder), "audited_stream", flow="f")
+    hist = [tuple(r) for r in wh.history("audited_stream").orderBy("version").select(
+        "version", "operation", "flow", "num_rows").collect()]
+    assert hist == [(0, "streaming_append", "f", 7), (1, "streaming_append", "f", 0)]
