@@ -13,7 +13,10 @@ quoted and literals escaped in every statement.
 from __future__ import annotations
 
 import shutil
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -122,6 +125,8 @@ class Warehouse:
         self._schemas: set[tuple[str, str]] = set()
         self._layouts: dict[TableName, tuple] = {}
         self._versions: dict[str, int] | None = {} if new else None
+        self._pending: list[tuple] = []
+        self._defer_depth = 0
         self._history_registered = False
 
     # -- names and locations -------------------------------------------------
@@ -427,17 +432,38 @@ class Warehouse:
         return TableName(self.catalog, self.schema, HISTORY_TABLE)
 
     def record_write(self, n: TableName, operation: str, flow: str | None, num_rows: int, table_name: str) -> None:
-        """Append one history row; the version is the count of earlier writes of the table."""
+        """Append one history row; the version is the count of earlier writes of the table.
+
+        Inside ``deferred_history()`` the row is kept until the block ends and
+        then written together with the block's other rows.
+        """
         hist = self._history_name()
         if n == hist:
             return
+        version = self._next_version(str(n), self.location(hist))
+        written_at = datetime.now(timezone.utc)
+        self._pending.append((table_name, str(n), version, operation, flow, num_rows, written_at))
+        if self._defer_depth == 0:
+            self.flush_history()
+
+    @contextmanager
+    def deferred_history(self) -> Iterator[None]:
+        """Write the history rows of a block of writes at its end, in one write, even if it fails."""
+        self._defer_depth += 1
+        try:
+            yield
+        finally:
+            self._defer_depth -= 1
+            if self._defer_depth == 0:
+                self.flush_history()
+
+    def flush_history(self) -> None:
+        if not self._pending:
+            return
+        hist = self._history_name()
         loc = self.location(hist)
-        version = self._next_version(str(n), loc)
-        row = self.spark.createDataFrame(
-            [(table_name, str(n), version, operation, flow, num_rows)],
-            "table_name STRING, qualified_name STRING, version BIGINT, operation STRING, flow STRING, num_rows BIGINT",
-        ).withColumn("written_at", F.current_timestamp())
-        row.write.format("parquet").mode("append").save(loc)
+        rows, self._pending = self._pending, []
+        self.spark.createDataFrame(rows, HISTORY_SCHEMA).coalesce(1).write.format("parquet").mode("append").save(loc)
         self._written.add(_norm(loc))
         if not self._history_registered or not self.exists(hist):
             self.register(hist, loc, "parquet", replace=True, partitioned=False)
@@ -458,6 +484,7 @@ class Warehouse:
 
     def history(self, name=None) -> DataFrame:
         """Write history: ``table_name, version, operation, flow, num_rows, written_at``."""
+        self.flush_history()
         hist = self._history_name()
         if not self.exists(hist):
             return self.spark.createDataFrame([], HISTORY_SCHEMA).drop("qualified_name")

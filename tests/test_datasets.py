@@ -156,3 +156,14 @@ def test_status_count_job_is_identical_on_rerun(spark, wh, data_root):
         results.append(sorted(map(str, (tuple(r) for r in wh.table("topic_status_counts").collect()))))
     assert results[0] == results[1]
     assert sum(int(r.row_count) for r in wh.table("topic_status_counts").collect()) == events.count()
+
+
+def test_job_history_is_written_even_when_a_later_flow_fails(spark, wh):
+    job = DatasetJob(wh)
+    job.materialized_view("first_ok", lambda: seed(spark))
+    job.materialized_view("then_fails", lambda: "not a DataFrame")
+    with pytest.raises(TypeError):
+        job.run()
+    hist = [tuple(r) for r in wh.history("first_ok").select("table_name", "version", "operation", "flow", "num_rows").collect()]
+    assert hist == [("first_ok", 0, "overwrite", "first_ok", 3)]
+    assert wh.history("then_fails").count() == 0
