@@ -167,3 +167,32 @@ def test_job_history_is_written_even_when_a_later_flow_fails(spark, wh):
     hist = [tuple(r) for r in wh.history("first_ok").select("table_name", "version", "operation", "flow", "num_rows").collect()]
     assert hist == [("first_ok", 0, "overwrite", "first_ok", 3)]
     assert wh.history("then_fails").count() == 0
+
+
+def test_decorator_style_declarations(spark, wh):
+    job = DatasetJob(wh)
+
+    @job.materialized_view("pipeline_training_events")
+    def training_events():
+        return seed(spark)
+
+    @job.table("pipeline_topic_counts")
+    def topic_counts():
+        return wh.table("pipeline_training_events").groupBy("status").agg(F.count("*").alias("row_count"))
+
+    job.table("by_flow")
+
+    @job.append_flow("by_flow")
+    def ready_rows():
+        return seed(spark).filter("status = 'ready'")
+
+    @job.temporary_view("local_rows")
+    def local_rows():
+        return seed(spark).filter("status = 'local'")
+
+    job.run()
+    assert sorted(tuple(r) for r in wh.table("pipeline_topic_counts").collect()) == [("local", 1), ("ready", 2)]
+    assert wh.table("by_flow").count() == 2
+    assert [r.flow for r in wh.history("by_flow").collect()] == ["ready_rows"]
+    assert spark.table("local_rows").count() == 1
+    assert training_events().count() == 3
