@@ -124,6 +124,7 @@ class Warehouse:
         self._partitions: dict[TableName, tuple[str, ...]] = {}
         self._schemas: set[tuple[str, str]] = set()
         self._layouts: dict[TableName, tuple] = {}
+        self._providers: dict[TableName, str] = {}
         self._versions: dict[str, int] | None = {} if new else None
         self._pending: list[tuple] = []
         self._defer_depth = 0
@@ -151,15 +152,24 @@ class Warehouse:
             return self._locations[n]
         loc = None
         if self.spark.catalog.tableExists(n.sql):
-            rows = (
-                self.spark.sql(f"DESCRIBE TABLE EXTENDED {n.sql}")
-                .filter(F.col("col_name") == "Location")
+            rows = {
+                r["col_name"]: r["data_type"]
+                for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {n.sql}")
+                .filter(F.col("col_name").isin("Location", "Provider"))
                 .collect()
-            )
-            loc = rows[0]["data_type"] if rows else None
+            }
+            loc = rows.get("Location")
+            if rows.get("Provider"):
+                self._providers[n] = rows["Provider"].lower()
         self._locations[n] = loc
         return loc
 
+    def table_format(self, name) -> str:
+        """File format the table is registered with (this warehouse's default if unknown)."""
+        n = self.name(name)
+        self.registered_location(n)
+        return self._providers.get(n, self.fmt)
+
     def note_registered(self, name, location: str | None, partition_by: tuple[str, ...] | None = None) -> None:
         """Record a registration made outside ``register`` (None: the name was dropped)."""
         n = self.name(name)
@@ -209,6 +219,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {n.sql} USING {fmt or self.fmt} LOCATION {quote_literal(loc)}"
         )
         self._locations[n] = loc
+        self._providers[n] = (fmt or self.fmt).lower()
         self._partitions.pop(n, None)
         if partitioned is None:
             partitioned = bool(self.partition_columns(n))
@@ -280,6 +291,7 @@ class Warehouse:
         if mode == "append" and exists:
             df = self._align_for_append(df, n)
             partition_by = tuple(partition_by) or tuple(self.partition_columns(n))
+            fmt = self.table_format(n)
         if partition_by:
             # About one file per partition value; adaptive execution splits large values.
             df = df.hint("rebalance", *partition_by)

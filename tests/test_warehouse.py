@@ -134,3 +134,14 @@ def test_list_catalog_and_describe(spark, wh):
     assert ("wh_test", "t11", False) in [tuple(r) for r in listing]
     assert [tuple(r) for r in listing].count(("", "tmp_listed_view", True)) == 1
     assert [tuple(r) for r in wh.describe("t11").collect()] == [("id", "bigint"), ("tags", "array<string>")]
+
+
+def test_append_keeps_the_tables_format(spark, wh):
+    df = spark.createDataFrame([(1, "a")], "id BIGINT, v STRING")
+    wh.overwrite(df, "t12", fmt="orc")
+    wh.append(df, "t12")
+    assert wh.table_format("t12") == "orc"
+    assert rows(wh.table("t12")) == [(1, "a"), (1, "a")]
+    fresh = Warehouse(spark, wh.root, schema="wh_test")
+    fresh.append(df, "t12")
+    assert rows(fresh.table("t12")) == [(1, "a")] * 3
