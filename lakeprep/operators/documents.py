@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import pandas as pd
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,12 +67,14 @@ def scan_document_files(spark: SparkSession, folder: str, suffix: str = DEFAULT_
 
     Columns: ``path, source, modified_at, length, content``.
     """
-    raw = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-    )
+    # A glob on the folder matches its direct children only, case-sensitively.
+    try:
+        raw = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*{suffix}")
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        empty = "path STRING, source STRING, modified_at TIMESTAMP, length BIGINT, content BINARY"
+        return spark.createDataFrame([], empty)
     return raw.select(
         "path",
         file_name("path").alias("source"),

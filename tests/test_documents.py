@@ -92,3 +92,16 @@ def test_folder_of_pdf_files_is_ingested_from_bytes(spark, scratch):
     got = sorted((r.chunk_id, r.source, r.text[:9]) for r in result.chunks.collect())
     assert got == [(0, "a.pdf", "x" * 9), (0, "b.pdf", "short one"), (1, "a.pdf", "x" * 9), (2, "a.pdf", "x" * 9)]
     assert [os.path.basename(r.path) for r in result.unreadable.collect()] == ["c.pdf"]
+
+
+def test_folder_without_pdfs_gives_the_fallback_document(spark, scratch):
+    from lakeprep.jobs.document_jobs import ingest_pdf_folder
+
+    folder = local_path(scratch) + "/empty"
+    os.makedirs(folder)
+    with open(f"{folder}/notes.txt", "w", encoding="utf-8") as fh:
+        fh.write("not a pdf")
+    wh = Warehouse(spark, scratch + "/wh", schema="doc_test", new=True)
+    result = ingest_pdf_folder(wh, folder, lambda data: [data.decode()])
+    assert [(r.chunk_id, r.source) for r in result.chunks.collect()] == [(0, "sample.txt")]
+    assert result.unreadable.count() == 0
