@@ -47,8 +47,12 @@ def count_words(c: Column | str) -> Column:
 
 
 def split_word_count(c: Column | str) -> Column:
-    """Pieces of ``split(text, '\\s+')``: empty leading and trailing pieces count."""
-    return F.size(F.split(_col(c), ASCII_SPACE_RUN)).cast("int")
+    """Pieces of ``split(text, '\\s+')``: empty leading and trailing pieces count; NULL gives NULL.
+
+    ``size`` of NULL is -1 when ANSI mode is off, so NULL is handled first.
+    """
+    text = _col(c)
+    return F.when(text.isNotNull(), F.size(F.split(text, ASCII_SPACE_RUN))).cast("int")
 
 
 def char_length(c: Column | str) -> Column:

@@ -61,3 +61,11 @@ def test_topic_upper_is_pythons_full_case_mapping(spark, data_root, folder):
 
 def test_upper_maps_one_character_to_several(spark):
     assert _apply(spark, ["straße", "ﬁne", " x "], F.upper) == ["STRASSE", "FINE", " X "]
+
+
+def test_split_word_count_of_null_is_null_without_ansi(spark):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert _apply(spark, [None, "a b"], split_word_count) == [None, 2]
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
