@@ -7,6 +7,7 @@ and every executor, so written data survives the loss of any one machine.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -52,3 +53,12 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on local disk or any Hadoop file system."""
+    if "://" not in path or path.startswith("file:"):
+        return os.path.exists(local_path(path))
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))

@@ -18,12 +18,11 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.session import local_path
+from lakeprep.session import local_path, path_exists
 
 HISTORY_TABLE = "write_history"
 HISTORY_SCHEMA = (
@@ -485,11 +484,9 @@ class Warehouse:
         """Version of the next write of a table: earlier writes are counted once, then tracked here."""
         if self._versions is None:
             self._versions = {}
-            try:
+            if path_exists(self.spark, loc):
                 counts = self.spark.read.parquet(loc).groupBy("qualified_name").count().collect()
                 self._versions = {r["qualified_name"]: r["count"] for r in counts}
-            except AnalysisException:
-                pass
         version = self._versions.get(qualified, 0)
         self._versions[qualified] = version + 1
         return version

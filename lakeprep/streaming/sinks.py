@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeprep.session import path_exists
 from lakeprep.sinks.warehouse import TableName, Warehouse, quote_ident, quote_literal
 
 FLOW_PATTERN = re.compile(r"^[A-Za-z0-9_\-]+$")
@@ -89,12 +90,9 @@ def register_streamed_table(
             f"PARTITIONED BY ({part_names}) LOCATION {quote_literal(wh.location(n))}"
         )
         wh.note_registered(n, wh.location(n), tuple(f.name for f in parts))
-    try:
+    # A flow that has not delivered any batch yet leaves no folder: the table is empty.
+    if path_exists(wh.spark, wh.location(n)):
         wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
-    except Exception as exc:
-        # A flow that has not delivered any batch yet leaves no folder: the table is empty.
-        if "does not exist" not in str(exc):
-            raise
     wh.spark.sql(f"REFRESH TABLE {n.sql}")
     return n
 
