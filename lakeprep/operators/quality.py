@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.session import shared_root
+
 
 def stage_counts(spark: SparkSession, stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """One ``(stage, row_count)`` row per labelled DataFrame, in the order given.
@@ -45,10 +47,13 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_cou
 def keep_candidates(df: DataFrame, keys: DataFrame, on: Sequence[str], broadcast_rows: int) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns appear in ``keys`` (a null-safe left semi join).
 
-    ``keys`` is counted first: up to ``broadcast_rows`` it is broadcast, so the
-    large side is filtered in place without a shuffle; beyond that both sides
-    are shuffled on the keys.
+    ``keys`` is computed once and checkpointed to the shared folder, so counting
+    it and joining with it do not repeat the aggregation behind it. Up to
+    ``broadcast_rows`` keys are broadcast, so the large side is filtered in
+    place without a shuffle; beyond that both sides are shuffled on the keys.
     """
+    shared_root(df.sparkSession)
+    keys = keys.checkpoint(eager=True)
     n = keys.count()
     renamed = keys.select(*(F.col(c).alias(f"_key_{c}") for c in on))
     if n <= broadcast_rows:
