@@ -223,7 +223,9 @@ def validate_clean_chunks(wh: Warehouse, raw: DataFrame) -> ChunkValidation:
     cleaned = publish_clean_chunks(wh, raw)
     dups = quality.duplicate_keys(cleaned, ["source", "chunk_id"])
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()
-    dup_stats = dups.agg(F.count(F.lit(1)).alias("k"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("r"))
+    dup_stats = dups.agg(
+        F.struct(F.count(F.lit(1)).alias("k"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("r")).alias("s")
+    ).scalar()
     summary = cleaned.agg(
         F.count(F.lit(1)).alias("clean_rows"),
         F.count_if(F.col("source").isNull()).alias("missing_source"),
@@ -235,8 +237,8 @@ def validate_clean_chunks(wh: Warehouse, raw: DataFrame) -> ChunkValidation:
         "missing_source",
         "missing_chunk_id",
         "missing_text",
-        dup_stats.select("k").scalar().cast("bigint").alias("duplicate_keys"),
-        dup_stats.select("r").scalar().cast("bigint").alias("duplicate_rows"),
+        dup_stats.getField("k").cast("bigint").alias("duplicate_keys"),
+        dup_stats.getField("r").cast("bigint").alias("duplicate_rows"),
     )
     return ChunkValidation(summary, dups, wh.history(CLEAN_TABLE))
 
