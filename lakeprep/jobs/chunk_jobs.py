@@ -170,9 +170,8 @@ FROM raw_chunks WHERE coalesce(length(text), 0) < 20
 def reconcile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of the raw, cleaned and retrieval-ready chunk stages."""
     raw = _raw(spark, data_dir)
-    return quality.stage_counts(
-        spark,
-        [("raw", raw), ("clean", ops.clean_chunks(raw)), ("rag_ready", ops.rag_ready_chunks(raw))],
+    return quality.stage_counts_one_pass(
+        raw, [("raw", None), ("clean", ops.is_clean()), ("rag_ready", ops.is_rag_ready())]
     )
 
 

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.functions.text import strip_whitespace
 from lakeprep.jobs.common import sql_whitespace_chars, table, warehouse
 from lakeprep.operators import chunks as chunk_ops
 from lakeprep.operators import documents as doc_ops
@@ -24,6 +25,7 @@ FILES = "pdf_files"
 CHUNK_TABLE = "pdf_chunks"
 UNREADABLE_TABLE = "unreadable_pdf_files"
 FOLDER = doc_ops.DEFAULT_FOLDER
+STAGES = ("files", "listed", "readable", "documents", "chunks")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,16 +145,21 @@ def ingest_pdf_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reconcile_counts(spark: SparkSession, data_dir: str, folder: str = FOLDER) -> DataFrame:
     """Row counts of each ingestion stage, from landed files to chunks."""
     files = _files(spark, data_dir)
-    stages = doc_ops.prepare_documents(files, folder)
-    return quality.stage_counts(
-        spark,
-        [
-            ("files", files),
-            ("listed", stages.listed),
-            ("readable", stages.readable),
-            ("documents", stages.documents),
-            ("chunks", stages.chunks),
-        ],
+    listed = doc_ops.in_folder("path", folder)
+    readable = listed & F.col("pages").isNotNull()
+    document = readable & (F.length(strip_whitespace(doc_ops.join_pages("pages"))) > 0)
+    before_chunking = quality.stage_counts_one_pass(
+        files, [("files", None), ("listed", listed), ("readable", readable), ("documents", document)]
+    )
+    # With no document left, assembly supplies its one fallback document.
+    before_chunking = before_chunking.withColumn(
+        "row_count",
+        F.when((F.col("stage") == "documents") & (F.col("row_count") == 0), F.lit(1).cast("bigint"))
+        .otherwise(F.col("row_count")),
+    )
+    chunks = doc_ops.prepare_documents(files, folder).chunks
+    return quality.stage_counts(spark, [("chunks", chunks)]).unionByName(before_chunking).orderBy(
+        F.array_position(F.array(*(F.lit(s) for s in STAGES)), F.col("stage"))
     )
 
 

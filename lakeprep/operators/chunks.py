@@ -47,9 +47,19 @@ def chunk_metadata(chunks: DataFrame, keyword: str = DEFAULT_KEYWORD) -> DataFra
     )
 
 
+def is_clean(text: str = "text") -> Column:
+    """Kept by cleaning: text is not NULL and has at least one character (white space counts)."""
+    return F.length(text) > 0
+
+
+def is_rag_ready(text: str = "text", min_chars: int = RAG_MIN_CHARS) -> Column:
+    """Retrieval-ready: text is not NULL and has at least ``min_chars`` characters."""
+    return F.length(text) >= min_chars
+
+
 def clean_chunks(chunks: DataFrame, loaded_at: Column | None = None) -> DataFrame:
     """Drop NULL and empty texts (white space counts as text); add length, search text, load time."""
-    kept = chunks.select("source", "chunk_id", "text").filter(F.length("text") > 0)
+    kept = chunks.select("source", "chunk_id", "text").filter(is_clean())
     out = kept.withColumn("text_length", char_length("text")).withColumn("search_text", search_text("text"))
     if loaded_at is not None:
         out = out.withColumn("loaded_at", loaded_at.cast("timestamp"))
@@ -58,7 +68,7 @@ def clean_chunks(chunks: DataFrame, loaded_at: Column | None = None) -> DataFram
 
 def rag_ready_chunks(chunks: DataFrame, min_chars: int = RAG_MIN_CHARS) -> DataFrame:
     """Chunks of at least ``min_chars`` characters, with ``chunk_key``, length and search text."""
-    kept = chunks.select("source", "chunk_id", "text").filter(F.length("text") >= min_chars)
+    kept = chunks.select("source", "chunk_id", "text").filter(is_rag_ready("text", min_chars))
     return kept.select(
         chunk_key("source", "chunk_id").alias("chunk_key"),
         "source",

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeprep.session import shared_root
@@ -30,6 +30,20 @@ def stage_counts(spark: SparkSession, stages: Sequence[tuple[str, DataFrame]]) -
     return out
 
 
+def stage_counts_one_pass(df: DataFrame, stages: Sequence[tuple[str, Column | None]]) -> DataFrame:
+    """``(stage, row_count)`` for stages that are filters of one input, from a single scan.
+
+    Each stage is a label and the condition its rows meet (None: every row);
+    one aggregate counts them all and ``stack`` turns the counts into rows.
+    """
+    aggs = [
+        (F.count(F.lit(1)) if cond is None else F.count_if(F.coalesce(cond, F.lit(False)))).alias(f"n{i}")
+        for i, (_, cond) in enumerate(stages)
+    ]
+    pairs = ", ".join(f"'{label}', n{i}" for i, (label, _) in enumerate(stages))
+    return df.agg(*aggs).selectExpr(f"stack({len(stages)}, {pairs}) AS (stage, row_count)")
+
+
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None, with_row_count: bool = False) -> DataFrame:
     """Exactly one row: ``missing_<c>`` = rows where ``c`` is NULL, all in one scan."""
     cols = list(columns) if columns is not None else df.columns
