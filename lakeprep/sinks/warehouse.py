@@ -288,8 +288,13 @@ class Warehouse:
         self.create_schema(n.schema, catalog=n.catalog)
         exists = self.exists(n)
         if mode == "append" and exists:
+            current = tuple(self.partition_columns(n))
+            if partition_by and tuple(partition_by) != current:
+                raise SchemaChangeError(
+                    f"{n} is partitioned by {list(current)}; an append cannot use {list(partition_by)}"
+                )
             df = self._align_for_append(df, n)
-            partition_by = tuple(partition_by) or tuple(self.partition_columns(n))
+            partition_by = current
             fmt = self.table_format(n)
         if partition_by:
             # About one file per partition value; adaptive execution splits large values.

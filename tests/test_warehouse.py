@@ -145,3 +145,12 @@ def test_append_keeps_the_tables_format(spark, wh):
     fresh = Warehouse(spark, wh.root, schema="wh_test")
     fresh.append(df, "t12")
     assert rows(fresh.table("t12")) == [(1, "a")] * 3
+
+
+def test_append_with_other_partitioning_is_refused(spark, wh):
+    df = spark.createDataFrame([(1, "a")], "id BIGINT, flow STRING")
+    wh.overwrite(df, "t13", partition_by=("flow",))
+    with pytest.raises(SchemaChangeError):
+        wh.append(df, "t13", partition_by=("id",))
+    wh.append(df, "t13")
+    assert rows(wh.table("t13"), "id", "flow") == [(1, "a"), (1, "a")]
