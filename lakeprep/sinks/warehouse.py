@@ -259,11 +259,11 @@ class Warehouse:
         if new_fields:
             cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in new_fields)
             self.spark.sql(f"ALTER TABLE {n.sql} ADD COLUMNS ({cols})")
-        table_cols = [f.name for f in self.table(n).schema.fields]
-        missing = [c for c in table_cols if c not in df.columns]
-        for c in missing:
-            df = df.withColumn(c, F.lit(None).cast(self.table(n).schema[c].dataType))
-        return df.select(*table_cols)
+        target = self.table(n).schema
+        return df.select(
+            *(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in target.fields)
+        )
 
     def write(
         self,
