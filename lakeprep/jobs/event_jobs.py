@@ -7,9 +7,10 @@ pre-counted inside each task and never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeprep.functions.dates import utc_date
 from lakeprep.jobs.common import table, warehouse
 from lakeprep.operators import quality
 from lakeprep.operators.dedup import latest_per_key
@@ -167,18 +168,11 @@ SELECT learner_id, topic, count(*) AS row_count FROM topic_events GROUP BY learn
 """
 
 
-MICROS_PER_DAY = 86_400_000_000
-
-
-def event_date(ts: str = "event_time") -> Column:
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_DAY).cast("int"))
-
-
 def daily_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per UTC day of event time and status."""
     events = _events(spark, data_dir)
-    return events.groupBy(event_date().alias("event_date"), "status").agg(F.count(F.lit(1)).alias("row_count"))
+    day = utc_date("event_time").alias("event_date")
+    return events.groupBy(day, "status").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 DAILY_STATUS_COUNTS_SQL = """

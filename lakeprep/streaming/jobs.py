@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeprep.functions.dates import utc_date
 from lakeprep.operators import documents as doc_ops
 from lakeprep.operators import nested
 from lakeprep.sinks.warehouse import TableName, Warehouse
@@ -24,8 +25,6 @@ from lakeprep.streaming.sinks import (
     write_batch,
 )
 
-MICROS_PER_DAY = 86_400_000_000
-
 # Declared schema of a landed JSON event line (fields sorted by name).
 EVENT_JSON_SCHEMA = (
     "STRUCT<_corrupt_record: STRING, action: STRING, duration_seconds: BIGINT, event_id: BIGINT, "
@@ -51,11 +50,6 @@ def read_landing(
     return reader.load(folder)
 
 
-def utc_date(ts: str) -> Column:
-    """UTC calendar date of a timestamp column, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / MICROS_PER_DAY).cast("int"))
-
-
 def stream_events_to_table(
     wh: Warehouse,
     events: DataFrame,
