@@ -21,8 +21,9 @@ from pyspark.sql.functions import arrow_udf
 from lakeprep.llm.common import stored
 from lakeprep.sources.tables import read_input
 
-_TREE_ROWS = 1 << 14
-_LEAF_ROWS = 1 << 10
+_TREE_ROWS = 1 << 16
+_LEAF_ROWS = 1 << 13
+_SCORED_AT_ONCE = 1 << 9
 _GROUPS_AT_ONCE = 1 << 9
 _LINKS = "node long, other long, score float"
 
@@ -63,11 +64,14 @@ def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int) -> Iter
         return
     nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
     for leaf in _leaves(vectors, np.arange(len(nodes)), np.random.default_rng(seed)):
-        score = vectors[leaf] @ vectors[leaf].T
-        np.fill_diagonal(score, -np.inf)
-        best = np.argpartition(-score, min(keep, len(leaf) - 1), axis=1)[:, : min(keep, len(leaf) - 1)]
-        at = np.repeat(np.arange(len(leaf)), best.shape[1])
-        yield _links(nodes[leaf][at], nodes[leaf][best.ravel()], score[at, best.ravel()])
+        many = min(keep, len(leaf) - 1)
+        for start in range(0, len(leaf) if many else 0, _SCORED_AT_ONCE):
+            own = np.arange(start, min(start + _SCORED_AT_ONCE, len(leaf)))
+            score = vectors[leaf[own]] @ vectors[leaf].T
+            score[own - start, own] = -np.inf
+            best = np.argpartition(-score, many - 1, axis=1)[:, :many].ravel()
+            at = np.repeat(own, many)
+            yield _links(nodes[leaf[at]], nodes[leaf[best]], score[at - start, best])
 
 
 def _nearest(links: DataFrame, keep: int) -> DataFrame:
@@ -116,7 +120,7 @@ def _meetings(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Recor
         yield met(*held)
 
 
-def neighbour_graph(vectors: DataFrame, neighbours: int = 24, trees: int = 4, rounds: int = 1, meeting: int = 16) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, rounds: int = 1, meeting: int = 24) -> DataFrame:
     """``node, other, score``: about the nearest ``neighbours`` of each row of ``node, vector``.
 
     Each of the ``rounds`` of NN-descent lets the ``meeting`` nearest neighbours
@@ -139,7 +143,7 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = 24, trees: int = 4, ro
     return graph
 
 
-def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, steps: int, opened: int = 8) -> DataFrame:
+def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, steps: int, opened: int = 16) -> DataFrame:
     """``node, other, score``: the ``beam`` nearest nodes that each of ``starts`` (column ``node``) reaches.
 
     A step opens the best ``opened`` nodes that were not opened yet and scores
@@ -179,8 +183,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, id_col: str =
     named = stored(usable.join(vectors, "vector").select("node", "id", "is_query"), "vectors")
     copies = named.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("id"))).filter(F.col("place") <= k + 1).select(F.col("node").alias("other"), "id")
     queries = named.filter("is_query").select("node", F.col("id").alias("query_id"))
-    graph = neighbour_graph(vectors, neighbours=k + k // 4)
-    reached = greedy_search(queries.select("node").distinct(), graph, vectors, beam=2 * k + 1, steps=2)
+    graph = neighbour_graph(vectors)
+    reached = greedy_search(queries.select("node").distinct(), graph, vectors, beam=6 * k, steps=3)
     order = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
     expanded = reached.join(copies, "other").select("node", F.col("id").alias("vec_id"), "score")
     nearest = expanded.withColumn("place", F.row_number().over(order("node"))).filter(F.col("place") <= k + 1)
