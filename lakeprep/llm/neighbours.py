@@ -69,9 +69,9 @@ def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int) -> Iter
             own = np.arange(start, min(start + _SCORED_AT_ONCE, len(leaf)))
             score = vectors[leaf[own]] @ vectors[leaf].T
             score[own - start, own] = -np.inf
-            best = np.argpartition(-score, many - 1, axis=1)[:, :many].ravel()
-            at = np.repeat(own, many)
-            yield _links(nodes[leaf[at]], nodes[leaf[best]], score[at - start, best])
+            enough = np.partition(score, -many, axis=1)[:, -many, None]
+            at, best = np.nonzero(score >= enough)
+            yield _links(nodes[leaf[own[at]]], nodes[leaf[best]], score[at, best])
 
 
 def _nearest(links: DataFrame, keep: int) -> DataFrame:
