@@ -207,6 +207,9 @@ GROUP BY source, chunk_id HAVING count(*) > 1
 """
 
 
+DUPLICATES_TABLE = "duplicate_chunk_keys"
+
+
 class ChunkValidation(NamedTuple):
     summary: DataFrame
     duplicate_keys: DataFrame
@@ -216,11 +219,14 @@ class ChunkValidation(NamedTuple):
 def validate_clean_chunks(wh: Warehouse, raw: DataFrame) -> ChunkValidation:
     """Clean and publish the chunks, then check counts, NULL keys and duplicate keys.
 
+    The duplicate keys are published as ``duplicate_chunk_keys``.
+
     The summary is one row; its figures come from single-row aggregates used
     as scalar subqueries, so no join is needed to combine them.
     """
     cleaned = publish_clean_chunks(wh, raw)
-    dups = quality.duplicate_keys(cleaned, ["source", "chunk_id"])
+    wh.overwrite(quality.duplicate_keys(cleaned, ["source", "chunk_id"]), DUPLICATES_TABLE, flow="validate_chunk_etl")
+    dups = wh.table(DUPLICATES_TABLE)
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()
     dup_stats = dups.agg(
         F.struct(F.count(F.lit(1)).alias("k"), F.coalesce(F.sum("row_count"), F.lit(0)).alias("r")).alias("s")

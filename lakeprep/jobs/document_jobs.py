@@ -8,6 +8,7 @@ PDF bytes with ``binaryFile`` and an extractor for the same steps.
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib import import_module
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,9 +53,13 @@ SELECT path, regexp_extract(path, '[^/]*$') AS source, modified_at, length FROM
 
 
 def extract_pdf_text(spark: SparkSession, data_dir: str, folder: str = FOLDER) -> DataFrame:
-    """One document text per readable listed file: its pages joined by line breaks."""
-    listed = doc_ops.list_document_files(_files(spark, data_dir), folder)
-    return doc_ops.extract_text(listed).documents
+    """One document text per readable listed file: its pages joined by line breaks.
+
+    The paths of unreadable files are published as ``unreadable_pdf_files``.
+    """
+    extracted = doc_ops.extract_text(doc_ops.list_document_files(_files(spark, data_dir), folder))
+    materialize(warehouse(spark, "extract_pdf_text"), extracted.unreadable, UNREADABLE_TABLE, flow="extract_pdf_text")
+    return extracted.documents
 
 
 EXTRACT_PDF_TEXT_SQL = f"""
@@ -123,6 +128,8 @@ def ingest_pdf_folder(
     extracted pages.
     """
     spark = wh.spark
+    if extract_pages is doc_ops.pypdf_pages:
+        import_module("pypdf")  # a missing library is an error of the job, not of the files
     listed = doc_ops.scan_document_files(spark, folder)
     files = listed.withColumn("pages", doc_ops.pages_from_content("content", extract_pages)).drop("content", "source")
     return ingest_documents(wh, files, folder=_as_listed_prefix(listed, folder), size=size, overlap=overlap)

@@ -16,7 +16,7 @@ from lakeprep.sources.tables import scan_path as read_folder
 EVENTS = "topic_events"
 SPLIT_AT = "2026-04-01 00:00:00+00:00"
 CHANNEL_ADDED_AT = "2026-03-01 00:00:00+00:00"
-SEED_EVENTS = [(1, "spark", "started"), (2, "delta", "started"), (3, "unity_catalog", "started")]
+SEED_EVENTS = [(101, "orientation", "ready"), (102, "first_steps", "paused"), (103, "placement_test", "completed")]
 
 ALL_EVENTS_SQL = "SELECT * FROM topic_events"
 
@@ -99,7 +99,7 @@ CREATE_TYPED_TABLE_SQL = "SELECT event_id, topic, status FROM topic_events WHERE
 
 def insert_values(spark: SparkSession, data_dir: str, rows: list[tuple] | None = None) -> DataFrame:
     """Insert literal rows, then the id, topic and status of every feed row, into ``typed_events``."""
-    wh = warehouse(spark, "insert_values")
+    wh = warehouse(spark, "insert_values", schema="training_inserts")
     events = _events(spark, data_dir)
     wh.create_table("typed_events", typed_event_columns(events))
     wh.insert_values(rows if rows is not None else SEED_EVENTS, "typed_events", flow="seed")
@@ -108,7 +108,7 @@ def insert_values(spark: SparkSession, data_dir: str, rows: list[tuple] | None =
 
 
 INSERT_VALUES_SQL = """
-SELECT * FROM (VALUES (1, 'spark', 'started'), (2, 'delta', 'started'), (3, 'unity_catalog', 'started'))
+SELECT * FROM (VALUES (101, 'orientation', 'ready'), (102, 'first_steps', 'paused'), (103, 'placement_test', 'completed'))
   AS seed(event_id, topic, status)
 UNION ALL SELECT event_id, topic, status FROM topic_events
 """

@@ -91,7 +91,8 @@ def pages_from_content(
     """Page texts of each file's bytes, via a caller-supplied extractor.
 
     The extractor runs in Arrow batches on the executors. A file it cannot read
-    gives NULL pages, so one bad file does not stop the job.
+    gives NULL pages, so one bad file does not stop the job. A library that is
+    missing on an executor does.
     """
 
     @F.pandas_udf(T.ArrayType(T.StringType()))
@@ -101,6 +102,8 @@ def pages_from_content(
                 return None
             try:
                 return list(extract_pages(bytes(b)))
+            except ImportError:
+                raise
             except Exception:
                 return None
 

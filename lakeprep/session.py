@@ -7,7 +7,6 @@ and every executor, so written data survives the loss of any one machine.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -55,10 +54,13 @@ def local_path(path: str) -> str:
     return path
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system of a path, and the path in it; one without a scheme is on the default one."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on local disk or any Hadoop file system."""
-    if "://" not in path or path.startswith("file:"):
-        return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+    """Whether a file or folder exists."""
+    files, where = hadoop_path(spark, path)
+    return bool(files.exists(where))

@@ -5,6 +5,9 @@ at ``<root>/<catalog>/<schema>/<table>`` and registers them in the session
 catalog as external tables of the format they were written in. Every write is
 recorded in a write-history table, the counterpart of a table's commit log.
 
+An overwrite writes a new folder below the table's location and then re-points
+the name, so a write that fails leaves the old rows in place.
+
 Names may be given as ``t``, ``s.t`` or ``c.s.t`` (parts may be quoted with
 backticks); missing parts come from the warehouse defaults. Identifiers are
 quoted and literals escaped in every statement.
@@ -12,7 +15,8 @@ quoted and literals escaped in every statement.
 
 from __future__ import annotations
 
-import shutil
+import re
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -22,7 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeprep.session import local_path, path_exists
+from lakeprep.session import hadoop_path, local_path, path_exists
 
 HISTORY_TABLE = "write_history"
 HISTORY_SCHEMA = (
@@ -109,12 +113,17 @@ class Warehouse:
         fmt: str = "parquet",
         new: bool = False,
     ):
-        """``new=True`` declares ``root`` a fresh folder, so no earlier write history is looked for."""
+        """``new=True`` declares ``root`` a fresh folder for tables of its own.
+
+        No earlier write history is looked for, and a name that is still
+        registered over another root is taken over instead of written to.
+        """
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog = catalog
         self.schema = schema
         self.fmt = fmt
+        self._new = new
         self._written: set[str] = set()
         # Catalog facts this object has established, so repeated writes skip
         # repeated catalog lookups. A warehouse assumes it is the only writer
@@ -122,7 +131,6 @@ class Warehouse:
         self._locations: dict[TableName, str | None] = {}
         self._partitions: dict[TableName, tuple[str, ...]] = {}
         self._schemas: set[tuple[str, str]] = set()
-        self._layouts: dict[TableName, tuple] = {}
         self._providers: dict[TableName, str] = {}
         self._versions: dict[str, int] | None = {} if new else None
         self._pending: list[tuple] = []
@@ -131,9 +139,10 @@ class Warehouse:
 
     # -- names and locations -------------------------------------------------
     def name(self, name: str | tuple[str, ...] | TableName) -> TableName:
+        """The full name, in lower case as the session catalog keeps it."""
         if isinstance(name, TableName):
             return name
-        parts = split_name(name)
+        parts = [part.lower() for part in split_name(name)]
         if len(parts) == 1:
             return TableName(self.catalog, self.schema, parts[0])
         if len(parts) == 2:
@@ -179,9 +188,17 @@ class Warehouse:
             self._partitions[n] = tuple(partition_by)
 
     def exists(self, name) -> bool:
-        """The name is registered over this warehouse's location for it."""
+        """The name is registered, for a fresh warehouse over its own root."""
         loc = self.registered_location(name)
-        return loc is not None and _norm(loc) == _norm(self.location(name))
+        return loc is not None and (not self._new or self._owns(name, loc))
+
+    def _owns(self, name, location: str) -> bool:
+        return f"{_norm(location)}/".startswith(f"{_norm(self.location(name))}/")
+
+    def _check_name(self, n: TableName) -> None:
+        """Refuse names that the session catalog would refuse only after the files were written."""
+        if n.catalog == "spark_catalog" and not all(re.fullmatch(r"\w+", part, re.ASCII) for part in (n.schema, n.table)):
+            raise ValueError(f"the session catalog allows only letters, digits and '_' in names: {n}")
 
     def table(self, name) -> DataFrame:
         return self.spark.table(self.name(name).sql)
@@ -207,15 +224,24 @@ class Warehouse:
         fmt: str | None = None,
         replace: bool = True,
         partitioned: bool | None = None,
+        schema: T.StructType | None = None,
+        partition_by: tuple[str, ...] = (),
     ) -> TableName:
-        """Name a folder of table files, adopting the files' schema; nothing is copied."""
+        """Name a folder of table files, by default the table's latest; nothing is copied.
+
+        Without ``schema`` the files' own is adopted, and partition values get
+        the types that they look like.
+        """
         n = self.name(name)
-        loc = location or self.location(n)
+        self._check_name(n)
+        loc = location or self._latest_files(n)
         self.create_schema(n.schema, catalog=n.catalog)
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
+        columns = f"({_column_list(schema)})" if schema else ""
+        parts = f"PARTITIONED BY ({', '.join(map(quote_ident, partition_by))})" if schema and partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {n.sql} USING {fmt or self.fmt} LOCATION {quote_literal(loc)}"
+            f"CREATE TABLE IF NOT EXISTS {n.sql} {columns} USING {fmt or self.fmt} {parts} LOCATION {quote_literal(loc)}"
         )
         self._locations[n] = loc
         self._providers[n] = (fmt or self.fmt).lower()
@@ -227,6 +253,15 @@ class Warehouse:
         self.spark.sql(f"REFRESH TABLE {n.sql}")
         return n
 
+    def _latest_files(self, n: TableName) -> str:
+        """The newest folder that an overwrite left below the table's location, or the location itself."""
+        base = self.location(n)
+        if not path_exists(self.spark, base):
+            return base
+        files, folder = hadoop_path(self.spark, base)
+        versions = [(f.getModificationTime(), f.getPath().getName()) for f in files.listStatus(folder) if re.fullmatch("[0-9a-f]{12}", f.getPath().getName())]
+        return f"{base}/{max(versions)[1]}" if versions else base
+
     def partition_columns(self, n: TableName) -> list[str]:
         if n not in self._partitions:
             cols = self.spark.catalog.listColumns(n.sql)
@@ -237,17 +272,27 @@ class Warehouse:
     def _check_not_reading(self, df: DataFrame, n: TableName) -> None:
         if df.isStreaming:
             return
-        target = _norm(self.location(n))
-        for f in df.inputFiles():
-            p = _norm(f)
-            if p == target or p.startswith(target + "/"):
+        plan = _norm(plan_text(df))
+        folders = {_norm(self.location(n)), _norm(self.registered_location(n) or self.location(n))}
+        reads = [rf"Relation {re.escape(str(n))}\[", *(re.escape(folder) + r"(?=[/,\]\s]|$)" for folder in folders)]
+        for read in reads:
+            if re.search(read, plan):
                 raise SelfReadError(f"the query reads its own target {n}; write it to another table first")
 
     def _align_for_append(self, df: DataFrame, n: TableName) -> DataFrame:
         """Add new columns to the table; refuse type changes; order columns as the table's."""
+        self.add_columns(df.schema, n)
+        target = self.table(n).schema
+        return df.select(
+            *(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+              for f in target.fields)
+        )
+
+    def check_columns(self, schema: T.StructType, n: TableName) -> list[T.StructField]:
+        """The fields that the table lacks; a changed type is an error."""
         current = {f.name: f for f in self.table(n).schema.fields}
         new_fields = []
-        for f in df.schema.fields:
+        for f in schema.fields:
             old = current.get(f.name)
             if old is None:
                 new_fields.append(f)
@@ -256,14 +301,13 @@ class Warehouse:
                     f"column {f.name} of {n} is {old.dataType.simpleString()}, "
                     f"the write brings {f.dataType.simpleString()}"
                 )
+        return new_fields
+
+    def add_columns(self, schema: T.StructType, n: TableName) -> None:
+        """Add the columns of ``schema`` that the table lacks; older rows read them as NULL."""
+        new_fields = self.check_columns(schema, n)
         if new_fields:
-            cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in new_fields)
-            self.spark.sql(f"ALTER TABLE {n.sql} ADD COLUMNS ({cols})")
-        target = self.table(n).schema
-        return df.select(
-            *(F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
-              for f in target.fields)
-        )
+            self.spark.sql(f"ALTER TABLE {n.sql} ADD COLUMNS ({_column_list(new_fields)})")
 
     def write(
         self,
@@ -277,13 +321,16 @@ class Warehouse:
         """Write a batch DataFrame to a table's location and (re-)register it.
 
         ``overwrite`` replaces the contents; ``append`` adds rows, creating the
-        table when it is missing and adding columns the table lacks. The row
+        table when it is missing and adding columns the table lacks, and goes to
+        wherever the name is registered. Partition values keep their declared
+        type; an empty string can't name a partition and is an error. The row
         count is taken during the write itself and recorded in the history.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"unknown write mode {mode!r}")
         n = self.name(name)
         fmt = fmt or self.fmt
+        self._check_name(n)
         self._check_not_reading(df, n)
         self.create_schema(n.schema, catalog=n.catalog)
         exists = self.exists(n)
@@ -296,6 +343,10 @@ class Warehouse:
             df = self._align_for_append(df, n)
             partition_by = current
             fmt = self.table_format(n)
+        for column in partition_by:
+            if isinstance(df.schema[column].dataType, T.StringType):
+                empty = F.raise_error(F.lit(f"partition column {column} of {n} holds an empty string"))
+                df = df.withColumn(column, F.when(F.col(column) == "", empty).otherwise(F.col(column)))
         if partition_by:
             # About one file per partition value; adaptive execution splits large values.
             df = df.hint("rebalance", *partition_by)
@@ -303,19 +354,21 @@ class Warehouse:
         observed = df.observe(obs, F.count(F.lit(1)).alias("num_rows"))
         writer = observed.write.format(fmt).mode(mode)
         if partition_by:
-            # An overwrite replaces the whole table, not only the partitions it touches.
-            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        location = self.location(n)
+            writer = writer.partitionBy(*partition_by)
+        replaced = self.registered_location(n) if exists else None
+        if mode == "append" and exists:
+            location = replaced
+        else:
+            location = f"{self.location(n)}/{uuid.uuid4().hex[:12]}"
         writer.save(location)
-        self._written.add(_norm(location))
-        layout = (fmt, tuple((f.name, f.dataType.simpleString()) for f in df.schema.fields))
-        if mode == "overwrite" and exists and not partition_by and self._layouts.get(n) == layout:
-            # Same files, same columns: the catalog entry stays valid, only cached listings go.
-            self.spark.sql(f"REFRESH TABLE {n.sql}")
-        elif mode == "overwrite" or not exists:
-            self.register(n, location, fmt, replace=True, partitioned=bool(partition_by))
+        if mode == "overwrite" or not exists:
+            self._written.add(_norm(location))
+            self.register(n, location, fmt, replace=True, partitioned=bool(partition_by),
+                          schema=df.schema if partition_by else None, partition_by=tuple(partition_by))
             self._partitions[n] = tuple(partition_by)
-            self._layouts[n] = layout
+            if replaced and _norm(replaced) in self._written:
+                delete_tree(self.spark, replaced)
+                self._written.discard(_norm(replaced))
         else:
             if partition_by:
                 self.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
@@ -343,14 +396,19 @@ class Warehouse:
         fmt: str | None = None,
         partition_by: tuple[str, ...] = (),
     ) -> TableName:
-        """Create an empty table with declared columns at its location, if missing."""
+        """Create an empty table with declared columns at its location, if missing.
+
+        A table that exists keeps its rows, wherever it is stored.
+        """
         n = self.name(name)
+        self._check_name(n)
         self.create_schema(n.schema, catalog=n.catalog)
         if isinstance(columns, T.StructType):
-            columns = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in columns.fields)
+            columns = _column_list(columns)
         if self.exists(n):
             return n
-        self.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
+        if self.registered_location(n):  # over another root, see ``new``
+            self.spark.sql(f"DROP TABLE {n.sql}")
         stmt = f"CREATE TABLE {n.sql} ({columns}) USING {fmt or self.fmt}"
         if partition_by:
             stmt += " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in partition_by) + ")"
@@ -368,10 +426,10 @@ class Warehouse:
         """
         n = self.name(name)
         target = self.table(n).schema
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]
         obs = Observation()
-        observed = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("num_rows"))
-        with ansi_mode(self.spark):
+        with ansi_mode(self.spark):  # a cast keeps the mode in which it was built
+            cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]
+            observed = df.select(*cols).observe(obs, F.count(F.lit(1)).alias("num_rows"))
             observed.write.insertInto(n.sql)
         self.spark.sql(f"REFRESH TABLE {n.sql}")
         self.record_write(n, "insert", flow, int(obs.get["num_rows"]), table_name=self._given(name))
@@ -389,20 +447,25 @@ class Warehouse:
         """Drop the catalog entry if it exists; its files stay unless ``purge``.
 
         A purge deletes the table's own folder, and only a folder this
-        warehouse object wrote itself.
+        warehouse object wrote itself; otherwise it is refused and the table
+        stays as it is.
         """
         n = self.name(name)
-        location = None
-        if purge and self.exists(n):
-            location = self.location(n)
+        location = self.registered_location(n) if purge else None
+        if location is not None and _norm(location) not in self._written:
+            raise PermissionError(f"refusing to delete {location}: not written by this warehouse")
         self.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
         self.note_registered(n, None)
         if location is not None:
-            norm = _norm(location)
-            if norm not in self._written:
-                raise PermissionError(f"refusing to delete {location}: not written by this warehouse")
             delete_tree(self.spark, location)
-            self._written.discard(norm)
+            self._written.discard(_norm(location))
+            files, folder = hadoop_path(self.spark, self.location(n))
+            if files.exists(folder) and not len(files.listStatus(folder)):
+                files.delete(folder, False)
+
+    def note_written(self, location: str) -> None:
+        """Record a folder that a stream made for one of this warehouse's tables."""
+        self._written.add(_norm(location))
 
     # -- inspection ----------------------------------------------------------
     def tables(self, schema: str | None = None, catalog: str | None = None) -> DataFrame:
@@ -511,12 +574,26 @@ class Warehouse:
 
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder and its contents, on local disk or any Hadoop file system."""
-    if "://" not in path or path.startswith("file:"):
-        shutil.rmtree(local_path(path))
-        return
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+    files, folder = hadoop_path(spark, path)
+    files.delete(folder, True)
+
+
+def _column_list(fields: T.StructType | list[T.StructField]) -> str:
+    return ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in fields)
+
+
+def plan_text(df: DataFrame) -> str:
+    """The query's plan with the tables and folders that it reads, also in subqueries and behind cached tables."""
+    spark, key = df.sparkSession, "spark.sql.maxMetadataStringLength"
+    before = spark.conf.getAll.get(key)
+    spark.conf.set(key, str(1 << 24))
+    try:
+        return df._jdf.queryExecution().toString()
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 class ansi_mode:

@@ -21,6 +21,7 @@ from lakeprep.streaming.sinks import (
     checkpoint_location,
     fan_in,
     register_streamed_table,
+    start_flow,
     stream_to_table,
     write_batch,
 )
@@ -42,9 +43,11 @@ def read_landing(
     """A stream of the files landing in ``folder`` (and its subfolders), oldest first.
 
     ``max_files_per_trigger`` bounds each micro-batch, so a large backlog is
-    taken in several batches of bounded size rather than one huge one.
+    taken in several batches of bounded size rather than one huge one. Files
+    count as new whatever their date; by default Spark would skip those dated a
+    week before the newest.
     """
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true").option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder)
@@ -62,34 +65,34 @@ def stream_events_to_table(
     return stream_to_table(wh, dated, name, flow, partition_by=("event_date",), checkpoint_root=checkpoint_root)
 
 
-def hourly_status_counts(events: DataFrame, delay: str = "6 hours", ts: str = "event_time") -> DataFrame:
-    """Counts per hour of event time and status; events later than ``delay`` behind the watermark are dropped.
-
-    A window is emitted once, when the watermark passes its end, so the
-    appended counts are final.
-    """
-    return (
-        events.withWatermark(ts, delay)
-        .groupBy(F.window(ts, "1 hour").alias("window"), "status")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(
-            F.col("window.start").alias("window_start"),
-            F.col("window.end").alias("window_end"),
-            "status",
-            "row_count",
-        )
-    )
+def hourly_status_counts(events: DataFrame, ts: str = "event_time") -> DataFrame:
+    """Counts per hour of event time and status."""
+    counts = events.groupBy(F.window(ts, "1 hour").alias("window"), "status").agg(F.count(F.lit(1)).alias("row_count"))
+    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "status", "row_count")
 
 
 def stream_hourly_status_counts(
     wh: Warehouse,
     events: DataFrame,
     name: str = "hourly_status_counts",
-    delay: str = "6 hours",
+    flow: str = "hourly_counts",
     checkpoint_root: str | None = None,
-) -> TableName:
-    return stream_to_table(wh, hourly_status_counts(events, delay), name, "hourly_counts",
-                           checkpoint_root=checkpoint_root)
+) -> DataFrame:
+    """Hourly counts of all events delivered so far, however late they came.
+
+    Each micro-batch adds its own counts to the table, and a read sums them up.
+    No event is too late to be counted, no state is kept between batches, and
+    the latest hours are there as well.
+    """
+    written: list[int] = []
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        written.append(write_batch(wh, hourly_status_counts(batch), name, flow, batch_id))
+
+    start_flow(wh, events, name, flow, checkpoint_root=checkpoint_root, process=count, checked=False).awaitTermination()
+    n = register_streamed_table(wh, name, hourly_status_counts(wh.spark.createDataFrame([], events.schema)).schema)
+    wh.record_write(n, "streaming_append", flow, sum(written), table_name=n.table)
+    return wh.table(n).groupBy("window_start", "window_end", "status").agg(F.sum("row_count").alias("row_count"))
 
 
 def fan_in_events(

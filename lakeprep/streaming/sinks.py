@@ -64,6 +64,8 @@ def write_batch(
     writer = df.observe(obs, F.count(F.lit(1)).alias("num_rows")).write.format(fmt or wh.fmt).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
+    if not path_exists(wh.spark, wh.location(name)):
+        wh.note_written(wh.location(name))
     writer.save(batch_location(wh, name, flow, batch_id))
     return int(obs.get["num_rows"])
 
@@ -75,7 +77,10 @@ def register_streamed_table(
     partition_by: tuple[str, ...] = (),
     fmt: str | None = None,
 ) -> TableName:
-    """Register a flow/batch-partitioned table with an explicit schema and recover its partitions."""
+    """Register a flow/batch-partitioned table with an explicit schema and recover its partitions.
+
+    An existing table gains the columns that it lacks.
+    """
     n = wh.name(name)
     wh.create_schema(n.schema, catalog=n.catalog)
     data = [f for f in schema.fields if f.name not in partition_by and f.name not in LINEAGE_COLUMNS]
@@ -90,6 +95,8 @@ def register_streamed_table(
             f"PARTITIONED BY ({part_names}) LOCATION {quote_literal(wh.location(n))}"
         )
         wh.note_registered(n, wh.location(n), tuple(f.name for f in parts))
+    else:
+        wh.add_columns(schema, n)
     # A flow that has not delivered any batch yet leaves no folder: the table is empty.
     if path_exists(wh.spark, wh.location(n)):
         wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
@@ -107,12 +114,16 @@ def start_flow(
     fmt: str | None = None,
     process: Callable[[DataFrame, int], None] | None = None,
     written: list[int] | None = None,
+    checked: bool = True,
 ) -> StreamingQuery:
     """Start one flow that takes all input available now and then stops.
 
-    Rows written by each micro-batch are appended to ``written`` when given.
+    Unless ``process`` writes other columns than the stream's (``checked`` is
+    False then), a changed column type is refused before anything is read. Rows written by each micro-batch are appended to ``written`` when given.
     """
     _check_flow(flow)
+    if checked and wh.exists(name):
+        wh.check_columns(stream.schema, wh.name(name))
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         n = write_batch(wh, batch, name, flow, batch_id, partition_by, fmt)
@@ -169,9 +180,13 @@ def fan_in(
     queries = [
         start_flow(wh, s, name, f, partition_by, checkpoint_root, fmt, written=written[f]) for f, s in flows.items()
     ]
-    for q in queries:
-        q.awaitTermination()
-    n = register_streamed_table(wh, name, first, partition_by, fmt)
+    try:
+        for q in queries:
+            q.awaitTermination()
+    finally:  # if one flow fails, the others stop, and what was written can be read
+        for q in queries:
+            q.stop()
+        n = register_streamed_table(wh, name, first, partition_by, fmt)
     for f in flows:
         wh.record_write(n, "streaming_append", f, sum(written[f]), table_name=n.table)
     return n
@@ -192,6 +207,7 @@ def append_batch(wh: Warehouse, df: DataFrame, name, flow: str, fmt: str | None
     """
     _check_flow(flow)
     n = wh.name(name)
+    wh.add_columns(df.schema, n)
     parts = [c for c in wh.partition_columns(n) if c not in LINEAGE_COLUMNS]
     rows = write_batch(wh, df, n, flow, int(time.time() * 1000), tuple(parts), fmt)
     wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")

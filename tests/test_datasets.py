@@ -17,26 +17,26 @@ def wh(spark, scratch):
 
 def seed(spark):
     return spark.createDataFrame(
-        [(1, "spark", "ready"), (2, "delta", "ready"), (3, "lakeflow", "local")],
+        [(11, "fractions", "open"), (12, "angles", "open"), (13, "vectors", "closed")],
         "id INT, topic STRING, status STRING",
     )
 
 
-def example_job(spark, wh):
+def two_dataset_job(spark, wh):
     job = DatasetJob(wh)
-    job.materialized_view("pipeline_training_events", lambda: seed(spark))
+    job.materialized_view("lesson_feed", lambda: seed(spark))
     job.table(
-        "pipeline_topic_counts",
-        lambda: wh.table("pipeline_training_events").groupBy("status").agg(F.count("*").alias("row_count")),
+        "lessons_per_status",
+        lambda: wh.table("lesson_feed").groupBy("status").agg(F.count("*").alias("row_count")),
     )
     return job
 
 
 def test_two_dataset_job_and_rerun(spark, wh):
     for _ in range(2):
-        example_job(spark, wh).run()
-        counts = sorted(tuple(r) for r in wh.table("pipeline_topic_counts").collect())
-        assert counts == [("local", 1), ("ready", 2)]
+        two_dataset_job(spark, wh).run()
+        counts = sorted(tuple(r) for r in wh.table("lessons_per_status").collect())
+        assert counts == [("closed", 1), ("open", 2)]
 
 
 def test_names_and_targets_checked_before_any_write(spark, wh):
@@ -72,7 +72,7 @@ def test_settings_hold_during_build_and_write_then_restore(spark, wh):
     conf = {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"}
     job.materialized_view("per_key", lambda: df.groupBy("k").count(), conf=conf)
     job.run()
-    files = [f for f in os.listdir(local_path(wh.location("per_key"))) if f.endswith(".parquet")]
+    files = [f for f in os.listdir(local_path(wh.registered_location("per_key"))) if f.endswith(".parquet")]
     assert len(files) == 7
     assert "spark.sql.shuffle.partitions" not in spark.conf.getAll
     assert spark.conf.get("spark.sql.shuffle.partitions") == default
@@ -89,14 +89,14 @@ def test_scoped_conf_restores_on_error(spark):
 
 
 def test_temporary_view_writes_nothing(spark, scratch):
-    view = temporary_view(seed(spark).filter("status = 'ready'"), "ready_rows")
-    assert spark.table("ready_rows").count() == 2 == view.count()
+    view = temporary_view(seed(spark).filter("status = 'open'"), "open_lessons")
+    assert spark.table("open_lessons").count() == 2 == view.count()
     assert not os.path.exists(local_path(scratch))
 
 
 def test_table_fed_by_a_stream_appends_new_input(spark, wh, scratch):
     folder = scratch + "/landing"
-    seed(spark).filter("id = 1").write.parquet(folder + "/0001")
+    seed(spark).filter("id = 11").write.parquet(folder + "/0001")
     schema = seed(spark).schema
 
     def build():
@@ -106,11 +106,11 @@ def test_table_fed_by_a_stream_appends_new_input(spark, wh, scratch):
         job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
         job.table("streamed_seed", build)
         job.run()
-    seed(spark).filter("id > 1").write.parquet(folder + "/0002")
+    seed(spark).filter("id > 11").write.parquet(folder + "/0002")
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
     job.table("streamed_seed", build)
     job.run()
-    assert sorted(r.id for r in wh.table("streamed_seed").collect()) == [1, 2, 3]
+    assert sorted(r.id for r in wh.table("streamed_seed").collect()) == [11, 12, 13]
 
 
 def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
@@ -125,24 +125,24 @@ def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
 
 def test_batch_and_streaming_flows_share_a_streamed_table(spark, wh, scratch):
     folder = scratch + "/landing"
-    seed(spark).filter("id < 3").write.parquet(folder + "/0001")
+    seed(spark).filter("id < 13").write.parquet(folder + "/0001")
     schema = seed(spark).schema
 
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
     job.table("mixed")
     job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
                     .option("recursiveFileLookup", "true").parquet(folder))
-    job.append_flow("from_batch", "from_batch", lambda: seed(spark).filter("id = 3"))
+    job.append_flow("from_batch", "from_batch", lambda: seed(spark).filter("id = 13"))
     with pytest.raises(ValueError):
         job.run()
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
     job.table("mixed")
     job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
                     .option("recursiveFileLookup", "true").parquet(folder))
-    job.append_flow("mixed", "from_batch", lambda: seed(spark).filter("id = 3"))
+    job.append_flow("mixed", "from_batch", lambda: seed(spark).filter("id = 13"))
     job.run()
     rows = sorted((r.id, r.flow_id) for r in wh.table("mixed").collect())
-    assert rows == [(1, "from_stream"), (2, "from_stream"), (3, "from_batch")]
+    assert rows == [(11, "from_stream"), (12, "from_stream"), (13, "from_batch")]
 
 
 def test_status_count_job_is_identical_on_rerun(spark, wh, data_root):
@@ -172,27 +172,27 @@ def test_job_history_is_written_even_when_a_later_flow_fails(spark, wh):
 def test_decorator_style_declarations(spark, wh):
     job = DatasetJob(wh)
 
-    @job.materialized_view("pipeline_training_events")
-    def training_events():
+    @job.materialized_view("lesson_feed")
+    def lesson_feed():
         return seed(spark)
 
-    @job.table("pipeline_topic_counts")
-    def topic_counts():
-        return wh.table("pipeline_training_events").groupBy("status").agg(F.count("*").alias("row_count"))
+    @job.table("lessons_per_status")
+    def lessons_per_status():
+        return wh.table("lesson_feed").groupBy("status").agg(F.count("*").alias("row_count"))
 
     job.table("by_flow")
 
     @job.append_flow("by_flow")
-    def ready_rows():
-        return seed(spark).filter("status = 'ready'")
+    def open_lessons():
+        return seed(spark).filter("status = 'open'")
 
-    @job.temporary_view("local_rows")
-    def local_rows():
-        return seed(spark).filter("status = 'local'")
+    @job.temporary_view("closed_lessons")
+    def closed_lessons():
+        return seed(spark).filter("status = 'closed'")
 
     job.run()
-    assert sorted(tuple(r) for r in wh.table("pipeline_topic_counts").collect()) == [("local", 1), ("ready", 2)]
+    assert sorted(tuple(r) for r in wh.table("lessons_per_status").collect()) == [("closed", 1), ("open", 2)]
     assert wh.table("by_flow").count() == 2
-    assert [r.flow for r in wh.history("by_flow").collect()] == ["ready_rows"]
-    assert spark.table("local_rows").count() == 1
-    assert training_events().count() == 3
+    assert [r.flow for r in wh.history("by_flow").collect()] == ["open_lessons"]
+    assert spark.table("closed_lessons").count() == 1
+    assert lesson_feed().count() == 3

@@ -44,7 +44,7 @@ def test_schema_comment_and_partitioned_folder_read(spark, scratch):
     desc = {r[0]: r[1] for r in spark.sql("DESCRIBE SCHEMA EXTENDED inline_test_commented").collect()}
     assert desc.get("Comment") == "Seed tables for checks"
     wh.overwrite(typed_rows(spark, [(1, "a", "x"), (2, "b", "y")], DDL), "by_status", partition_by=("status",))
-    back = scan_path(spark, wh.location("by_status"))
+    back = scan_path(spark, wh.registered_location("by_status"))
     assert sorted(tuple(r) for r in back.select("event_id", "topic", "status").collect()) == [
         (1, "a", "x"), (2, "b", "y")
     ]

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeprep.session import local_path
-from lakeprep.sinks.warehouse import Warehouse
+from lakeprep.sinks.warehouse import SchemaChangeError, Warehouse
 from lakeprep.streaming import jobs as sj
 from lakeprep.streaming.sinks import checkpoint_location, fan_in, stream_to_table
 
@@ -82,14 +83,41 @@ def test_replayed_batch_is_not_added_twice(spark, env):
     assert table_ids(wh, "replayed") == list(range(8))
 
 
-def test_hourly_counts_drop_events_later_than_the_delay(spark, env):
+def test_hourly_counts_keep_late_events_and_the_latest_hours(spark, env):
     wh, folder = env
     land(spark, folder, "0001", events([1, 2, 3], hours=0))
     land(spark, folder, "0002", events([4], hours=10))
     land(spark, folder, "0003", events([5], hours=-5) + events([6], hours=20))
-    sj.stream_hourly_status_counts(wh, stream(spark, folder), delay="2 hours")
-    got = sorted((r.window_start.hour, r.status, r.row_count) for r in wh.table("hourly_status_counts").collect())
-    assert got == [(10, "started", 3), (20, "started", 1)]
+    counts = sj.stream_hourly_status_counts(wh, stream(spark, folder))
+    got = sorted((r.window_start.hour, r.status, r.row_count) for r in counts.collect())
+    assert got == [(5, "started", 1), (6, "started", 1), (10, "started", 3), (20, "started", 1)]
+    land(spark, folder, "0004", events([7], hours=0))
+    counts = sj.stream_hourly_status_counts(wh, stream(spark, folder))
+    assert {r.window_start.hour: r.row_count for r in counts.collect()} == {5: 1, 6: 1, 10: 4, 20: 1}
+
+
+def test_a_file_with_an_old_date_is_read(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events([1], hours=0))
+    stream_to_table(wh, stream(spark, folder), "dated", flow="f")
+    before = {str(p) for p in Path(local_path(folder)).rglob("*.parquet")}
+    land(spark, folder, "0002", events([2], hours=0))
+    for path in {str(p) for p in Path(local_path(folder)).rglob("*.parquet")} - before:
+        month_ago = os.stat(path).st_mtime - 30 * 86400
+        os.utime(path, (month_ago, month_ago))
+    stream_to_table(wh, stream(spark, folder), "dated", flow="f")
+    assert table_ids(wh, "dated") == [1, 2]
+
+
+def test_a_new_column_becomes_readable_and_a_changed_type_is_refused(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events([1], hours=0))
+    stream_to_table(wh, stream(spark, folder), "grown", flow="f")
+    land(spark, folder, "0002", events([2], hours=0))
+    stream_to_table(wh, stream(spark, folder).withColumn("added", F.lit("new")), "grown", flow="f")
+    assert sorted((r.event_id, r.added) for r in wh.table("grown").collect()) == [(1, None), (2, "new")]
+    with pytest.raises(SchemaChangeError):
+        stream_to_table(wh, stream(spark, folder).withColumn("added", F.lit(1)), "grown", flow="f")
 
 
 def test_document_stream_chunks_each_file_once(spark, env):

@@ -37,7 +37,7 @@ def test_self_read_is_refused_by_name_and_path(spark, wh):
     with pytest.raises(SelfReadError):
         wh.overwrite(wh.table("t3").withColumn("id", F.col("id") + 1), "t3")
     with pytest.raises(SelfReadError):
-        wh.overwrite(spark.read.parquet(wh.location("t3")), "t3")
+        wh.overwrite(spark.read.parquet(wh.registered_location("t3")), "t3")
     assert rows(wh.table("t3")) == [(1,)]
 
 
@@ -119,12 +119,60 @@ def test_drop_keeps_files_and_purge_deletes_own_folder(spark, wh):
     assert os.path.exists(local_path(wh.root))
 
 
-def test_purge_refuses_foreign_folder(spark, wh, scratch):
+def test_purge_of_a_foreign_folder_is_refused_and_keeps_the_table(spark, wh, scratch):
     other = Warehouse(spark, scratch + "-other", schema="wh_test", new=True)
     other.overwrite(spark.createDataFrame([(1,)], "id BIGINT"), "t10")
     mine = Warehouse(spark, scratch + "-other", schema="wh_test")
     with pytest.raises(PermissionError):
         mine.drop("t10", purge=True)
+    assert rows(mine.table("t10")) == [(1,)]
+
+
+def test_append_and_create_keep_rows_stored_elsewhere(spark, wh, scratch):
+    df = spark.createDataFrame([(1,)], "id BIGINT")
+    wh.overwrite(df, "t20")
+    other = Warehouse(spark, scratch + "-second", schema="wh_test")
+    other.append(df, "T20")
+    other.create_table("t20", "id BIGINT")
+    assert rows(wh.table("t20")) == [(1,), (1,)]
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, wh):
+    wh.overwrite(spark.createDataFrame([(1,)], "id BIGINT"), "t21")
+    with pytest.raises(Exception):
+        wh.overwrite(spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("stop")).cast("bigint")).otherwise(F.col("id")).alias("id")), "t21")
+    assert rows(wh.table("t21")) == [(1,)]
+
+
+def test_self_reads_in_subqueries_and_cached_data_are_refused(spark, wh):
+    wh.overwrite(spark.createDataFrame([(1,)], "id BIGINT"), "t22")
+    name = wh.name("t22").sql
+    inside = spark.sql(f"SELECT id FROM range(5) WHERE id IN (SELECT id FROM {name})")
+    cached = wh.table("t22").cache()
+    cached.count()
+    for query in (inside, cached):
+        with pytest.raises(SelfReadError):
+            wh.overwrite(query, "t22")
+    cached.unpersist()
+
+
+def test_partition_values_keep_their_type_and_empty_ones_are_refused(spark, wh):
+    wh.overwrite(spark.createDataFrame([(1, "007"), (2, "010"), (3, None)], "id BIGINT, code STRING"), "t23", partition_by=("code",))
+    assert rows(wh.table("t23"), "id", "code") == [(1, "007"), (2, "010"), (3, None)]
+    with pytest.raises(Exception, match="empty string"):
+        wh.overwrite(spark.createDataFrame([(1, "")], "id BIGINT, code STRING"), "t23", partition_by=("code",))
+
+
+def test_insert_refuses_misfits_with_ansi_off(spark, wh):
+    wh.create_table("t24", "id BIGINT")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            wh.insert(spark.createDataFrame([("12x",)], "id STRING"), "t24")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert rows(wh.table("t24")) == []
 
 
 def test_list_catalog_and_describe(spark, wh):
