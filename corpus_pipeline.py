@@ -57,7 +57,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """The documents that the mix takes, each with ``copies``, how often it is to be read, and ``taken``, its words in all copies."""
     mix = mix_sources(docs).groupBy("doc_id").agg(*(F.max(c).alias(c) for c in ("size", "source_size", "target", "copies")))
     added = mix.filter("copies > 0").withColumn("taken", F.col("size") * F.col("copies"))
-    return docs.drop(*(c for c in added.columns if c != "doc_id")).join(added, "doc_id")
+    # The mix has a row for every document taken, so it is never one to broadcast.
+    return docs.drop(*(c for c in added.columns if c != "doc_id")).join(added.hint("merge"), "doc_id")
 
 
 STAGES = [
