@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakeprep.llm.common import stored, word_count
 from lakeprep.sources.tables import read_input
 
-_CELL_ROWS = 1 << 14
+_CELL_ROWS = 1 << 11
 _FAN_IN = 64
 
 
