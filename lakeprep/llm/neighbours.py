@@ -21,7 +21,7 @@ from pyspark.sql.functions import arrow_udf
 from lakeprep.llm.common import stored
 from lakeprep.sources.tables import read_input
 
-_TREE_ROWS = 1 << 16
+_TREE_ROWS = 1 << 15
 _LEAF_ROWS = 1 << 13
 _SCORED_AT_ONCE = 1 << 9
 _GROUPS_AT_ONCE = 1 << 9
