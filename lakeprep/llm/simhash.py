@@ -178,7 +178,7 @@ def _buckets(prints: DataFrame, distance: int, most: int) -> DataFrame:
         keyed = waiting.select(F.explode(choices[F.col("mask")]).alias("mask"), "print", "node")
         keyed = keyed.select("mask", F.col("print").bitwiseAND(F.col("mask")).alias("pattern"), "print", "node")
         crowded = stored(keyed.groupBy("mask", "pattern").count().filter(F.col("count") > most).drop("count"), "buckets")
-        if crowded.isEmpty():
+        if crowded.isEmpty() or min(m.bit_count() for m in masks) >= 49:  # 15 free bits leave 32,768 prints at most
             return keyed if done is None else done.unionByName(keyed)
         fine = keyed.join(crowded, ["mask", "pattern"], "left_anti")
         done = fine if done is None else done.unionByName(fine)
