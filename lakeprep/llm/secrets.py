@@ -57,7 +57,7 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     reported only near a secret that is itself reported.
     """
     bare = [("secret", *m.span()) for m in _BARE.finditer(text)]
-    inside = near(bare, strong, -1)
+    inside = set(near(bare, strong, -1))
     bare = [s for s in bare if s not in inside]
     keys = [s for s in strong if s[0] == "access"]
     if not bare and not keys:
