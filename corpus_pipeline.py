@@ -15,7 +15,7 @@ from lakeprep.llm.common import stored
 from lakeprep.llm.decontamination import find_phrases, index_documents
 from lakeprep.llm.mixing import mix_sources
 from lakeprep.llm.quality import fitted_quality_score
-from lakeprep.llm.secrets import redacted, secret_spans
+from lakeprep.llm.secrets import redacted
 from lakeprep.llm.simhash import near_duplicates
 from lakeprep.sources.tables import read_input
 
@@ -47,7 +47,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace credentials in the texts by a mark, and correct ``n_chars`` where a text changed."""
-    hidden = docs.withColumn("text", redacted("text", secret_spans("text")))
+    hidden = docs.withColumn("text", redacted("text"))
     if "n_chars" not in docs.columns:
         return hidden
     return hidden.withColumn("n_chars", F.coalesce(F.char_length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))

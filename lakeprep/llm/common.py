@@ -10,9 +10,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.functions import arrow_udf
 
+from lakeprep.plans.datasets import scoped_conf
 from lakeprep.session import new_workspace
 
-_BLOCK_BYTES = 1 << 22
+_BLOCK_BYTES = 1 << 20
+_BATCH_BYTES = 1 << 23
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
@@ -21,10 +23,12 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage: what is built on the result survives the loss of an
-    executor without repeating the work behind it.
+    executor without repeating the work behind it. Python workers get the rows
+    in batches of a few MB, which bounds the memory outside the JVM's heap.
     """
     path = new_workspace(df.sparkSession, label)
-    df.write.parquet(path)
+    with scoped_conf(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from lakeprep.llm.common import stored, sums_between, text_bytes, word_blocks
 from lakeprep.sources.tables import read_input
 
-_SEGMENT_WORDS = 1 << 20
+_SEGMENT_WORDS = 1 << 18
 _PHRASES_AT_ONCE = 1 << 17
-_CANDIDATES_AT_ONCE = 1 << 21
+_CANDIDATES_AT_ONCE = 1 << 19
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
 _FOLD = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in bytes(range(256)).lower())
 _SEGMENT = "segment string, doc_ids array<long>, doc_words array<int>, terms array<string>, term_counts array<int>, positions array<int>"
@@ -51,7 +51,7 @@ def _segment(name: str, ids: list, counts: list[int], vocabulary: _Vocabulary, c
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of whole documents with about a million words."""
+    """One row per run of whole documents with about 262,000 words."""
     task, number, total = TaskContext.get().partitionId(), 0, 0
     ids, counts, vocabulary, codes = [], [], _Vocabulary(), []
     for batch in batches:

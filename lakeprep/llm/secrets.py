@@ -71,6 +71,12 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     return secrets + near(users, secrets, scope) + near(near(endpoints, known, scope), keys + users, scope)
 
 
+def all_spans(text: str, scope: int) -> list[Span]:
+    """Strong and linked spans by start, then kind."""
+    strong = strong_spans(text)
+    return sorted(strong + linked_spans(text, strong, scope), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+
+
 def secret_spans(text: Column | str, scope: int = 400) -> Column:
     """All spans of a text as ``array<struct<kind, start, end>>``, by start, then kind.
 
@@ -80,33 +86,28 @@ def secret_spans(text: Column | str, scope: int = 400) -> Column:
 
     @arrow_udf("array<struct<kind:string,start:long,end:long>>")
     def find(texts: pa.Array) -> pa.Array:
-        found = []
-        for value in texts:
-            content = value.as_py() or ""
-            strong = strong_spans(content)
-            spans = strong + linked_spans(content, strong, scope)
-            found.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))])
-        return pa.array(found, pa.list_(_SPAN))
+        found = (all_spans(value.as_py() or "", scope) for value in texts)
+        return pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans] for spans in found], pa.list_(_SPAN))
 
     return find(text)
 
 
-def redacted(text: Column | str, spans: Column | str, mark: str = "[secret]") -> Column:
-    """``text`` with every stretch covered by spans replaced by ``mark``; NULL stays NULL."""
+def redacted(text: Column | str, scope: int = 400, mark: str = "[secret]") -> Column:
+    """``text`` with every stretch that ``secret_spans`` reports replaced by ``mark``; NULL stays NULL."""
+
+    def covered(content: str) -> str:
+        parts, upto = [], 0
+        for _, start, end in all_spans(content, scope):
+            if start >= upto:
+                parts += [content[upto:start], mark]
+            upto = max(upto, end)
+        return "".join([*parts, content[upto:]])
 
     @arrow_udf("string")
-    def cover(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, hidden in zip(texts, found, strict=True):
-            content, parts, upto = value.as_py(), [], 0
-            for span in hidden.as_py() or () if content is not None else ():
-                if span["start"] >= upto:
-                    parts += [content[upto : span["start"]], mark]
-                upto = max(upto, span["end"])
-            out.append(content if content is None else "".join([*parts, content[upto:]]))
-        return pa.array(out, pa.string())
-
-    return cover(text, spans)
+    def cover(texts: pa.Array) -> pa.Array:
+        return pa.array((None if value.as_py() is None else covered(value.as_py()) for value in texts), pa.string())
+
+    return cover(text)
 
 
 def _joined(spans: Column) -> Column:

@@ -108,7 +108,7 @@ def test_weak_secrets_count_only_together(spark):
     # Made-up credentials.
     key, bare = "AKIA" + "Q7" * 8, "aB3" * 12
     texts = [f"id {key} then {bare} at https://store.example/x", f"only {bare} here", f"{key}{' far' * 300} {bare}", f"api_key = '{bare}'", None, ""]
-    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("s", secrets.secret_spans("text")).withColumn("clean", secrets.redacted("text", "s")).orderBy("i").collect()
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("s", secrets.secret_spans("text")).withColumn("clean", secrets.redacted("text")).orderBy("i").collect()
     assert [[s.kind for s in r.s] for r in rows] == [["access", "secret", "endpoint"], [], ["access"], ["assign"], [], []]
     assert rows[0].clean == "id [secret] then [secret] at [secret]" and rows[4].clean is None
 
