@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from hashlib import sha256
+from itertools import accumulate, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -22,6 +24,7 @@ from pyspark.sql.functions import arrow_udf
 Turn = tuple[str, str]
 Template = Callable[[list[Turn]], str]
 
+_BATCH_CHARS = 1 << 20
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
 _FORMATTED = "conv_id long, formatted string, rewrites_history boolean, turns array<struct<role:string,start:long,end:long,text_start:long,text_end:long>>"
 _SPAN = pa.struct([("role", pa.string()), *((name, pa.int64()) for name in ("start", "end", "text_start", "text_end"))])
@@ -89,24 +92,33 @@ def located(template: Template, turns: list[Turn]) -> Rendered:
     return Rendered(before, False, spans)
 
 
+def _formatted(conversations: list[tuple[int | None, list[Turn], Rendered]]) -> pa.RecordBatch:
+    ids, turns, rendered = zip(*conversations, strict=True)
+    spans = [[(role, *span) for (role, _), span in zip(said, r.spans, strict=True)] for said, r in zip(turns, rendered, strict=True)]
+    flat = zip(*(span for found in spans for span in found), strict=True)
+    ends = pa.array(accumulate(map(len, spans), initial=0), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [
+            pa.array(ids, pa.int64()), pa.array([r.text for r in rendered]), pa.array([r.rewrites_history for r in rendered]),
+            pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([pa.array(values, field.type) for values, field in zip(flat, _SPAN, strict=True)], fields=list(_SPAN))),
+        ],
+        ["conv_id", "formatted", "rewrites_history", "turns"],
+    )
+
+
 def _conversations(batches: Iterator[pa.RecordBatch], template: Template) -> Iterator[pa.RecordBatch]:
-    """One row per conversation; its rows follow each other."""
-    current, turns = None, []
-
-    def row() -> pa.RecordBatch:
-        r = located(template, turns)
-        spans = [dict(zip(_SPAN.names, (role, *span), strict=True)) for (role, _), span in zip(turns, r.spans, strict=True)]
-        return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([r.text]), pa.array([r.rewrites_history]), pa.array([spans], pa.list_(_SPAN))], ["conv_id", "formatted", "rewrites_history", "turns"])
-
-    for batch in batches:
-        for conv_id, role, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            if turns and conv_id != current:
-                yield row()
-                turns = []
-            current = conv_id
-            turns.append((role or "", text or ""))
-    if turns:
-        yield row()
+    """One row per conversation, whose rows follow each other; results leave in batches of about a million characters."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    done, size = [], 0
+    for conv_id, said in groupby(rows, key=itemgetter(0)):
+        turns = [(role or "", text or "") for _, role, text in said]
+        done.append((conv_id, turns, located(template, turns)))
+        size += len(done[-1][2].text)
+        if size >= _BATCH_CHARS:
+            yield _formatted(done)
+            done, size = [], 0
+    if done:
+        yield _formatted(done)
 
 
 def format_conversations(rows: DataFrame, template: Template = marked_turns) -> DataFrame:
