@@ -19,7 +19,7 @@ from collections import deque
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,18 +125,13 @@ def chunks_column(text: Column | str, size: int = DEFAULT_SIZE, overlap: int = D
 
 
 def spread_for_python(df: DataFrame, key: str) -> DataFrame:
-    """Give a Python stage enough tasks when its input lies in fewer files than there are cores.
+    """Deal documents over the session's shuffle partitions before a Python stage.
 
-    A file holds at least one row group, so an input of many files already
-    arrives in many non-empty splits and is left alone (no extra shuffle). A
-    small input of one or two files would put every document into one task, so
-    it is hash-partitioned by document over all cores first.
+    Document sizes are skewed and a file can be a single split, while moving a
+    text costs little beside chunking it. An explicit count keeps adaptive
+    execution from merging the partitions again.
     """
-    spark: SparkSession = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores, key)
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
 
 
 def chunk_documents(

@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.session import shared_root
-
 
 def stage_counts(spark: SparkSession, stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """One ``(stage, row_count)`` row per labelled DataFrame, in the order given.
@@ -58,35 +56,23 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], count_col: str = "row_cou
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).filter(F.col(count_col) > 1)
 
 
-def keep_candidates(df: DataFrame, keys: DataFrame, on: Sequence[str], broadcast_rows: int) -> DataFrame:
+def keep_candidates(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``on`` columns appear in ``keys`` (a null-safe left semi join).
 
-    ``keys`` is computed once and checkpointed to the shared folder, so counting
-    it and joining with it do not repeat the aggregation behind it. Up to
-    ``broadcast_rows`` keys are broadcast, so the large side is filtered in
-    place without a shuffle; beyond that both sides are shuffled on the keys.
+    Spark picks the join by the size of ``keys`` in bytes, once more when it has
+    been computed.
     """
-    shared_root(df.sparkSession)
-    keys = keys.checkpoint(eager=True)
-    n = keys.count()
     renamed = keys.select(*(F.col(c).alias(f"_key_{c}") for c in on))
-    if n <= broadcast_rows:
-        renamed = F.broadcast(renamed)
     # NULL keys form a group of their own, so they must match each other here.
-    cond = [df[c].eqNullSafe(renamed[f"_key_{c}"]) for c in on]
+    cond = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in on]
     return df.join(renamed, cond, "left_semi")
 
 
-def duplicate_values(
-    df: DataFrame,
-    key: str,
-    distinct_of: str,
-    broadcast_rows: int = 2_000_000,
-) -> DataFrame:
+def duplicate_values(df: DataFrame, key: str, distinct_of: str) -> DataFrame:
     """Values of ``key`` held by several rows, with the number of distinct non-NULL ``distinct_of``.
 
-    A first pass groups only a 64-bit hash of ``key``, so long values are not
-    shuffled; rows whose hash occurs once cannot be duplicates. The remaining
+    A first pass groups only a 64-bit hash of ``key``; rows whose hash occurs
+    once cannot be duplicates. The remaining
     candidates are grouped exactly by ``key`` (a hash collision can only add a
     candidate, never lose one), first per ``(key, distinct_of)``, then per
     ``key``, so no group is gathered in one task.
@@ -95,7 +81,7 @@ def duplicate_values(
     repeated = (
         hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("_h")
     )
-    candidates = keep_candidates(hashed, repeated, ["_h"], broadcast_rows).drop("_h")
+    candidates = keep_candidates(hashed, repeated, ["_h"]).drop("_h")
     pairs = candidates.groupBy(key, distinct_of).agg(F.count(F.lit(1)).alias("n"))
     per_key = pairs.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("row_count"),
@@ -104,14 +90,14 @@ def duplicate_values(
     return per_key.filter(F.col("row_count") > 1)
 
 
-def duplicate_rows_per_key(df: DataFrame, key: str, broadcast_rows: int = 2_000_000) -> DataFrame:
+def duplicate_rows_per_key(df: DataFrame, key: str) -> DataFrame:
     """Per key held by several rows: ``row_count`` and ``distinct_rows`` (whole rows, NULL equals NULL).
 
-    Only the key column is shuffled to find repeated keys; whole rows are
-    grouped for those keys alone, so wide rows of unique keys never move.
+    Only the key column is shuffled to find repeated keys, and whole rows are
+    grouped for those keys alone.
     """
     repeated = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select(key)
-    candidates = keep_candidates(df, repeated, [key], broadcast_rows)
+    candidates = keep_candidates(df, repeated, [key])
     whole = candidates.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     per_key = whole.groupBy(key).agg(
         F.sum("n").cast("bigint").alias("row_count"),

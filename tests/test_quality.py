@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lakeprep.operators import quality
+from lakeprep.plans.datasets import scoped_conf
 from lakeprep.operators.dedup import latest_per_key
 
 
@@ -33,8 +34,9 @@ ROWS = [
 def test_duplicate_rows_per_key_both_join_paths(spark):
     df = spark.createDataFrame(ROWS, "k BIGINT, s STRING, v DOUBLE")
     expected = brute_duplicate_rows(ROWS)
-    for limit in (10, 0):
-        got = sorted([tuple(r) for r in quality.duplicate_rows_per_key(df, "k", broadcast_rows=limit).collect()], key=str)
+    for limit in ("10MB", "-1"):
+        with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            got = sorted([tuple(r) for r in quality.duplicate_rows_per_key(df, "k").collect()], key=str)
         assert got == expected
 
 
@@ -52,8 +54,9 @@ def test_duplicate_values_matches_brute_force(spark, rows):
     expected = sorted(
         [(t, len(v), len({s for s in v if s is not None})) for t, v in groups.items() if len(v) > 1], key=str
     )
-    for limit in (10_000, 0):
-        got = sorted([tuple(r) for r in quality.duplicate_values(df, "text", "source", limit).collect()], key=str)
+    for limit in ("10MB", "-1"):
+        with scoped_conf(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+            got = sorted([tuple(r) for r in quality.duplicate_values(df, "text", "source").collect()], key=str)
         assert got == expected
 
 
