@@ -54,21 +54,22 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     """Weak parts of a credential: a bare secret near an identifier, and what belongs to it.
 
     An identifier is an access key or a user name. User names and endpoints are
-    reported only near a secret that is itself reported.
+    reported only near a secret, assigned or bare, that is itself reported.
     """
     bare = [("secret", *m.span()) for m in _BARE.finditer(text)]
     inside = set(near(bare, strong, -1))
     bare = [s for s in bare if s not in inside]
     keys = [s for s in strong if s[0] == "access"]
-    if not bare and not keys:
+    assigned = [s for s in strong if s[0] == "assign"]
+    if not bare and not assigned:
         return []
     users = [("identifier", *m.span()) for m in _USER.finditer(text)]
     secrets = near(bare, keys + users, scope)
-    known = secrets + [s for s in strong if s[0] == "assign"]
+    known = secrets + assigned
     if not known:
         return []
     endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
-    return secrets + near(users, secrets, scope) + near(near(endpoints, known, scope), keys + users, scope)
+    return secrets + near(users, known, scope) + near(near(endpoints, known, scope), keys + users, scope)
 
 
 def all_spans(text: str, scope: int) -> list[Span]:

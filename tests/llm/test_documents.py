@@ -113,6 +113,14 @@ def test_weak_secrets_count_only_together(spark):
     assert rows[0].clean == "id [secret] then [secret] at [secret]" and rows[4].clean is None
 
 
+def test_user_name_and_endpoint_belong_to_an_assigned_password(spark):
+    # Made-up credentials.
+    texts = ["username: alice\npassword: correct-horse-7\nhttps://host.example/x", "username: alice\nhttps://host.example/x"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", secrets.secret_spans("text").alias("s"), secrets.redacted("text").alias("clean")).orderBy("i").collect()
+    assert [[s.kind for s in r.s] for r in rows] == [["identifier", "assign", "endpoint"], []]
+    assert [r.clean for r in rows] == ["[secret]\n[secret]\n[secret]", texts[1]]
+
+
 def test_pseudonyms_are_valid_linked_and_distinct(spark):
     number, high, low = F.col("id"), 7, 9
     pairs = spark.range(63).select(pii.permuted(F.floor(number / low), number % low, high, low, "k", "t").alias("p")).select("p.*").collect()
