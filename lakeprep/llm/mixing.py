@@ -140,7 +140,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     cells = math.ceil((targets.agg(F.max("n_docs")).first()[0] or 1) / _CELL_ROWS)
     first = _rounded(rows.filter("large").withColumn("chance", F.col("due")), cells, seed)
-    missed = first.groupBy(F.col("source").alias("name")).agg((F.sum(F.col("size") * (F.col("due") - F.col("chance"))) / (F.first("source_size") - F.sum("size"))).alias("missed"))
+    missed = first.groupBy(F.col("source").alias("name")).agg(F.try_divide(F.sum(F.col("size") * (F.col("due") - F.col("chance"))), F.first("source_size") - F.sum("size")).alias("missed"))
     rest = rows.filter("NOT large").join(missed, F.col("source").eqNullSafe(F.col("name")), "left").drop("name")
     made_up = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("due") + F.coalesce("missed", F.lit(0.0))))
     second = _rounded(rest.withColumn("chance", made_up).drop("missed"), cells, seed)

@@ -97,6 +97,12 @@ def test_mix_reaches_targets_and_repeats(spark, odd, monkeypatch):
     assert {r.doc_id: r["size"] for r in mixing.mix_sources(odd).collect()}[12] == 20_000
 
 
+def test_mix_of_a_source_with_one_text_and_one_empty_text(spark):
+    docs = spark.createDataFrame([(1, "a b c", "x"), (2, "", "x"), (3, "a b", "y"), (4, None, "y")], "doc_id long, text string, source string")
+    copies = {r.doc_id: r.copies for r in mixing.mix_sources(docs).collect()}
+    assert copies[2] == copies[4] == 0 and copies[1] + copies[3] > 0
+
+
 def test_tokens_match_the_library(odd):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
