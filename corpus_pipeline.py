@@ -40,9 +40,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
-    found = find_phrases(index_documents(docs), read_input(spark, data_dir, "benchmark"), window=10)
-    return _without(docs, found.filter(F.size("hits") > 0))
+    """Drop documents that repeat ten consecutive words of a benchmark item, also with each up to one place off."""
+    found = find_phrases(index_documents(docs), read_input(spark, data_dir, "benchmark"), window=10, slack=1)
+    return _without(docs, found.filter(F.size("near_item_ids") > 0))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

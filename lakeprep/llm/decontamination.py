@@ -105,8 +105,8 @@ def phrase_blocks(items: DataFrame, id_col: str, text_col: str, window: int) ->
         yield block()
 
 
-def _occurrences(keys: np.ndarray, first: np.ndarray, sizes: np.ndarray, rows: np.ndarray, doc_ends: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``(phrase, start)`` of every match. ``keys`` has word * 2^32 + position, in order."""
+def _occurrences(keys: np.ndarray, first: np.ndarray, sizes: np.ndarray, rows: np.ndarray, doc_ends: np.ndarray, slack: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Phrase, span and exactness of every match. ``keys`` has word * 2^32 + position, in order."""
     length = (rows >= 0).sum(axis=1)
     postings = np.where(rows >= 0, sizes[rows], np.iinfo(np.int64).max)
     rarest = np.argsort(postings, axis=1, kind="stable")
@@ -127,7 +127,12 @@ def _occurrences(keys: np.ndarray, first: np.ndarray, sizes: np.ndarray, rows: n
             at = np.searchsorted(keys, (word << 32) + low)
             fits = (word < 0) | (low <= high) & (keys[np.minimum(at, len(keys) - 1)] <= (word << 32) + high) & (at < len(keys))
             phrase, start, begin, end = phrase[fits], start[fits], begin[fits], end[fits]
-        yield phrase, np.stack([np.maximum(start, begin), np.minimum(start + length[phrase], end)])
+        exact = (start >= begin) & (start + length[phrase] <= end)
+        for k in range(rows.shape[1] if slack else 0):
+            word = rows[phrase, k].astype(np.int64)
+            due = (word << 32) + start + k
+            exact &= (word < 0) | (keys[np.minimum(np.searchsorted(keys, due), len(keys) - 1)] == due)
+        yield phrase, np.stack([np.maximum(start, begin), np.minimum(start + length[phrase], end)]), exact
 
 
 def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) -> Iterator[pa.RecordBatch]:
@@ -149,12 +154,12 @@ def _search(batches: Iterator[pa.RecordBatch], phrases: Phrases, slack: int) ->
 def _matched(name: pa.Scalar, rows: np.ndarray, items: np.ndarray, keys: np.ndarray, first: np.ndarray, sizes: np.ndarray, doc_ends: np.ndarray, slack: int) -> Iterator[pa.RecordBatch]:
     edge = np.zeros(doc_ends[-1] + 1, np.int32)
     owned: dict[str, list[np.ndarray]] = {"exact": [], "near": []}
-    for kind, off in (("exact", 0), ("near", slack)) if slack else (("exact", 0),):
-        for phrase, (start, end) in _occurrences(keys, first, sizes, rows, doc_ends, off):
-            if kind == "exact":
-                np.add.at(edge, start, 1)
-                np.add.at(edge, end, -1)
-            owned[kind].append(np.unique(np.stack([np.searchsorted(doc_ends, start, side="right"), items[phrase]]), axis=1))
+    for phrase, (start, end), exact in _occurrences(keys, first, sizes, rows, doc_ends, slack):
+        np.add.at(edge, start[exact], 1)
+        np.add.at(edge, end[exact], -1)
+        pair = np.stack([np.searchsorted(doc_ends, start, side="right"), items[phrase]])
+        owned["exact"].append(np.unique(pair[:, exact], axis=1))
+        owned["near"].append(np.unique(pair, axis=1))
     pairs = {kind: np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1) for kind, found in owned.items()}
     docs = np.unique(np.concatenate([pairs["exact"][0], pairs["near"][0]]))
     if not len(docs):
@@ -184,7 +189,8 @@ def find_phrases(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
     ``hits`` holds the word spans (``start`` from 0, ``end`` exclusive) covered
     by occurrences of the items' windows of ``window`` words, ``item_ids`` the
     items with such an occurrence, and ``near_item_ids`` those with a window
-    whose words all stand within ``slack`` places of where they belong. A
+    whose words all stand within ``slack`` places of where they belong, exact
+    occurrences included. A
     document without matches has empty lists. Items without an id or words are
     ignored; repeated items count once. Items are searched in blocks, so their
     number isn't bounded by the driver's memory.
@@ -211,11 +217,14 @@ def covered_words(hits: Column | str) -> Column:
 
 
 def benchmark_passages_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document repeat 10-word windows of benchmark items, and of which items."""
+    """How many words of each document repeat 10-word windows of benchmark items, and of which items.
+
+    ``near_items`` also lists items with a window whose words stand up to one place off.
+    """
     index = index_documents(read_input(spark, data_dir, "documents"))
-    found = find_phrases(index, read_input(spark, data_dir, "benchmark"), window=10)
-    names = F.array_join(F.array_sort(F.transform("item_ids", lambda i: i.cast("string"))), ",")
+    found = find_phrases(index, read_input(spark, data_dir, "benchmark"), window=10, slack=1)
+    names = lambda ids: F.array_join(F.array_sort(F.transform(ids, lambda i: i.cast("string"))), ",")
     return found.select(
         "doc_id", "n_words", covered_words("hits").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(names, 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"),
+        F.sha2(names("item_ids"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"), names("near_item_ids").alias("near_items"),
     )

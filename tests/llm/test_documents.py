@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from lakeprep.llm import decontamination, mixing, pii, secrets, simhash, tokens
 from lakeprep.llm.common import word_count
 
@@ -81,6 +82,18 @@ def test_phrases_match_brute_force(spark):
         assert owners <= set(row.near_item_ids)
 
 
+def test_passages_with_an_inserted_word_are_found(spark, scratch):
+    words = [f"w{k}" for k in range(20)]
+    changed = [*words[:5], "new", *words[5:14], "new", *words[14:]]
+    docs = [(1, " ".join(words)), (2, " ".join(changed)), (3, " ".join(reversed(words)))]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(7, " ".join(words))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    got = {r.doc_id: (r.n_hit, r.contaminated, r.near_items) for r in decontamination.benchmark_passages_in_documents(spark, scratch).collect()}
+    assert got == {1: (20, True, "7"), 2: (0, False, "7"), 3: (0, False, "")}
+    assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, documents, scratch).collect()] == [3]
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd, monkeypatch):
     monkeypatch.setattr(mixing, "_CELL_ROWS", 16)
     monkeypatch.setattr(mixing, "_FAN_IN", 3)
