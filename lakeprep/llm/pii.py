@@ -17,13 +17,18 @@ from lakeprep.sources.tables import read_input
 _ROUNDS = 10
 _DATE_DAYS = (250, 292)
 
-#: What may be personal data, by kind. Dates are written year first, or day or month first.
+_GROUPED = r"\d{4}(?:[ -]\d{4}){3}"
+_CARD = rf"(?:{_GROUPED}|\d{{4}}[ -]\d{{6}}[ -]\d{{5}}|\d{{13,19}})"
+#: Four groups of four digits and a last group, which may belong to the card or stand beside it.
+_FIVE_GROUPS = rf"{_GROUPED}[ -]\d{{3,4}}(?![ -]?\d)"
+
+#: What may be personal data, by kind. Cards in other groups are looked for only where no usual one follows. Dates are written year first, or day or month first.
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "date": r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|\d{2}\.\d{2}\.\d{4}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ip": r"\d{1,3}(?:\.\d{1,3}){3}",
-    "card": r"\d(?:[ -]?\d){12,18}",
+    "card": rf"{_FIVE_GROUPS}|{_CARD}|(?!(?:\d{{1,18}}[ -]){{1,18}}{_CARD}(?!\w))\d(?:[ -]?\d){{12,18}}",
     "phone": r"(?:\+1[ .-]?)?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}",
 }
 _ANY = r"(?<![\w+])(?:" + "|".join(PATTERNS.values()) + r")(?!\w)"
@@ -80,13 +85,25 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Valid card numbers keep their first digit and get a new check digit."""
+    """The first valid card number in ``value`` renumbered; a group beside it stays."""
+    part = lambda before, card, after: F.struct(before.alias("before"), card.alias("card"), after.alias("after"))
+    none, width = F.lit(""), F.lit(19)
+    whole = part(none, value, none)
+    first = part(none, F.left(value, width), F.substr(value, width + 1))
+    last = part(F.left(value, F.length(value) - width), F.right(value, width), none)
+    parts = F.when(value.rlike(f"^{_FIVE_GROUPS}$"), F.filter(F.array(first, last, whole), lambda p: p.card.rlike(f"^(?:{_GROUPED}|{_FIVE_GROUPS})$"))).otherwise(F.array(whole))
+    valid = F.filter(parts, lambda p: F.length(_digits(p.card)).between(13, 19) & (luhn_sum(_digits(p.card)) % 10 == 0))
+    return F.get(F.transform(F.slice(valid, 1, 1), lambda p: F.concat(p.before, _renumbered(p.card, key), p.after)), F.lit(0))
+
+
+def _renumbered(value: Column, key: str) -> Column:
+    """Card numbers keep their first digit and get a new check digit."""
     digits = _digits(value)
     body = F.lit(None).cast("string")
     for width in range(13, 20):
         body = F.when(F.length(digits) == width, F.concat(F.substring(digits, 1, 1), _permuted_digits(F.substring(digits, 2, width - 2), width - 2, key, "card"))).otherwise(body)
     renumbered = F.transform(F.array(body), lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))[0]
-    return F.when(luhn_sum(digits) % 10 == 0, _refilled(value, renumbered))
+    return _refilled(value, renumbered)
 
 
 def _phone(value: Column, key: str) -> Column:

@@ -140,6 +140,20 @@ def test_user_name_and_endpoint_belong_to_an_assigned_password(spark):
     assert [r.clean for r in rows] == ["[secret]\n[secret]\n[secret]", texts[1]]
 
 
+def test_cards_beside_other_numbers_are_replaced(spark):
+    # Made-up numbers around well-known test cards.
+    card, amex, long = "4111 1111 1111 1111", "3782 822463 10005", "6304 0000 0000 0000 000"
+    beside = ["{} 12/26", "{} 123", "12 {}", "12 {} 123", "2024 {}", "{} 2026", "{} 555-234-4567", "{} 123-45-6789", "{}"]
+    texts = [(shape, shape.format(c), c) for c in (card, card.replace(" ", ""), card.replace(" ", "-"), amex) for shape in beside] + [("{}", long, long)]
+    rows = pii.pseudonymised(spark.createDataFrame(texts, "shape string, text string, card string"), "k").collect()
+    alone = {r.card: r.text for r in rows if r.shape == "{}"}
+    assert all(new != old for old, new in alone.items())
+    for row in rows:
+        other = re.search(r"\d{3}-\d{2,3}-\d{4}", row.shape)
+        assert row.n_replaced == (2 if other else 1), row
+        assert alone[row.card] in row.text and (other or row.text == row.shape.format(alone[row.card])), row
+
+
 def test_pseudonyms_are_valid_linked_and_distinct(spark):
     number, high, low = F.col("id"), 7, 9
     pairs = spark.range(63).select(pii.permuted(F.floor(number / low), number % low, high, low, "k", "t").alias("p")).select("p.*").collect()
