@@ -2,8 +2,9 @@
 
 Equal vectors are one node. The graph starts from brute force within leaves of a
 few random projection trees. NN-descent then improves it by joins: a node brings
-its neighbours together, and each keeps the nearest it has met. A search starts
-at the query's own neighbours and follows the graph to nearer nodes.
+its neighbours, and those whose neighbour it is, together, and each keeps the
+nearest it has met. This goes on until few links change. A search starts at the
+query's own neighbours and follows the graph until no nearer node is left to open.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ _TREE_ROWS = 1 << 15
 _LEAF_ROWS = 1 << 13
 _SCORED_AT_ONCE = 1 << 9
 _GROUPS_AT_ONCE = 1 << 9
-_LINKS = "node long, other long, score float"
+_LINKS = "node long, other long, score float, fresh boolean"
+#: NN-descent ends when a round changes no larger share of the links.
+_FEW_CHANGES = 0.001
 
 
 def _matrix(column: pa.Array, kind: type = np.float32) -> np.ndarray:
@@ -43,27 +46,27 @@ def inner_product(a: Column, b: Column) -> Column:
 
 
 def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32))], ["node", "other", "score"])
+    return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32)), pa.array(np.ones(len(node), bool))], ["node", "other", "score", "fresh"])
 
 
-def _leaves(vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """Halve the rows along random directions until a leaf is small."""
-    if len(rows) <= _LEAF_ROWS:
+def _leaves(vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator, most: int) -> Iterator[np.ndarray]:
+    """Halve the rows along random directions until a leaf has at most ``most``."""
+    if len(rows) <= most:
         yield rows
         return
     a, b = vectors[random.choice(rows, 2, replace=False)]
     order = rows[np.argsort(vectors[rows] @ (a - b), kind="stable")]
     for half in np.array_split(order, 2):
-        yield from _leaves(vectors, half, random)
+        yield from _leaves(vectors, half, random, most)
 
 
-def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int) -> Iterator[pa.RecordBatch]:
+def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int, leaf_rows: int) -> Iterator[pa.RecordBatch]:
     """The nearest nodes of each within its leaf of one random projection tree per partition."""
     parts = [(b.column(0).to_numpy(), _matrix(b.column(1))) for b in batches if b.num_rows]
     if not parts:
         return
     nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
-    for leaf in _leaves(vectors, np.arange(len(nodes)), np.random.default_rng(seed)):
+    for leaf in _leaves(vectors, np.arange(len(nodes)), np.random.default_rng(seed), leaf_rows):
         many = min(keep, len(leaf) - 1)
         for start in range(0, len(leaf) if many else 0, _SCORED_AT_ONCE):
             own = np.arange(start, min(start + _SCORED_AT_ONCE, len(leaf)))
@@ -75,41 +78,46 @@ def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int) -> Iter
 
 
 def _nearest(links: DataFrame, keep: int) -> DataFrame:
-    """The ``keep`` best links of each node, each other node once."""
+    """The ``keep`` best links of each node, each other node once. A link is fresh until it is met again."""
+    once = links.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    return _best(once, keep)
+
+
+def _best(links: DataFrame, keep: int) -> DataFrame:
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    once = links.groupBy("node", "other").agg(F.max("score").alias("score"))
-    return once.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= keep).drop("place")
+    return links.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= keep).drop("place")
+
 
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the members of each group with each other, where one of the two is fresh.
 
-def _meetings(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each group with each other; every member keeps its nearest few."""
+    A member gets a link where the other is nearer than its farthest neighbour.
+    """
 
-    def met(groups: np.ndarray, members: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    def met(groups: np.ndarray, members: np.ndarray, fresh: np.ndarray, farthest: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         heads = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
         sizes = np.diff(np.append(heads, len(groups)))
         row, place = np.repeat(np.arange(len(heads)), sizes), np.arange(len(groups)) - np.repeat(heads, sizes)
         block = np.zeros((len(heads), sizes.max(), vectors.shape[1]), np.float32)
         names = np.full(block.shape[:2], -1)
-        used = np.zeros(block.shape[:2], bool)
-        block[row, place], names[row, place], used[row, place] = vectors, members, True
+        used, new = np.zeros(block.shape[:2], bool), np.zeros(block.shape[:2], bool)
+        least = np.full(block.shape[:2], np.inf, np.float32)
+        block[row, place], names[row, place], used[row, place], new[row, place], least[row, place] = vectors, members, True, fresh, farthest
         score = block @ block.transpose(0, 2, 1)
-        score[~(used[:, :, None] & used[:, None, :])] = -np.inf
-        score[:, np.arange(score.shape[1]), np.arange(score.shape[1])] = -np.inf
-        best = np.argsort(-score, axis=2)[:, :, :keep]
-        value = np.take_along_axis(score, best, axis=2).ravel()
-        other = np.take_along_axis(np.broadcast_to(names[:, None, :], score.shape), best, axis=2).ravel()
-        node = np.repeat(names.ravel(), best.shape[2])
+        nearer = (score > least[:, :, None]) & used[:, None, :] & (new[:, :, None] | new[:, None, :])
+        nearer[:, np.arange(score.shape[1]), np.arange(score.shape[1])] = False
+        group, one, two = np.nonzero(nearer)
+        node, other, value = names[group, one], names[group, two], score[group, one, two]
         order = np.lexsort((-value, other, node))
-        order = order[np.isfinite(value[order])]
         node, other, value = node[order], other[order], value[order]
-        new = np.concatenate([[True], (node[1:] != node[:-1]) | (other[1:] != other[:-1])])[: len(node)]
-        return _links(node[new], other[new], value[new])
+        once = np.concatenate([[True], (node[1:] != node[:-1]) | (other[1:] != other[:-1])])[: len(node)]
+        return _links(node[once], other[once], value[once])
 
     held: tuple | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = (batch.column(0).to_numpy(), batch.column(1).to_numpy(), _matrix(batch.column(2)))
+        rows = (*(batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)), _matrix(batch.column(4)))
         held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
         heads = np.flatnonzero(np.concatenate([[True], held[0][1:] != held[0][:-1]]))
         cuts = [0, *heads[_GROUPS_AT_ONCE:-1:_GROUPS_AT_ONCE]]
@@ -120,11 +128,12 @@ def _meetings(batches: Iterator[pa.RecordBatch], keep: int) -> Iterator[pa.Recor
         yield met(*held)
 
 
-def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, rounds: int = 1, meeting: int = 24) -> DataFrame:
+def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, meeting: int = 24, leaf_rows: int = _LEAF_ROWS) -> DataFrame:
     """``node, other, score``: about the nearest ``neighbours`` of each row of ``node, vector``.
 
-    Each of the ``rounds`` of NN-descent lets the ``meeting`` nearest neighbours
-    of every node meet.
+    Each round of NN-descent lets the ``meeting`` nearest neighbours of every
+    node meet, and as many of the nodes that have it as a neighbour. Pairs that
+    met in an earlier round are left out.
     """
     size = vectors.count()
     width = len((vectors.first() or [None, []])[1])
@@ -133,21 +142,26 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, ro
         direction = np.random.default_rng(tree).standard_normal(width)
         along = inner_product(F.col("vector"), F.array(*(F.lit(float(x)) for x in direction)))
         parts = vectors.withColumn("along", along).repartitionByRange(math.ceil(size / _TREE_ROWS) or 1, "along").select("node", "vector")
-        links = parts.mapInArrow(partial(_tree_links, keep=neighbours, seed=tree), _LINKS)
+        links = parts.mapInArrow(partial(_tree_links, keep=neighbours, seed=tree, leaf_rows=leaf_rows), _LINKS)
         found = links if found is None else found.union(links)
     graph = stored(_nearest(found, neighbours), "graph")
-    for _ in range(rounds):
-        members = _nearest(graph, meeting).select("node", "other").union(vectors.select("node", F.col("node").alias("other")))
-        together = members.join(vectors.withColumnRenamed("node", "other"), "other").select("node", "other", "vector").repartition("node").sortWithinPartitions("node")
-        graph = stored(_nearest(graph.union(together.mapInArrow(partial(_meetings, keep=meeting // 2), _LINKS)), neighbours), "graph")
-    return graph
-
-
-def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, steps: int, opened: int = 16) -> DataFrame:
+    while graph.filter("fresh").count() > _FEW_CHANGES * neighbours * size:
+        back = _best(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "fresh"), meeting)
+        own = vectors.select("node", F.col("node").alias("other"), F.lit(False).alias("fresh"))
+        members = _best(graph, meeting).union(back).select("node", "other", "fresh").union(own).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
+        members = members.withColumn("news", F.max("fresh").over(Window.partitionBy("node"))).filter("news")
+        farthest = graph.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("score")).alias("farthest"))
+        known = vectors.join(farthest, "node", "left").withColumn("farthest", F.coalesce("farthest", F.lit(float("-inf")).cast("float"))).withColumnRenamed("node", "other")
+        together = members.join(known, "other").select("node", "other", "fresh", "farthest", "vector").repartition("node").sortWithinPartitions("node")
+        graph = stored(_nearest(graph.withColumn("fresh", F.lit(False)).union(together.mapInArrow(_meetings, _LINKS)), neighbours), "graph")
+    return graph.drop("fresh")
+
+
+def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, opened: int = 16) -> DataFrame:
     """``node, other, score``: the ``beam`` nearest nodes that each of ``starts`` (column ``node``) reaches.
 
     A step opens the best ``opened`` nodes that were not opened yet and scores
-    their neighbours.
+    their neighbours. The search ends when all of the ``beam`` nearest are open.
     """
     from_node = vectors.select("node", F.col("vector").alias("own"))
     to_node = vectors.select(F.col("node").alias("other"), "vector")
@@ -156,7 +170,7 @@ def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam:
     first = starts.select("node").join(graph, "node").select("node", "other").union(starts.select("node", F.col("node").alias("other")))
     reached = stored(scored(first).withColumn("opened", F.col("node") == F.col("other")), "search")
     edges = graph.select(F.col("node").alias("via"), F.col("other").alias("next"))
-    for _ in range(steps):
+    while not reached.filter("NOT opened").isEmpty():
         ranked = reached.withColumn("turn", F.row_number().over(Window.partitionBy("node").orderBy("opened", F.desc("score"), "other")))
         ranked = stored(ranked.withColumn("opening", ~F.col("opened") & (F.col("turn") <= opened)).drop("turn"), "search")
         further = ranked.filter("opening").select("node", F.col("other").alias("via")).join(edges, "via").select("node", F.col("next").alias("other")).distinct()
@@ -184,7 +198,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, id_col: str =
     copies = named.withColumn("place", F.row_number().over(Window.partitionBy("node").orderBy("id"))).filter(F.col("place") <= k + 1).select(F.col("node").alias("other"), "id")
     queries = named.filter("is_query").select("node", F.col("id").alias("query_id"))
     graph = neighbour_graph(vectors)
-    reached = greedy_search(queries.select("node").distinct(), graph, vectors, beam=6 * k, steps=3)
+    reached = greedy_search(queries.select("node").distinct(), graph, vectors, beam=6 * k)
     order = lambda key: Window.partitionBy(key).orderBy(F.desc("score"), "vec_id")
     expanded = reached.join(copies, "other").select("node", F.col("id").alias("vec_id"), "score")
     nearest = expanded.withColumn("place", F.row_number().over(order("node"))).filter(F.col("place") <= k + 1)
