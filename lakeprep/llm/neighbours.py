@@ -26,6 +26,9 @@ _TREE_ROWS = 1 << 15
 _LEAF_ROWS = 1 << 13
 _SCORED_AT_ONCE = 1 << 9
 _GROUPS_AT_ONCE = 1 << 9
+_PAIRS_AT_ONCE = 1 << 18
+#: Parts in which the links of a node that many name are ranked first.
+_PARTS = 16
 _LINKS = "node long, other long, score float, fresh boolean"
 #: NN-descent ends when a round changes no larger share of the links.
 _FEW_CHANGES = 0.001
@@ -67,13 +70,15 @@ def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int, leaf_ro
         return
     nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
     for leaf in _leaves(vectors, np.arange(len(nodes)), np.random.default_rng(seed), leaf_rows):
+        leaf = leaf[np.argsort(nodes[leaf])]
         many = min(keep, len(leaf) - 1)
         for start in range(0, len(leaf) if many else 0, _SCORED_AT_ONCE):
             own = np.arange(start, min(start + _SCORED_AT_ONCE, len(leaf)))
             score = vectors[leaf[own]] @ vectors[leaf].T
             score[own - start, own] = -np.inf
             enough = np.partition(score, -many, axis=1)[:, -many, None]
-            at, best = np.nonzero(score >= enough)
+            nearer, tied = score > enough, score == enough
+            at, best = np.nonzero(nearer | tied & (np.cumsum(tied, axis=1) <= many - nearer.sum(axis=1, keepdims=True)))
             yield _links(nodes[leaf[own[at]]], nodes[leaf[best]], score[at, best])
 
 
@@ -83,23 +88,25 @@ def _nearest(links: DataFrame, keep: int) -> DataFrame:
     return _best(once, keep)
 
 
-def _best(links: DataFrame, keep: int) -> DataFrame:
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
+def _best(links: DataFrame, keep: int, *within: str) -> DataFrame:
+    best = Window.partitionBy("node", *within).orderBy(F.desc("score"), "other")
     return links.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= keep).drop("place")
 
 
 def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the members of each group with each other, where one of the two is fresh.
 
-    A member gets a link where the other is nearer than its farthest neighbour.
+    A member gets a link where the other is nearer than its farthest neighbour
+    and not one of its neighbours yet.
     """
 
-    def met(groups: np.ndarray, members: np.ndarray, fresh: np.ndarray, farthest: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    def met(groups: np.ndarray, members: np.ndarray, fresh: np.ndarray, farthest: np.ndarray, known: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
         heads = np.flatnonzero(np.concatenate([[True], groups[1:] != groups[:-1]]))
         sizes = np.diff(np.append(heads, len(groups)))
         row, place = np.repeat(np.arange(len(heads)), sizes), np.arange(len(groups)) - np.repeat(heads, sizes)
         block = np.zeros((len(heads), sizes.max(), vectors.shape[1]), np.float32)
-        names = np.full(block.shape[:2], -1)
+        names, known_at = np.full(block.shape[:2], -1), np.zeros(block.shape[:2], np.int64)
+        known_at[row, place] = np.arange(len(groups))
         used, new = np.zeros(block.shape[:2], bool), np.zeros(block.shape[:2], bool)
         least = np.full(block.shape[:2], np.inf, np.float32)
         block[row, place], names[row, place], used[row, place], new[row, place], least[row, place] = vectors, members, True, fresh, farthest
@@ -107,6 +114,8 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nearer = (score > least[:, :, None]) & used[:, None, :] & (new[:, :, None] | new[:, None, :])
         nearer[:, np.arange(score.shape[1]), np.arange(score.shape[1])] = False
         group, one, two = np.nonzero(nearer)
+        unknown = ~np.concatenate([(known[known_at[group[i : i + _PAIRS_AT_ONCE], one[i : i + _PAIRS_AT_ONCE]]] == names[group[i : i + _PAIRS_AT_ONCE], two[i : i + _PAIRS_AT_ONCE], None]).any(axis=1) for i in range(0, len(group) or 1, _PAIRS_AT_ONCE)])
+        group, one, two = group[unknown], one[unknown], two[unknown]
         node, other, value = names[group, one], names[group, two], score[group, one, two]
         order = np.lexsort((-value, other, node))
         node, other, value = node[order], other[order], value[order]
@@ -117,7 +126,7 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        rows = (*(batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)), _matrix(batch.column(4)))
+        rows = (*(batch.column(c).to_numpy(zero_copy_only=False) for c in range(4)), _matrix(batch.column(4), np.int64), _matrix(batch.column(5)))
         held = rows if held is None else tuple(np.concatenate(x) for x in zip(held, rows, strict=True))
         heads = np.flatnonzero(np.concatenate([[True], held[0][1:] != held[0][:-1]]))
         cuts = [0, *heads[_GROUPS_AT_ONCE:-1:_GROUPS_AT_ONCE]]
@@ -146,18 +155,20 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, me
         found = links if found is None else found.union(links)
     graph = stored(_nearest(found, neighbours), "graph")
     while graph.filter("fresh").count() > _FEW_CHANGES * neighbours * size:
-        back = _best(graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "fresh"), meeting)
+        named = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "fresh")
+        back = _best(_best(named.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(_PARTS))), meeting, "part").drop("part"), meeting)
         own = vectors.select("node", F.col("node").alias("other"), F.lit(False).alias("fresh"))
         members = _best(graph, meeting).union(back).select("node", "other", "fresh").union(own).groupBy("node", "other").agg(F.max("fresh").alias("fresh"))
         members = members.withColumn("news", F.max("fresh").over(Window.partitionBy("node"))).filter("news")
-        farthest = graph.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("score")).alias("farthest"))
-        known = vectors.join(farthest, "node", "left").withColumn("farthest", F.coalesce("farthest", F.lit(float("-inf")).cast("float"))).withColumnRenamed("node", "other")
-        together = members.join(known, "other").select("node", "other", "fresh", "farthest", "vector").repartition("node").sortWithinPartitions("node")
+        lists = graph.groupBy("node").agg(F.when(F.count("*") >= neighbours, F.min("score")).alias("farthest"), F.collect_list("other").alias("known"))
+        filled = F.slice(F.concat(F.coalesce("known", F.array().cast("array<long>")), F.array_repeat(F.lit(-1).cast("long"), neighbours)), 1, neighbours)
+        described = vectors.join(lists, "node", "left").withColumns({"farthest": F.coalesce("farthest", F.lit(float("-inf")).cast("float")), "known": filled}).withColumnRenamed("node", "other")
+        together = members.join(described, "other").select("node", "other", "fresh", "farthest", "known", "vector").repartition("node").sortWithinPartitions("node")
         graph = stored(_nearest(graph.withColumn("fresh", F.lit(False)).union(together.mapInArrow(_meetings, _LINKS)), neighbours), "graph")
     return graph.drop("fresh")
 
 
-def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, opened: int = 16) -> DataFrame:
+def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam: int, opened: int = 64) -> DataFrame:
     """``node, other, score``: the ``beam`` nearest nodes that each of ``starts`` (column ``node``) reaches.
 
     A step opens the best ``opened`` nodes that were not opened yet and scores
