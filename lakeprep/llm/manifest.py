@@ -17,10 +17,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeprep.llm.common import stored
+from lakeprep.llm.common import numbered, stored
 from lakeprep.plans.datasets import scoped_conf
 
 FAN = 3
@@ -61,17 +61,6 @@ def record_digest(*fields: Column | str) -> Column:
     return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("-")) for t in texts)), 256)
 
 
-def numbered(rows: DataFrame, *order: str) -> DataFrame:
-    """``rows`` with their place in the given order as ``index``, from 0. Rows are sorted in ranges, never in one task."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = stored(ranged.select("*", F.monotonically_increasing_id().alias("_at")), "order")
-    part, within = F.shiftright("_at", 33), F.col("_at").bitwiseAND((1 << 33) - 1)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"))
-    return placed.withColumn("_part", part).join(F.broadcast(starts), "_part").withColumn("index", F.col("_start") + within).drop("_part", "_start", "_at")
-
-
 def _block(tree: Column, step: Column, place: Column) -> Column:
     return F.struct(tree.cast("long").alias("tree"), step.cast("int").alias("step"), F.floor(place / _BLOCK).alias("number"))
 

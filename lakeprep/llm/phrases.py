@@ -6,9 +6,10 @@ each suffix (the Burrows-Wheeler transform) is stored. From it follows where the
 suffix that starts one word later stands, so the interval of a phrase can be
 extended by a word at either end. Phrases are counted in three passes: words,
 pairs of frequent words, then longer phrases all of whose pairs are frequent.
-After each pass the counts of all shards are summed, and only phrases that are
-frequent in the whole language go back to the shards that hold them. No phrase
-can be frequent unless the shorter ones in it are, so none is lost.
+After each pass the counts of all shards are summed. Frequent words go back to
+the shards that hold them, frequent pairs as a bitmap of fixed size, which may
+let a rare pair through but never hides a frequent one. No phrase can be
+frequent unless the shorter ones in it are, so none is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeprep.llm.common import stored, utf8
+from lakeprep.llm.common import numbered, stored, utf8
 from lakeprep.sources.tables import read_input
 
 MOST_WORDS = 5
@@ -33,8 +34,13 @@ _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _INDEX = "lang string, shard long, bwt binary, words array<string>, counts array<long>, starts array<long>"
-_PAIRS = "lang string, shard long, start long, one long, two long, n long"
-_LONGER = "lang string, shard long, start long, pairs array<long>, n long"
+_PAIRS = "pair long, n long"
+#: Word ids of a phrase; -1 where it is shorter.
+_PLACES = [f"word_{k}" for k in range(MOST_WORDS)]
+_LONGER = ", ".join(f"{c} long" for c in [*_PLACES, "n"])
+#: A pair of word ids is one number; its remainder by this prime is its place in the bitmap (4 MB).
+_PAIR = 1 << 31
+_BITS = 33_554_393
 
 
 def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -97,75 +103,78 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _marked(index: pa.Table, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """For each suffix the frequent phrase that it starts with (else -1), and where the suffix one word later stands."""
+    """The frequent word (else -1) that each suffix starts with, and where the suffix one word later stands."""
     bwt = np.frombuffer(index.column("bwt")[0].as_buffer(), np.int32)
-    start, n, phrase = (known.column(c).to_numpy() for c in ("start", "n", "phrase"))
+    start, n, word = (known.column(c).to_numpy() for c in ("start", "n", "word"))
     marks = np.full(len(bwt), -1)
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    marks[np.repeat(start, n) + within] = np.repeat(phrase, n)
+    marks[np.repeat(start, n) + within] = np.repeat(word, n)
     return marks, np.argsort(bwt, kind="stable")
 
 
-def _runs(rows: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Intervals of neighbouring suffixes that begin with the same phrase: positions in ``rows``, and lengths."""
-    if not len(rows):
-        return rows, rows
-    new = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)])
-    heads = np.flatnonzero(new)
-    return heads, np.diff(np.append(heads, len(rows)))
+def _intervals(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where neighbouring suffixes begin with another phrase, and how many share each."""
+    if not len(words[0]):
+        return words[0], words[0]
+    heads = np.flatnonzero(np.concatenate([[True], np.any([w[1:] != w[:-1] for w in words], axis=0)]))
+    return heads, np.diff(np.append(heads, len(words[0])))
 
 
 def _pairs(index: pa.Table, known: pa.Table) -> pa.Table:
     """Pairs of frequent words in a shard."""
     marks, after = _marked(index, known)
     rows = np.flatnonzero((marks >= 0) & (marks[after] >= 0))
-    one, two = marks[rows], marks[after[rows]]
-    heads, n = _runs(rows, one, two)
-    return pa.table({"lang": pa.repeat(index.column("lang")[0], len(heads)), "shard": pa.repeat(index.column("shard")[0], len(heads)), "start": rows[heads], "one": one[heads], "two": two[heads], "n": n})
+    pair = marks[rows] * _PAIR + marks[after[rows]]
+    heads, n = _intervals(pair)
+    return pa.table({"pair": pair[heads], "n": n})
 
 
-def _longer(index: pa.Table, known: pa.Table) -> pa.Table:
-    """Phrases of three or more words in a shard, as lists of their frequent pairs."""
+def _longer(index: pa.Table, known: pa.Table, frequent: np.ndarray) -> pa.Table:
+    """Phrases of three or more words in a shard whose pairs may all be frequent."""
     marks, after = _marked(index, known)
-    rows, found = np.flatnonzero(marks >= 0), []
-    chain, at = [marks[rows]], after[rows]
-    for _ in range(MOST_WORDS - 2):
-        keep = marks[at] >= 0
-        rows, at, chain = rows[keep], at[keep], [c[keep] for c in chain]
-        chain.append(marks[at])
+    both = (marks >= 0) & (marks[after] >= 0)
+    both[both] = frequent[(marks[both] * _PAIR + marks[after[both]]) % _BITS]
+    at = np.flatnonzero(both)
+    words, found = [marks[at]], []
+    for length in range(2, MOST_WORDS + 1):
         at = after[at]
-        heads, n = _runs(rows, *chain)
-        phrases = np.stack([c[heads] for c in chain], axis=1)
-        found.append(pa.table({"lang": pa.repeat(index.column("lang")[0], len(heads)), "shard": pa.repeat(index.column("shard")[0], len(heads)), "start": rows[heads], "pairs": pa.ListArray.from_arrays(np.arange(len(heads) + 1, dtype=np.int32) * len(chain), phrases.ravel()), "n": n}))
+        words.append(marks[at])
+        if length > 2:
+            heads, n = _intervals(*words)
+            filled = [w[heads] for w in words] + [np.full(len(heads), -1)] * (MOST_WORDS - length)
+            found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n], strict=True))))
+        more = both[at]
+        at, words = at[more], [w[more] for w in words]
     return pa.concat_tables(found)
 
 
-def _summed(counts: DataFrame, keys: list[str], least: int) -> DataFrame:
-    """Phrases that occur at least ``least`` times in all shards together, each with a number of its own."""
-    total = counts.groupBy("lang", *keys).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
-    return stored(total.withColumn("phrase", F.monotonically_increasing_id()), "phrases")
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """Which remainders the frequent pairs leave, joined from blocks of 4 KB."""
+    place = F.col("pair") % _BITS + 1
+    blocks = pairs.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    bits = np.zeros((_BITS // (1 << 15) + 1, 1 << 12), np.uint8)
+    for block, part in blocks.toLocalIterator():
+        bits[block - 1] = np.frombuffer(bytes(part), np.uint8)
+    return np.unpackbits(bits.ravel(), bitorder="little").astype(bool)
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to five words that occur ``least`` times: ``lang, words, total``; and ``lang, n``, the words per language."""
     index = stored(texts.mapInArrow(_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "index")
-    shards = index.select("lang", "shard", "bwt")
-    each = index.select("lang", "shard", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w")).select("lang", "shard", F.col("w.words").alias("word"), F.col("w.counts").alias("n"), F.col("w.starts").alias("start"))
-    words = _summed(each, ["word"], least)
-
-    def grown(known: DataFrame, step, schema: str) -> DataFrame:
-        within = known.select(F.col("shard").alias("holder"), "start", "n", "phrase").groupBy("holder")
-        return stored(shards.groupBy("shard").cogroup(within).applyInArrow(step, schema), "phrases")
-
-    in_shards = grown(each.join(words.select("lang", "word", "phrase"), ["lang", "word"]), _pairs, _PAIRS)
-    pairs = _summed(in_shards, ["one", "two"], least)
-    longer = _summed(grown(in_shards.join(pairs.select("one", "two", "phrase"), ["one", "two"]), _longer, _LONGER), ["pairs"], least)
-    name = lambda end: words.select(F.col("phrase").alias(end), F.col("word").alias(f"word_{end}"))
-    named = pairs.join(name("one"), "one").join(name("two"), "two").select("lang", "phrase", F.array("word_one", "word_two").alias("words"), "total")
-    parts = longer.select("lang", "total", F.col("phrase").alias("whole"), F.posexplode("pairs").alias("at", "phrase")).join(named.select("phrase", "words"), "phrase")
-    chained = parts.groupBy("lang", "whole", "total").agg(F.sort_array(F.collect_list(F.struct("at", "words"))).alias("own"))
-    spelled = chained.select("lang", F.concat(F.col("own")[0]["words"], F.transform(F.slice("own", 2, MOST_WORDS), lambda p: p["words"][1])).alias("words"), "total")
-    every = words.select("lang", F.array("word").alias("words"), "total").union(named.select("lang", "words", "total")).union(spelled)
+    shards = index.select("shard", "bwt")
+    each = index.select("lang", "shard", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w")).select("lang", "shard", F.col("w.words").alias("name"), F.col("w.counts").alias("n"), F.col("w.starts").alias("start"))
+    often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
+    words = stored(numbered(stored(often(each, "lang", "name"), "words"), "lang", "name").withColumnRenamed("index", "word"), "words")
+    known = stored(each.join(words, ["lang", "name"]).select(F.col("shard").alias("holder"), "start", "n", "word"), "words")
+    counted = lambda step, schema: shards.groupBy("shard").cogroup(known.groupBy("holder")).applyInArrow(step, schema)
+    pairs = stored(often(counted(_pairs, _PAIRS), "pair"), "pairs")
+    frequent = _bitmap(pairs)
+    longer = often(counted(lambda index, known: _longer(index, known, frequent), _LONGER), *_PLACES)
+    split = pairs.select(F.array(F.floor(F.col("pair") / _PAIR), F.col("pair") % _PAIR).alias("ids"), "total")
+    phrases = stored(split.union(longer.select(F.filter(F.array(*_PLACES), lambda w: w >= 0), "total")), "phrases")
+    spelled = phrases.select("ids", "total", F.posexplode("ids").alias("at", "word")).join(words.select("lang", "word", "name"), "word")
+    spelled = spelled.groupBy("lang", "ids", "total").agg(F.sort_array(F.collect_list(F.struct("at", "name")))["name"].alias("words"))
+    every = words.select("lang", F.array("name").alias("words"), "total").union(spelled.select("lang", "words", "total"))
     return stored(every, "phrases"), each.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
