@@ -187,23 +187,23 @@ def _audit(batches: Iterator[pa.RecordBatch], label: np.ndarray, width: np.ndarr
     yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(true)], ["node", "expected"])
 
 
-def _sharded(nodes: DataFrame, cells: int, overlap: int) -> DataFrame:
-    """One row per node and shard. A shard that is too large is dealt into parts, and every two parts meet once."""
-    dealt = nodes.withColumn("cells", _cells(cells, overlap)("vector") if cells > 1 else F.array(F.lit(0).cast("long")))
-    each = stored(dealt.withColumn("cell", F.explode("cells")), "shards")
-    large = each.groupBy("label", "width", "cell").agg(F.ceil(F.count("*") * 2 / _MOST_NODES).alias("parts")).filter(F.col("parts") > 2)
-    each = each.join(large, ["label", "width", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    each = each.withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-    met = each.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return met.withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")}).drop("parts", "other")
-
-
 def _links(nodes: DataFrame, cells: int, overlap: int, least: float) -> DataFrame:
-    """``node, links, reach`` per node and shard, found by range search on the united graph."""
-    shards = stored(_sharded(nodes, cells, overlap), "shards")
-    lists = shards.select(*_SHARD, "node", "vector").groupBy(*_SHARD).applyInArrow(_pruned, "node long, near array<long>")
-    graph = stored(lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near")), "graph")
-    return stored(shards.join(graph, "node").groupBy(*_SHARD).applyInArrow(lambda shard: _linked(shard, least), "node long, links long, reach long"), "links")
+    """``node, links, reach`` per node and shard, found by range search on the united graph.
+
+    A shard that is too large is dealt into parts, and every two parts meet once.
+    """
+    dealt = stored(nodes.withColumn("cells", _cells(cells, overlap)("vector") if cells > 1 else F.array(F.lit(0).cast("long"))), "shards")
+    parts = F.ceil(F.count("*") * 2 / _MOST_NODES).alias("parts")
+    large = stored(dealt.select("label", "width", F.explode("cells").alias("cell")).groupBy("label", "width", "cell").agg(parts).filter("parts > 2"), "shards")
+
+    def members(rows: DataFrame) -> DataFrame:
+        each = rows.withColumn("cell", F.explode("cells")).join(large, ["label", "width", "cell"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+        each = each.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        return each.withColumns({"one": F.least("part", "other"), "two": F.greatest("part", "other")}).drop("parts", "other").groupBy(*_SHARD)
+
+    lists = members(dealt.select("label", "width", "node", "vector", "cells")).applyInArrow(_pruned, "node long, near array<long>")
+    graph = lists.groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    return stored(members(dealt.join(graph, "node")).applyInArrow(lambda shard: _linked(shard, least), "node long, links long, reach long"), "links")
 
 
 def _recall(nodes: DataFrame, links: DataFrame, least: float) -> float:
