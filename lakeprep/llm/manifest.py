@@ -24,33 +24,35 @@ from lakeprep.llm.common import numbered, stored
 from lakeprep.plans.datasets import scoped_conf
 
 FAN = 3
-HEIGHT = 4
+HEIGHT = 6
 _BLOCK = FAN**HEIGHT
 #: Number of the tree above the trees of the sources.
 _TOP = -1
 
+#: Digests travel as 32 bytes and are written as text where they are hashed again.
 CLIMB_SQL = """
 WITH RECURSIVE climb (id, leaf, block, path, subtree, root) AS (
-    SELECT id, leaf, block, named_struct('place', place, 'digest', claimed, 'siblings', X''), subtree, subtree
+    SELECT id, unhex(leaf), block, named_struct('place', place, 'digest', unhex(claimed), 'siblings', X''), unhex(subtree), unhex(subtree)
     FROM {leaves}
     UNION ALL
     SELECT id, leaf, above, named_struct('place', above_place, 'digest', up.digest, 'siblings', up.siblings),
-           coalesce(subtree, if(is_last, top, NULL)), top
+           coalesce(subtree, if(is_last, unhex(top), NULL)), if(above IS NULL, unhex(top), NULL)
     FROM (
         SELECT c.id, c.leaf, c.subtree, b.above, b.above_place, b.is_last, b.top,
                aggregate(b.levels, c.path, (at, level) -> named_struct(
                    'place', at.place div {fan},
-                   'digest', sha2(concat(
+                   'digest', unhex(sha2(concat(
                        array_join(slice(level, int(at.place - at.place % {fan} + 1), int(at.place % {fan})), ''),
-                       at.digest,
-                       array_join(slice(level, int(at.place + 2), int({fan} - 1 - at.place % {fan})), '')), 256),
+                       lower(hex(at.digest)),
+                       array_join(slice(level, int(at.place + 2), int({fan} - 1 - at.place % {fan})), '')), 256)),
                    'siblings', concat(at.siblings, unhex(concat(
                        array_join(slice(level, int(at.place - at.place % {fan} + 1), int(at.place % {fan})), ''),
                        array_join(slice(level, int(at.place + 2), int({fan} - 1 - at.place % {fan})), '')))))) AS up
         FROM climb c JOIN {blocks} b ON c.block = b.block
     )
 )
-SELECT id, leaf, subtree, root, sha2(lower(hex(path.siblings)), 256) AS proof, path.digest AS folded
+SELECT id, lower(hex(leaf)) AS leaf, lower(hex(subtree)) AS subtree, lower(hex(root)) AS root,
+       sha2(lower(hex(path.siblings)), 256) AS proof, lower(hex(path.digest)) AS folded
 FROM climb WHERE block IS NULL
 """
 
