@@ -48,7 +48,8 @@ WITH RECURSIVE climb (id, leaf, block, path, subtree, root) AS (
                    'siblings', concat(at.siblings, unhex(concat(
                        array_join(slice(level, int(at.place - at.place % {fan} + 1), int(at.place % {fan})), ''),
                        array_join(slice(level, int(at.place + 2), int({fan} - 1 - at.place % {fan})), '')))))) AS up
-        FROM climb c JOIN {blocks} b ON c.block = b.block
+        FROM climb c JOIN {blocks} b
+          ON c.block = b.block AND b.part = if(c.block.step = 0 AND c.block.tree >= 0, 0, pmod(xxhash64(c.id), {parts}))
     )
 )
 SELECT id, lower(hex(leaf)) AS leaf, lower(hex(subtree)) AS subtree, lower(hex(root)) AS root,
@@ -124,6 +125,10 @@ def manifest_proofs(records: DataFrame) -> DataFrame:
         F.when(alone, F.col("tree") % _BLOCK).otherwise(F.col("place") % _BLOCK).alias("place"),
         F.when(alone, F.col("digest")).alias("subtree"),
     )
-    # The recursion keeps to these limits while it runs, so its result is stored within the block.
-    with scoped_conf(spark, {"spark.sql.cteRecursionRowLimit": -1}):
-        return stored(spark.sql(CLIMB_SQL, leaves=climbers, blocks=stored(linked, "blocks"), fan=FAN), "proofs")
+    # All records meet in the upper blocks. Each part of them gets its own copy of these few, so no task is hot.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copies = F.when((F.col("block.step") == 0) & (F.col("block.tree") >= 0), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.lit(parts - 1)))
+    dealt = stored(linked.withColumn("part", F.explode(copies)), "blocks")
+    # The recursion keeps to these settings while it runs, so its result is stored within the block.
+    with scoped_conf(spark, {"spark.sql.cteRecursionRowLimit": -1, "spark.sql.adaptive.skewJoin.enabled": "false"}):
+        return stored(spark.sql(CLIMB_SQL, leaves=climbers, blocks=dealt, fan=FAN, parts=parts), "proofs")
