@@ -19,6 +19,7 @@ from lakeprep.jobs.common import SQL_WORD_CLASS, sql_lower, sql_whitespace_chars
 from lakeprep.operators import chunks as ops
 from lakeprep.operators import quality
 from lakeprep.operators.dedup import latest_per_key
+from lakeprep.operators.search import ranked_search
 from lakeprep.plans.datasets import materialize
 from lakeprep.sinks.warehouse import Warehouse
 
@@ -343,3 +344,39 @@ SELECT source, chunk_id, text, loaded_at FROM raw_chunks WHERE length(text) > 0
 QUALIFY row_number() OVER (
   PARTITION BY source, chunk_id ORDER BY loaded_at DESC NULLS LAST, text DESC NULLS LAST) = 1
 """
+
+
+QUESTIONS = ("Which Spark table holds the schema?", "checkpoint of a failed stream")
+
+
+def ranked_chunk_search(spark: SparkSession, data_dir: str, questions: tuple[str, ...] = QUESTIONS) -> DataFrame:
+    """The ten chunks that match each question best, as input for a retrieval system."""
+    return ranked_search(ops.rag_ready_chunks(_raw(spark, data_dir)), list(questions))
+
+
+def sources_to_inspect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents with short, missing, repeated or contradictory chunks, and how many of each.
+
+    Missing ids follow from the greatest id and the number of distinct ones, so
+    one huge id costs nothing. Rows are counted per text, id and source in turn.
+    """
+    return ops.sources_to_inspect(_raw(spark, data_dir))
+
+
+SOURCES_TO_INSPECT_SQL = """
+WITH ids AS (
+  SELECT source, chunk_id, count(*) AS n, count(DISTINCT text) + max(CASE WHEN text IS NULL THEN 1 ELSE 0 END) AS texts
+  FROM raw_chunks GROUP BY source, chunk_id
+), rows_ AS (
+  SELECT source, count(*) AS chunk_count, count(*) FILTER (WHERE coalesce(length(text), 0) < 20) AS short_texts,
+         count(*) FILTER (WHERE chunk_id IS NULL) AS null_ids
+  FROM raw_chunks GROUP BY source
+), gaps AS (
+  SELECT source, greatest(coalesce(max(chunk_id) + 1, 0), 0) - count(*) FILTER (WHERE chunk_id >= 0) AS missing_ids,
+         count(*) FILTER (WHERE chunk_id IS NOT NULL AND n > 1) AS repeated_ids,
+         count(*) FILTER (WHERE chunk_id IS NOT NULL AND n > 1 AND texts > 1) AS conflicting_ids
+  FROM ids GROUP BY source
+)
+SELECT r.*, missing_ids, repeated_ids, conflicting_ids FROM rows_ r JOIN gaps g ON r.source IS NOT DISTINCT FROM g.source
+WHERE short_texts + null_ids + missing_ids + repeated_ids + conflicting_ids > 0
+"""

@@ -19,7 +19,9 @@ from lakeprep.jobs.common import sql_whitespace_chars, table, warehouse
 from lakeprep.operators import chunks as chunk_ops
 from lakeprep.operators import documents as doc_ops
 from lakeprep.operators import quality
+from lakeprep.operators.chunking import chunk_documents as chunk_texts
 from lakeprep.plans.datasets import materialize
+from lakeprep.sinks.changes import BUCKET, bucket_of
 from lakeprep.sinks.warehouse import Warehouse
 
 FILES = "pdf_files"
@@ -113,6 +115,43 @@ def ingest_documents(
     return Ingestion(wh.table(chunk_table), wh.table(unreadable_table), stages)
 
 
+def sync_documents(
+    wh: Warehouse,
+    files: DataFrame,
+    run: int,
+    name: str = "synced_pdf_chunks",
+    unreadable_table: str = UNREADABLE_TABLE,
+    folder: str = FOLDER,
+    buckets: int = 16,
+) -> None:
+    """Bring a chunk table in step with the files that lie in the folder now.
+
+    Documents are compared by a hash of their stripped text. Only new and changed
+    ones are chunked again, as loaded by ``run``; chunks of deleted files and
+    of earlier texts go. Buckets of documents without a change keep their
+    files. Unreadable files are listed in a side table.
+    """
+    extracted = doc_ops.extract_text(doc_ops.list_document_files(files, folder))
+    materialize(wh, extracted.unreadable, unreadable_table, flow="sync_documents")
+    known = ["source", "text_hash"]
+    documents = doc_ops.assemble_documents(extracted.documents, fallback_text=None).withColumn("text_hash", F.sha2("text", 256))
+
+    def chunked(rows: DataFrame) -> DataFrame:
+        chunks = chunk_texts(rows.select("source", "text")).join(rows.select(*known), "source")
+        return chunks.withColumns({"loaded_run": F.lit(run), BUCKET: bucket_of("source", buckets=buckets)})
+
+    if not wh.exists(name):
+        wh.append(chunked(documents), name, partition_by=(BUCKET,), flow="sync_documents")
+        return
+    loaded = wh.table(name).select(*known).distinct()
+    changed = documents.join(loaded, known, "left_anti")
+    differing = changed.select("source").union(loaded.join(documents, known, "left_anti").select("source"))
+    touched = [tuple(r) for r in differing.select(bucket_of("source", buckets=buckets).alias(BUCKET)).distinct().collect()]
+    if touched:
+        kept = wh.table(name).filter(F.col(BUCKET).isin([b for b, in touched])).join(documents.select(*known), known, "left_semi")
+        wh.replace_partitions(kept.unionByName(chunked(changed)), name, touched, flow="sync_documents", operation="sync")
+
+
 def ingest_pdf_folder(
     wh: Warehouse,
     folder: str,

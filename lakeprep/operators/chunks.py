@@ -143,3 +143,20 @@ def short_chunks(chunks: DataFrame, n: int = RAG_MIN_CHARS) -> DataFrame:
 
 def chunk_word_counts(chunks: DataFrame) -> DataFrame:
     return chunks.select("source", "chunk_id", count_words("text").alias("word_count"))
+
+
+def sources_to_inspect(chunks: DataFrame, n: int = RAG_MIN_CHARS) -> DataFrame:
+    """Per source with any fault: rows, short texts, NULL ids, gaps in the ids, repeated and conflicting ids."""
+    short = F.coalesce(char_length("text"), F.lit(0)) < n
+    texts = chunks.groupBy("source", "chunk_id", "text").agg(F.count(F.lit(1)).alias("held"), F.count_if(short).alias("short"))
+    ids = texts.groupBy("source", "chunk_id").agg(F.sum("held").alias("held"), F.sum("short").alias("short"), F.count(F.lit(1)).alias("texts"))
+    repeated = F.col("chunk_id").isNotNull() & (F.col("held") > 1)
+    counts = ids.groupBy("source").agg(
+        F.sum("held").alias("chunk_count"),
+        F.sum("short").alias("short_texts"),
+        F.coalesce(F.sum(F.when(F.col("chunk_id").isNull(), F.col("held"))), F.lit(0)).alias("null_ids"),
+        (F.greatest(F.coalesce(F.max("chunk_id") + 1, F.lit(0)), F.lit(0)) - F.count_if(F.col("chunk_id") >= 0)).alias("missing_ids"),
+        F.count_if(repeated).alias("repeated_ids"),
+        F.count_if(repeated & (F.col("texts") > 1)).alias("conflicting_ids"),
+    )
+    return counts.filter("short_texts + null_ids + missing_ids + repeated_ids + conflicting_ids > 0")

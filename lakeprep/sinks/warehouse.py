@@ -18,11 +18,13 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -125,6 +127,8 @@ class Warehouse:
         self.fmt = fmt
         self._new = new
         self._written: set[str] = set()
+        # Partitions whose files this object wrote outside the table's own folder.
+        self._moved: dict[tuple[TableName, tuple], str] = {}
         # Catalog facts this object has established, so repeated writes skip
         # repeated catalog lookups. A warehouse assumes it is the only writer
         # of its tables.
@@ -360,22 +364,110 @@ class Warehouse:
             location = replaced
         else:
             location = f"{self.location(n)}/{uuid.uuid4().hex[:12]}"
-        writer.save(location)
+        if location == replaced and partition_by:
+            observed.write.insertInto(n.sql)  # partitions may lie in folders of their own
+        else:
+            writer.save(location)
         if mode == "overwrite" or not exists:
             self._written.add(_norm(location))
             self.register(n, location, fmt, replace=True, partitioned=bool(partition_by),
                           schema=df.schema if partition_by else None, partition_by=tuple(partition_by))
             self._partitions[n] = tuple(partition_by)
+            self._forget_partitions(n)
             if replaced and _norm(replaced) in self._written:
-                delete_tree(self.spark, replaced)
-                self._written.discard(_norm(replaced))
+                self._delete_replaced(replaced, location)
         else:
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
             self.spark.sql(f"REFRESH TABLE {n.sql}")
         self.record_write(n, mode, flow, int(obs.get["num_rows"]), table_name=self._given(name))
         return n
 
+    def _forget_partitions(self, n: TableName) -> None:
+        """Delete the partitions of a replaced or dropped table that lie in folders of their own."""
+        for key in [k for k in self._moved if k[0] == n]:
+            delete_tree(self.spark, self._moved.pop(key))
+
+    def _delete_replaced(self, old: str, new: str) -> None:
+        """Delete the files that an overwrite replaced.
+
+        A table that was created empty or by a stream lies in the folder that
+        holds the new one too, so its own files are deleted one by one.
+        """
+        if not _norm(new).startswith(f"{_norm(old)}/"):
+            delete_tree(self.spark, old)
+            self._written.discard(_norm(old))
+            return
+        files, folder = hadoop_path(self.spark, old)
+        for entry in files.listStatus(folder):
+            if entry.getPath().getName() != new.rsplit("/", 1)[1]:
+                files.delete(entry.getPath(), True)
+
+    def replace_partitions(
+        self,
+        df: DataFrame,
+        name,
+        touched: list[tuple],
+        flow: str | None = None,
+        operation: str = "replace_partitions",
+        expected: tuple[int, int] | None = None,
+    ) -> int:
+        """Put the rows of ``df`` in place of the partitions ``touched``; all others keep their files.
+
+        ``df`` may read the table itself: new files are written first, then each
+        partition is pointed to them, and a partition without rows is dropped. A
+        failed write, or one whose count and checksum are not the ``expected``
+        ones (see ``checksum``), leaves the table as it is. Replaced files are
+        deleted if this warehouse object wrote them. Returns the rows written.
+        """
+        n = self.name(name)
+        columns = self.partition_columns(n)
+        location = f"{self.location(n)}/{uuid.uuid4().hex[:12]}"
+        obs = Observation()
+        df = df.select(*self.table(n).columns)
+        df.observe(obs, *checksum(df.columns)).write.format(self.table_format(n)).partitionBy(*columns).save(location)
+        found = (int(obs.get["num_rows"]), int(obs.get["checksum"]))
+        if expected is not None and found != tuple(expected):
+            delete_tree(self.spark, location)
+            raise ValueError(f"{n}: {found[0]} rows with checksum {found[1]} were written, expected {expected}")
+        specs = {tuple(map(str, values)): self._partition(columns, values) for values in touched}
+        filled = self._partition_folders(location, columns) if found[0] else {}
+        there = {tuple(unquote(part.split("=", 1)[1]) for part in row.partition.split("/")) for row in self.spark.sql(f"SHOW PARTITIONS {n.sql}").collect()}
+        add = [f"{specs[v]} LOCATION {quote_literal(filled[v])}" for v in specs if v in filled and v not in there]
+        drop = [specs[v] for v in specs if v in there and v not in filled]
+        move = [f"ALTER TABLE {n.sql} {specs[v]} SET LOCATION {quote_literal(filled[v])}" for v in specs if v in there and v in filled]
+        if add:
+            self.spark.sql(f"ALTER TABLE {n.sql} ADD {' '.join(add)}")
+        with ThreadPoolExecutor(8) as pool:
+            list(pool.map(self.spark.sql, move))
+        if drop:
+            self.spark.sql(f"ALTER TABLE {n.sql} DROP {', '.join(drop)}")
+        own = _norm(self.registered_location(n)) in self._written
+        for values in there & specs.keys():
+            folder = "/".join(f"{c}={v}" for c, v in zip(columns, values, strict=True))
+            old = self._moved.get((n, values)) or (f"{self.registered_location(n)}/{folder}" if own else None)
+            if old:
+                delete_tree(self.spark, old)
+        self._moved.update({(n, values): path for values, path in filled.items()})
+        self.spark.sql(f"REFRESH TABLE {n.sql}")
+        self.record_write(n, operation, flow, found[0], table_name=self._given(name))
+        return found[0]
+
+    @staticmethod
+    def _partition(columns: list[str], values: tuple) -> str:
+        return "PARTITION (" + ", ".join(f"{quote_ident(c)} = {quote_literal(str(v))}" for c, v in zip(columns, values, strict=True)) + ")"
+
+    def _partition_folders(self, location: str, columns: list[str]) -> dict[tuple, str]:
+        """The folders that a partitioned write made, by their partition values."""
+        found = {(): location}
+        for _ in columns:
+            deeper = {}
+            for values, path in found.items():
+                files, folder = hadoop_path(self.spark, path)
+                for entry in files.listStatus(folder):
+                    if entry.isDirectory() and "=" in entry.getPath().getName():
+                        deeper[(*values, unquote(entry.getPath().getName().split("=", 1)[1]))] = str(entry.getPath())
+            found = deeper
+        return found
+
     @staticmethod
     def _given(name) -> str:
         if isinstance(name, TableName):
@@ -457,6 +549,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
         self.note_registered(n, None)
         if location is not None:
+            self._forget_partitions(n)
             delete_tree(self.spark, location)
             self._written.discard(_norm(location))
             files, folder = hadoop_path(self.spark, self.location(n))
@@ -572,6 +665,11 @@ class Warehouse:
         return h.select("table_name", "version", "operation", "flow", "num_rows", "written_at")
 
 
+def checksum(columns: list[str]) -> tuple[Column, Column]:
+    """Aggregates that are equal for equal rows in any order: ``num_rows`` and ``checksum``."""
+    return F.count(F.lit(1)).alias("num_rows"), F.coalesce(F.sum(F.xxhash64(*columns).bitwiseAND((1 << 31) - 1)), F.lit(0)).alias("checksum")
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder and its contents, on local disk or any Hadoop file system."""
     files, folder = hadoop_path(spark, path)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.session import path_exists
-from lakeprep.sinks.warehouse import TableName, Warehouse, quote_ident, quote_literal
+from lakeprep.sinks.warehouse import SchemaChangeError, TableName, Warehouse, quote_ident, quote_literal
 
 FLOW_PATTERN = re.compile(r"^[A-Za-z0-9_\-]+$")
 LINEAGE_COLUMNS = ("flow_id", "batch_id")
@@ -104,6 +104,13 @@ def register_streamed_table(
     return n
 
 
+def check_streamable(wh: Warehouse, name, partition_by: tuple[str, ...] = ()) -> None:
+    """Refuse a table of another layout before a stream has taken any input for it."""
+    n = wh.name(name)
+    if wh.exists(n) and wh.partition_columns(n) != [*LINEAGE_COLUMNS, *partition_by]:
+        raise SchemaChangeError(f"{n} is partitioned by {wh.partition_columns(n)}; a stream needs {[*LINEAGE_COLUMNS, *partition_by]}")
+
+
 def start_flow(
     wh: Warehouse,
     stream: DataFrame,
@@ -122,6 +129,7 @@ def start_flow(
     False then), a changed column type is refused before anything is read. Rows written by each micro-batch are appended to ``written`` when given.
     """
     _check_flow(flow)
+    check_streamable(wh, name, partition_by)
     if checked and wh.exists(name):
         wh.check_columns(stream.schema, wh.name(name))
 

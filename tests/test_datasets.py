@@ -15,39 +15,30 @@ def wh(spark, scratch):
     return Warehouse(spark, scratch, schema="ds_test", new=True)
 
 
-def seed(spark):
-    return spark.createDataFrame(
-        [(11, "fractions", "open"), (12, "angles", "open"), (13, "vectors", "closed")],
-        "id INT, topic STRING, status STRING",
-    )
+def readings(spark):
+    """Six readings of two stations, the squares of 1 to 6 degrees."""
+    return spark.range(1, 7).select("id", (F.col("id") % 2).alias("station"), (F.col("id") * F.col("id")).alias("degrees"))
 
 
-def two_dataset_job(spark, wh):
-    job = DatasetJob(wh)
-    job.materialized_view("lesson_feed", lambda: seed(spark))
-    job.table(
-        "lessons_per_status",
-        lambda: wh.table("lesson_feed").groupBy("status").agg(F.count("*").alias("row_count")),
-    )
-    return job
-
-
-def test_two_dataset_job_and_rerun(spark, wh):
-    for _ in range(2):
-        two_dataset_job(spark, wh).run()
-        counts = sorted(tuple(r) for r in wh.table("lessons_per_status").collect())
-        assert counts == [("closed", 1), ("open", 2)]
+def test_a_later_dataset_reads_an_earlier_one_and_reruns_replace_both(spark, wh):
+    for limit in (100, 30):
+        job = DatasetJob(wh)
+        job.materialized_view("plausible", lambda limit=limit: readings(spark).filter(F.col("degrees") < limit))
+        job.materialized_view("warmest", lambda: wh.table("plausible").groupBy("station").agg(F.max("degrees").alias("degrees")))
+        job.run()
+    assert wh.table("plausible").count() == 5
+    assert sorted(tuple(r) for r in wh.table("warmest").collect()) == [(0, 16), (1, 25)]
 
 
 def test_names_and_targets_checked_before_any_write(spark, wh):
     job = DatasetJob(wh)
-    job.materialized_view("first", lambda: seed(spark))
-    job.materialized_view("first", lambda: seed(spark))
+    job.materialized_view("first", lambda: readings(spark))
+    job.materialized_view("first", lambda: readings(spark))
     with pytest.raises(ValueError):
         job.run()
     job = DatasetJob(wh)
-    job.materialized_view("second", lambda: seed(spark))
-    job.append_flow("missing_target", "flow_x", lambda: seed(spark))
+    job.materialized_view("second", lambda: readings(spark))
+    job.append_flow("missing_target", "flow_x", lambda: readings(spark))
     with pytest.raises(ValueError):
         job.run()
     assert not wh.exists("first") and not wh.exists("second")
@@ -57,10 +48,10 @@ def test_append_flows_rerun_appends(spark, wh):
     for _ in range(2):
         job = DatasetJob(wh)
         job.table("all_rows")
-        job.append_flow("all_rows", "a", lambda: seed(spark).filter("id = 1"))
-        job.append_flow("all_rows", "b", lambda: seed(spark).filter("id > 1"))
+        job.append_flow("all_rows", "even", lambda: readings(spark).filter("station = 0 AND id < 5"))
+        job.append_flow("all_rows", "odd", lambda: readings(spark).filter("station = 1"))
         job.run()
-    assert wh.table("all_rows").count() == 6
+    assert sorted(r.id for r in wh.table("all_rows").collect()) == [1, 1, 2, 2, 3, 3, 4, 4, 5, 5]
 
 
 def test_settings_hold_during_build_and_write_then_restore(spark, wh):
@@ -89,34 +80,34 @@ def test_scoped_conf_restores_on_error(spark):
 
 
 def test_temporary_view_writes_nothing(spark, scratch):
-    view = temporary_view(seed(spark).filter("status = 'open'"), "open_lessons")
-    assert spark.table("open_lessons").count() == 2 == view.count()
+    view = temporary_view(readings(spark).filter("degrees > 20"), "warm_readings")
+    assert spark.table("warm_readings").count() == 2 == view.count()
     assert not os.path.exists(local_path(scratch))
 
 
 def test_table_fed_by_a_stream_appends_new_input(spark, wh, scratch):
     folder = scratch + "/landing"
-    seed(spark).filter("id = 11").write.parquet(folder + "/0001")
-    schema = seed(spark).schema
+    readings(spark).filter("id < 3").write.parquet(folder + "/0001")
+    schema = readings(spark).schema
 
     def build():
         return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(folder)
 
     for _ in range(2):
         job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
-        job.table("streamed_seed", build)
+        job.table("streamed_readings", build)
         job.run()
-    seed(spark).filter("id > 11").write.parquet(folder + "/0002")
+    readings(spark).filter("id > 2").write.parquet(folder + "/0002")
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
-    job.table("streamed_seed", build)
+    job.table("streamed_readings", build)
     job.run()
-    assert sorted(r.id for r in wh.table("streamed_seed").collect()) == [11, 12, 13]
+    assert sorted(r.id for r in wh.table("streamed_readings").collect()) == [1, 2, 3, 4, 5, 6]
 
 
 def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
     folder = scratch + "/empty_landing"
     os.makedirs(local_path(folder))
-    stream = spark.readStream.schema(seed(spark).schema).parquet(folder)
+    stream = spark.readStream.schema(readings(spark).schema).parquet(folder)
     from lakeprep.streaming.sinks import stream_to_table
 
     stream_to_table(wh, stream, "never_fed", flow="f", checkpoint_root=scratch + "/checkpoints")
@@ -125,24 +116,24 @@ def test_stream_without_input_registers_an_empty_table(spark, wh, scratch):
 
 def test_batch_and_streaming_flows_share_a_streamed_table(spark, wh, scratch):
     folder = scratch + "/landing"
-    seed(spark).filter("id < 13").write.parquet(folder + "/0001")
-    schema = seed(spark).schema
+    readings(spark).filter("id < 3").write.parquet(folder + "/0001")
+    schema = readings(spark).schema
 
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
     job.table("mixed")
     job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
                     .option("recursiveFileLookup", "true").parquet(folder))
-    job.append_flow("from_batch", "from_batch", lambda: seed(spark).filter("id = 13"))
+    job.append_flow("from_batch", "from_batch", lambda: readings(spark).filter("id = 6"))
     with pytest.raises(ValueError):
         job.run()
     job = DatasetJob(wh, checkpoint_root=scratch + "/checkpoints")
     job.table("mixed")
     job.append_flow("mixed", "from_stream", lambda: spark.readStream.schema(schema)
                     .option("recursiveFileLookup", "true").parquet(folder))
-    job.append_flow("mixed", "from_batch", lambda: seed(spark).filter("id = 13"))
+    job.append_flow("mixed", "from_batch", lambda: readings(spark).filter("id = 6"))
     job.run()
     rows = sorted((r.id, r.flow_id) for r in wh.table("mixed").collect())
-    assert rows == [(11, "from_stream"), (12, "from_stream"), (13, "from_batch")]
+    assert rows == [(1, "from_stream"), (2, "from_stream"), (6, "from_batch")]
 
 
 def test_status_count_job_is_identical_on_rerun(spark, wh, data_root):
@@ -160,39 +151,39 @@ def test_status_count_job_is_identical_on_rerun(spark, wh, data_root):
 
 def test_job_history_is_written_even_when_a_later_flow_fails(spark, wh):
     job = DatasetJob(wh)
-    job.materialized_view("first_ok", lambda: seed(spark))
+    job.materialized_view("first_ok", lambda: readings(spark))
     job.materialized_view("then_fails", lambda: "not a DataFrame")
     with pytest.raises(TypeError):
         job.run()
     hist = [tuple(r) for r in wh.history("first_ok").select("table_name", "version", "operation", "flow", "num_rows").collect()]
-    assert hist == [("first_ok", 0, "overwrite", "first_ok", 3)]
+    assert hist == [("first_ok", 0, "overwrite", "first_ok", 6)]
     assert wh.history("then_fails").count() == 0
 
 
 def test_decorator_style_declarations(spark, wh):
     job = DatasetJob(wh)
 
-    @job.materialized_view("lesson_feed")
-    def lesson_feed():
-        return seed(spark)
+    @job.materialized_view("all_readings")
+    def all_readings():
+        return readings(spark)
 
-    @job.table("lessons_per_status")
-    def lessons_per_status():
-        return wh.table("lesson_feed").groupBy("status").agg(F.count("*").alias("row_count"))
+    @job.table("coldest")
+    def coldest():
+        return wh.table("all_readings").groupBy("station").agg(F.min("degrees").alias("degrees"))
 
     job.table("by_flow")
 
     @job.append_flow("by_flow")
-    def open_lessons():
-        return seed(spark).filter("status = 'open'")
+    def first_station():
+        return readings(spark).filter("station = 1 AND degrees < 20")
 
-    @job.temporary_view("closed_lessons")
-    def closed_lessons():
-        return seed(spark).filter("status = 'closed'")
+    @job.temporary_view("second_station")
+    def second_station():
+        return readings(spark).filter("station = 0")
 
     job.run()
-    assert sorted(tuple(r) for r in wh.table("lessons_per_status").collect()) == [("closed", 1), ("open", 2)]
+    assert sorted(tuple(r) for r in wh.table("coldest").collect()) == [(0, 4), (1, 1)]
     assert wh.table("by_flow").count() == 2
-    assert [r.flow for r in wh.history("by_flow").collect()] == ["open_lessons"]
-    assert spark.table("closed_lessons").count() == 1
-    assert lesson_feed().count() == 3
+    assert [r.flow for r in wh.history("by_flow").collect()] == ["first_station"]
+    assert spark.table("second_station").count() == 3
+    assert all_readings().count() == 6
