@@ -37,7 +37,7 @@ _INDEX = "lang string, shard long, bwt binary, words array<string>, counts array
 _PAIRS = "pair long, n long"
 #: Word ids of a phrase; -1 where it is shorter.
 _PLACES = [f"word_{k}" for k in range(MOST_WORDS)]
-_LONGER = ", ".join(f"{c} long" for c in [*_PLACES, "n"])
+_LONGER = ", ".join(f"{c} int" for c in [*_PLACES, "n"])
 #: A pair of word ids is one number; its remainder by this prime is its place in the bitmap (4 MB).
 _PAIR = 1 << 31
 _BITS = 33_554_393
@@ -133,16 +133,17 @@ def _longer(index: pa.Table, known: pa.Table, frequent: np.ndarray) -> pa.Table:
     """Phrases of three or more words in a shard whose pairs may all be frequent."""
     marks, after = _marked(index, known)
     both = (marks >= 0) & (marks[after] >= 0)
-    both[both] = frequent[(marks[both] * _PAIR + marks[after[both]]) % _BITS]
-    at = np.flatnonzero(both)
+    place = (marks[both] * _PAIR + marks[after[both]]) % _BITS
+    both[both] = frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1
+    marks, at = marks.astype(np.int32), np.flatnonzero(both)
     words, found = [marks[at]], []
     for length in range(2, MOST_WORDS + 1):
         at = after[at]
         words.append(marks[at])
         if length > 2:
             heads, n = _intervals(*words)
-            filled = [w[heads] for w in words] + [np.full(len(heads), -1)] * (MOST_WORDS - length)
-            found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n], strict=True))))
+            filled = [w[heads] for w in words] + [np.full(len(heads), -1, np.int32)] * (MOST_WORDS - length)
+            found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n.astype(np.int32)], strict=True))))
         more = both[at]
         at, words = at[more], [w[more] for w in words]
     return pa.concat_tables(found)
@@ -155,7 +156,7 @@ def _bitmap(pairs: DataFrame) -> np.ndarray:
     bits = np.zeros((_BITS // (1 << 15) + 1, 1 << 12), np.uint8)
     for block, part in blocks.toLocalIterator():
         bits[block - 1] = np.frombuffer(bytes(part), np.uint8)
-    return np.unpackbits(bits.ravel(), bitorder="little").astype(bool)
+    return bits.ravel()
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
@@ -170,7 +171,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame
     pairs = stored(often(counted(_pairs, _PAIRS), "pair"), "pairs")
     frequent = _bitmap(pairs)
     longer = often(counted(lambda index, known: _longer(index, known, frequent), _LONGER), *_PLACES)
-    split = pairs.select(F.array(F.floor(F.col("pair") / _PAIR), F.col("pair") % _PAIR).alias("ids"), "total")
+    split = pairs.select(F.array(F.shiftright("pair", 31), F.col("pair") % _PAIR).cast("array<int>").alias("ids"), "total")
     phrases = stored(split.union(longer.select(F.filter(F.array(*_PLACES), lambda w: w >= 0), "total")), "phrases")
     spelled = phrases.select("ids", "total", F.posexplode("ids").alias("at", "word")).join(words.select("lang", "word", "name"), "word")
     spelled = spelled.groupBy("lang", "ids", "total").agg(F.sort_array(F.collect_list(F.struct("at", "name")))["name"].alias("words"))
