@@ -443,7 +443,7 @@ class Warehouse:
         own = _norm(self.registered_location(n)) in self._written
         for values in there & specs.keys():
             folder = "/".join(f"{c}={v}" for c, v in zip(columns, values, strict=True))
-            old = self._moved.get((n, values)) or (f"{self.registered_location(n)}/{folder}" if own else None)
+            old = self._moved.pop((n, values), None) or (f"{self.registered_location(n)}/{folder}" if own else None)
             if old:
                 delete_tree(self.spark, old)
         self._moved.update({(n, values): path for values, path in filled.items()})
