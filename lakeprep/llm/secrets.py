@@ -53,8 +53,8 @@ def near(spans: list[Span], others: list[Span], scope: int) -> list[Span]:
 def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     """Weak parts of a credential: a bare secret near an identifier, and what belongs to it.
 
-    An identifier is an access key or a user name. User names and endpoints are
-    reported only near a secret, assigned or bare, that is itself reported.
+    An identifier is an access key or a user name. Every user name and endpoint
+    near a secret that is reported, assigned or bare, is part of its credential.
     """
     bare = [("secret", *m.span()) for m in _BARE.finditer(text)]
     inside = set(near(bare, strong, -1))
@@ -69,7 +69,7 @@ def linked_spans(text: str, strong: list[Span], scope: int) -> list[Span]:
     if not known:
         return []
     endpoints = [("endpoint", *m.span()) for m in _ENDPOINT.finditer(text)]
-    return secrets + near(users, known, scope) + near(near(endpoints, known, scope), keys + users, scope)
+    return secrets + near(users, known, scope) + near(endpoints, known, scope)
 
 
 def all_spans(text: str, scope: int) -> list[Span]:
