@@ -36,12 +36,12 @@ def escaped(text: str) -> str:
 
 
 def unescaped(text: str) -> str:
-    return re.sub(r"\\([\\|])", r"\1", text)
+    return re.sub(r"\\([\\|n])", lambda m: "\n" if m[1] == "n" else m[1], text)
 
 
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: each turn between start and end marks, headed by its role."""
-    return "".join(f"<|im_start|>{escaped(role).replace('\n', ' ')}\n{escaped(text)}<|im_end|>\n" for role, text in turns)
+    return "".join(f"<|im_start|>{escaped(role).replace('\n', '\\n')}\n{escaped(text)}<|im_end|>\n" for role, text in turns)
 
 
 def read_turns(formatted: str) -> list[Turn]:
