@@ -1,8 +1,8 @@
 """Token counts by a two-tier lookup of pre-token lengths, without shuffling any pre-tokens.
 
 Pre-tokens are the words, digits and runs of signs into which a tokenizer cuts a
-text; no token crosses them. The lengths of the most frequent ones are broadcast
-as a compact table. Each worker encodes others once and keeps their lengths in a
+text; no token crosses them. The lengths of those that the tokenizer's vocabulary
+ranks as most frequent are broadcast as a compact table. Each worker encodes others once and keeps their lengths in a
 cache of bounded size.
 """
 
@@ -11,9 +11,7 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections import Counter
-from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -101,32 +99,15 @@ def _worker_lengths(shared: int, table: Broadcast) -> TokenLengths:
     return TokenLengths(*table.value)
 
 
-def _heaviest(counts: Counter, most: int) -> Counter:
-    return Counter(dict(counts.most_common(most)))
+def frequent_pre_tokens(tokenizer: Tokenizer, most: int) -> list[str]:
+    """The ``most`` frequent pre-tokens of the texts on which the tokenizer was trained.
 
-
-def _summary(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """The most frequent pre-tokens of one task."""
-    counts = Counter()
-    for batch in batches:
-        for text in text_bytes(batch.column(0)):
-            for block in text_blocks(text):
-                counts.update(pre_tokens(block.decode())[0])
-            if len(counts) > 16 * most:
-                counts = _heaviest(counts, 8 * most)
-    top = [x for x in counts.most_common(most) if len(x[0]) <= _LONGEST_CACHED]
-    yield pa.RecordBatch.from_arrays([pa.array([[p for p, _ in top]], pa.list_(pa.string())), pa.array([[n for _, n in top]], pa.list_(pa.int64()))], ["pieces", "counts"])
-
-
-def frequent_pre_tokens(docs: DataFrame, text_col: str, most: int) -> list[str]:
-    """About the ``most`` frequent pre-tokens of all texts.
-
-    Every task sums up its own texts; only summaries of at most ``most`` of them
-    leave it, and they are merged in a tree.
+    Its vocabulary lists them in that order: a word gets an entry of its own
+    earlier the more often it occurs. No documents are read for it.
     """
-    summaries = docs.select(text_col).mapInArrow(partial(_summary, most=most), "pieces array<string>, counts array<long>")
-    counters = summaries.rdd.map(lambda row: Counter(dict(zip(row.pieces, row.counts, strict=True))))
-    return sorted(counters.treeAggregate(Counter(), lambda a, b: _heaviest(a + b, most), lambda a, b: _heaviest(a + b, most), depth=3))
+    entries = sorted(tokenizer.get_vocab(with_added_tokens=False).items(), key=lambda entry: entry[1])
+    words = (entry.removesuffix("</w>") for entry, _ in entries if entry.endswith("</w>"))
+    return [word for word in words if word.isascii() and pre_tokens(word) == ([word], [])][:most]
 
 
 def token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text", most_frequent: int = 1 << 15) -> Column:
@@ -144,7 +125,7 @@ def token_count(docs: DataFrame, tokenizer_file: str, text_col: str = "text", mo
     if recipe["normalizer"].get("normalizers") != _NORMALIZER or recipe["pre_tokenizer"]["pretokenizers"][0]["pattern"] != {"Regex": _SPLIT}:
         raise ValueError(f"{tokenizer_file} prepares texts in a way that this count doesn't know")
     lengths = TokenLengths(definition, {})
-    known = {piece: lengths[piece] for piece in frequent_pre_tokens(docs, text_col, most_frequent)}
+    known = {piece: lengths[piece] for piece in frequent_pre_tokens(lengths.tokenizer, most_frequent)}
     table = docs.sparkSession.sparkContext.broadcast((definition, known))
 
     @arrow_udf("long")
