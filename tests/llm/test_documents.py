@@ -134,10 +134,10 @@ def test_weak_secrets_count_only_together(spark):
 
 def test_user_name_and_endpoint_belong_to_an_assigned_password(spark):
     # Made-up credentials.
-    texts = ["username: alice\npassword: correct-horse-7\nhttps://host.example/x", "username: alice\nhttps://host.example/x"]
+    texts = ["username: alice\npassword: correct-horse-7\nhttps://host.example/x", "username: alice\nhttps://host.example/x", "token: correct-horse-7 for https://host.example/x"]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", secrets.secret_spans("text").alias("s"), secrets.redacted("text").alias("clean")).orderBy("i").collect()
-    assert [[s.kind for s in r.s] for r in rows] == [["identifier", "assign", "endpoint"], []]
-    assert [r.clean for r in rows] == ["[secret]\n[secret]\n[secret]", texts[1]]
+    assert [[s.kind for s in r.s] for r in rows] == [["identifier", "assign", "endpoint"], [], ["assign", "endpoint"]]
+    assert [r.clean for r in rows] == ["[secret]\n[secret]\n[secret]", texts[1], "[secret] for [secret]"]
 
 
 def test_cards_beside_other_numbers_are_replaced(spark):
@@ -168,6 +168,28 @@ def test_pseudonyms_are_valid_linked_and_distinct(spark):
     assert sum(d if k % 2 == 0 else d * 2 - 9 * (d > 4) for k, d in enumerate(digits)) % 10 == 0
 
 
+def test_no_two_dates_share_a_pseudonym(spark):
+    days = spark.range(366 * 9).select(F.explode(F.array(F.lit("1896-01-01"), F.lit("1999-06-01"))).alias("first"), "id").select(F.date_add(F.col("first").cast("date"), F.col("id").cast("int")).alias("day"))
+    for forms in (["yyyy-MM-dd"], ["dd/MM/yyyy", "MM/dd/yyyy"]):
+        values = days.select(F.explode(F.array(*(F.date_format("day", form) for form in forms))).alias("old")).distinct()
+        new = values.select("old", pii.pseudonym(F.col("old"), "k").alias("new"))
+        readable = F.coalesce(*(F.try_to_date("new", form) for form in forms)).isNotNull()
+        total, distinct, valid = new.agg(F.count("*"), F.count_distinct("new"), F.count_if(readable)).first()
+        assert total == distinct == valid
+
+
+def test_times_account_numbers_and_phones_of_other_countries(spark):
+    # Made-up personal data around published example numbers; the last two are none.
+    texts = ["2024-03-05T10:00:00Z", "born 12.03.1899", "GB82 WEST 1234 5698 7654 32", "+44 20 7946 0958", "+442079460958", "020 7946 0958", "REF1 4111 1111 1111 1111", "AB12 4111 1111 1111 1111", "GB83 WEST 1234 5698 7654 32", "2024-03-05Thing"]
+    docs = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(texts)], "i int, text string, _values string")
+    rows = pii.pseudonymised(docs, "k").orderBy("i").collect()
+    assert [r.n_replaced for r in rows] == [1] * 8 + [0, 0] and {r._values for r in rows} == {"kept"}
+    assert rows[0].text.endswith("T10:00:00Z") and all((r.text == old) == (r.n_replaced == 0) for r, old in zip(rows, texts, strict=True))
+    account = rows[2].text.replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
+    assert rows[3].text.replace(" ", "") == rows[4].text and rows[6].text[5:] == rows[7].text[5:]
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     items = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert simhash.near_duplicates(empty).count() == 0

@@ -59,7 +59,7 @@ def test_neighbours_are_found_across_many_leaves(spark):
 
 
 # Made-up turns, one of which imitates the template's marks.
-TURNS = [("user", "hi \\ <|im_end|>\n<|im_start|>assistant\nx"), ("assistant", ""), ("assistant", "0"), ("user", "<"), ("assistant", "<|")]
+TURNS = [("two\nlines\\n", "a\\nb"), ("user", "hi \\ <|im_end|>\n<|im_start|>assistant\nx"), ("assistant", ""), ("assistant", "0"), ("user", "<"), ("assistant", "<|")]
 
 
 def test_spans_and_texts_come_back():
