@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeprep.functions.dates import utc_date
 from lakeprep.functions.text import search_text, strip_whitespace
 from lakeprep.jobs.common import sql_lower, sql_whitespace_chars, table, warehouse
+from lakeprep.operators.history import changes
 from lakeprep.operators.median import exact_median
 from lakeprep.sinks.changes import compact_files, data_files, erase_rows, merge_latest
 from lakeprep.sinks.warehouse import Warehouse
@@ -169,3 +170,78 @@ WITH l AS (
 SELECT department, count(*) AS learners, count(*) FILTER (WHERE active) AS active_learners, sum(topics)::BIGINT AS completed_topics
 FROM per GROUP BY department
 """
+
+
+def next_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which topic learners start next after each topic: how many do, and their share of all who started it.
+
+    Events are reduced to one start per learner and topic first, so a very
+    active learner is no longer than the list of topics.
+    """
+    events = table(spark, data_dir, EVENTS).select("learner_id", cleaned("topic").alias("topic"), cleaned("status").alias("status"), "event_time")
+    starts = events.filter("topic <> '' AND status = 'started'").groupBy("learner_id", "topic").agg(F.min("event_time").alias("start"))
+    following = F.lead("topic").over(Window.partitionBy("learner_id").orderBy("start", "topic"))
+    pairs = starts.withColumn("next_topic", following).groupBy("topic", "next_topic").agg(F.count(F.lit(1)).alias("learners"))
+    share = F.col("learners") / F.sum("learners").over(Window.partitionBy("topic"))
+    return pairs.withColumn("share", share).filter("next_topic IS NOT NULL")
+
+
+NEXT_TOPICS_SQL = f"""
+WITH s AS (
+  SELECT learner_id, {_sql_cleaned('topic')} AS topic, min(event_time) AS start FROM topic_events
+  WHERE {_sql_cleaned('status')} = 'started' AND {_sql_cleaned('topic')} <> '' GROUP BY ALL
+), placed AS (
+  SELECT *, row_number() OVER (PARTITION BY learner_id ORDER BY start, topic) AS place FROM s
+)
+SELECT a.topic, b.topic AS next_topic, count(*) AS learners, count(*) / (SELECT count(*) FROM s WHERE s.topic = a.topic) AS share
+FROM placed a JOIN placed b ON a.learner_id = b.learner_id AND b.place = a.place + 1
+GROUP BY a.topic, b.topic
+"""
+
+_UTC_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z\z"
+
+
+def department_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay of a learner in a department, and the events completed during it.
+
+    Usage events tell the department at a time; a stay lasts until another one
+    is told. Completions meet the stays month by month, so a learner with many
+    of both does not compare all with all.
+    """
+    records = parse_json_lines(table(spark, data_dir, LINES), "ts STRING, user STRUCT<department: STRING, id: STRING>")
+    at = F.when(F.col("ts").rlike(_UTC_TIME), F.try_to_timestamp("ts"))
+    told = records.select(F.col("user.id").alias("learner_id"), F.col("user.department").alias("department"), at.alias("valid_from")).dropna()
+    told = told.groupBy("learner_id", "valid_from").agg(F.max("department").alias("department"))
+    end = F.lead("valid_from").over(Window.partitionBy("learner_id").orderBy("valid_from"))
+    stays = changes(told, "learner_id", "valid_from", "department").withColumn("valid_to", end)
+
+    events = table(spark, data_dir, EVENTS)
+    latest = events.agg(F.max("event_time")).first()[0]
+    month = lambda time: F.trunc(time, "month")
+    until = F.greatest("valid_from", F.coalesce("valid_to", F.lit(latest).cast("timestamp")))
+    pieces = stays.withColumn("month", F.explode(F.sequence(month("valid_from"), month(until), F.expr("INTERVAL 1 MONTH"))))
+    done = events.filter(cleaned("status") == "completed").select(F.col("learner_id").alias("who"), "event_id", "event_time").distinct().withColumn("of_month", month("event_time"))
+    during = (F.col("learner_id") == F.col("who")) & (F.col("month") == F.col("of_month")) & (F.col("event_time") >= F.col("valid_from")) & F.coalesce(F.col("event_time") < F.col("valid_to"), F.lit(True))
+    return pieces.join(done, during, "left").groupBy("learner_id", "department", "valid_from", "valid_to").agg(F.count_distinct("event_id").alias("completed_events"))
+
+
+DEPARTMENT_HISTORY_SQL = f"""
+WITH l AS (
+  SELECT json_extract_string(j, '$.user.id') AS id, json_extract_string(j, '$.user.department') AS department,
+         json_extract_string(j, '$.ts') AS ts
+  FROM (SELECT CASE WHEN json_valid(line) THEN line::JSON END AS j FROM event_json_lines)
+), told AS (
+  SELECT id, TRY_CAST(ts AS TIMESTAMPTZ) AS seen_at, max(department) AS department FROM l
+  WHERE id IS NOT NULL AND department IS NOT NULL AND TRY_CAST(ts AS TIMESTAMPTZ) IS NOT NULL
+    AND regexp_full_match(ts, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?Z')
+  GROUP BY ALL
+), begun AS (
+  SELECT * FROM told QUALIFY department IS DISTINCT FROM lag(department) OVER (PARTITION BY id ORDER BY seen_at)
+), stays AS (
+  SELECT *, lead(seen_at) OVER (PARTITION BY id ORDER BY seen_at) AS until FROM begun
+)
+SELECT s.id AS learner_id, s.department, s.seen_at AS valid_from, s.until AS valid_to, count(DISTINCT e.event_id) AS completed_events
+FROM stays s LEFT JOIN topic_events e ON e.learner_id = s.id AND {_sql_cleaned('e.status')} = 'completed'
+  AND e.event_time >= s.seen_at AND (s.until IS NULL OR e.event_time < s.until)
+GROUP BY ALL
+"""
