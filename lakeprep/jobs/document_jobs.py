@@ -27,6 +27,7 @@ from lakeprep.sinks.warehouse import Warehouse
 FILES = "pdf_files"
 CHUNK_TABLE = "pdf_chunks"
 UNREADABLE_TABLE = "unreadable_pdf_files"
+PAGES_TABLE = "extracted_pdf_pages"
 FOLDER = doc_ops.DEFAULT_FOLDER
 STAGES = ("files", "listed", "readable", "documents", "chunks")
 
@@ -163,14 +164,16 @@ def ingest_pdf_folder(
 
     Files are listed and read by Spark's ``binaryFile`` source, pages are
     extracted on the executors by ``extract_pages`` (a file it cannot read goes
-    to the unreadable side table), and the rest is the same as for a table of
-    extracted pages.
+    to the unreadable side table with its error) and stored as table
+    ``extracted_pdf_pages``, so that each file is read once. The rest is the
+    same as for a table of extracted pages.
     """
     spark = wh.spark
     if extract_pages is doc_ops.pypdf_pages:
         import_module("pypdf")  # a missing library is an error of the job, not of the files
     listed = doc_ops.scan_document_files(spark, folder)
-    files = listed.withColumn("pages", doc_ops.pages_from_content("content", extract_pages)).drop("content", "source")
+    read = listed.select("path", "modified_at", "length", doc_ops.read_content("content", extract_pages).alias("read"))
+    files = wh.table(wh.overwrite(read.select("path", "modified_at", "length", "read.*"), PAGES_TABLE))
     return ingest_documents(wh, files, folder=_as_listed_prefix(listed, folder), size=size, overlap=overlap)
 
 
@@ -224,3 +227,8 @@ def ingested_keyword_search(spark: SparkSession, data_dir: str, keyword: str = "
     """Freshly ingested chunks of 20 or more characters that mention ``keyword``, ignoring case."""
     chunks = chunk_documents(spark, data_dir)
     return chunk_ops.keyword_search(chunk_ops.rag_ready_chunks(chunks), keyword)
+
+
+def document_ingest_report(spark: SparkSession, data_dir: str, folder: str = FOLDER) -> DataFrame:
+    """What became of every landed file, with its pages, chunks and, if it could not be read, the reason."""
+    return doc_ops.ingest_report(_files(spark, data_dir), folder)

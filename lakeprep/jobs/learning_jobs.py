@@ -10,7 +10,7 @@ from lakeprep.functions.text import search_text, strip_whitespace
 from lakeprep.jobs.common import sql_lower, sql_whitespace_chars, table, warehouse
 from lakeprep.operators.history import changes
 from lakeprep.operators.median import exact_median
-from lakeprep.sinks.changes import compact_files, data_files, erase_rows, merge_latest
+from lakeprep.sinks.changes import compact_files, data_files, erase_rows, merge_latest, within
 from lakeprep.sinks.warehouse import Warehouse
 from lakeprep.sources.json_lines import json_object, parse_json_lines
 
@@ -245,3 +245,50 @@ FROM stays s LEFT JOIN topic_events e ON e.learner_id = s.id AND {_sql_cleaned('
   AND e.event_time >= s.seen_at AND (s.until IS NULL OR e.event_time < s.until)
 GROUP BY ALL
 """
+
+
+def refresh_daily_activity(wh: Warehouse, delivered: DataFrame, name: str = "daily_activity") -> None:
+    """Bring the table of daily activity up to date with newly delivered events, however late they are.
+
+    Each delivery is kept as its distinct learners and topics per date, in a
+    table of its own. Only the dates that it touches are counted again, over all
+    deliveries so far; other dates keep their files. Repeating a delivery
+    changes nothing.
+    """
+    done = F.coalesce(cleaned("status") == "completed", F.lit(False))
+    pairs = delivered.groupBy("learner_id", cleaned("topic").alias("topic"), utc_date("event_time").alias("event_date")).agg(
+        F.max(done).alias("completed"), F.max(F.trunc(utc_date("arrived_at"), "month")).alias("delivered_in"))
+    wh.create_table(name, "active_learners BIGINT, completed_topics BIGINT, refreshed_by DATE, event_date DATE", partition_by=("event_date",))
+    touched = [tuple(r) for r in delivered.select(utc_date("event_time")).distinct().collect()]
+    if not touched:
+        return
+    pairs_table = wh.append(pairs, f"{wh.name(name).table}_pairs", partition_by=("event_date",))
+    days = wh.table(pairs_table).filter(within(["event_date"], touched)).groupBy("event_date").agg(
+        F.count_distinct("learner_id").alias("active_learners"),
+        F.count_distinct(F.when(F.col("completed"), F.struct("learner_id", "topic"))).alias("completed_topics"),
+        F.max("delivered_in").alias("refreshed_by"),
+    )
+    wh.replace_partitions(days, name, touched, operation="refresh")
+
+
+def daily_activity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active learners and completed topics per day, kept right from monthly deliveries with late events."""
+    events = table(spark, data_dir, EVENTS)
+    wh = warehouse(spark, "daily_activity")
+    month = F.trunc(utc_date("arrived_at"), "month")
+    for row in events.select(month.alias("month")).distinct().orderBy("month").collect():
+        refresh_daily_activity(wh, events.filter(month == F.lit(row["month"])))
+    return wh.table("daily_activity").select("event_date", "active_learners", "completed_topics", "refreshed_by")
+
+
+DAILY_ACTIVITY_REFRESH_SQL = f"""
+WITH e AS (
+  SELECT learner_id, {_sql_cleaned('topic')} AS topic, {_sql_cleaned('status')} AS status,
+         CAST(timezone('UTC', event_time) AS DATE) AS event_date,
+         CAST(date_trunc('month', timezone('UTC', arrived_at)) AS DATE) AS month
+  FROM topic_events
+)
+SELECT event_date, count(DISTINCT learner_id) AS active_learners,
+       count(DISTINCT {{'l': learner_id, 't': topic}}) FILTER (WHERE status = 'completed') AS completed_topics, max(month) AS refreshed_by
+FROM e GROUP BY event_date
+"""

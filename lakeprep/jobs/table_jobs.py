@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeprep.jobs.common import SCHEMA, table, warehouse
 from lakeprep.jobs.event_jobs import EVENT_COLUMNS
+from lakeprep.sinks.versions import restore_version, write_version
 from lakeprep.sources.tables import scan_path as read_folder
 
 EVENTS = "topic_events"
@@ -201,3 +202,17 @@ def scan_path(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataF
 
 
 SCAN_PATH_SQL = ALL_EVENTS_SQL
+
+
+def restore_overwritten_table(spark: SparkSession, data_dir: str, name: str = "restored_events") -> DataFrame:
+    """The feed after a mistaken overwrite by one flow's rows was undone."""
+    events, early = _events(spark, data_dir), F.col("arrived_at") < F.lit(SPLIT_AT).cast("timestamp")
+    wh = warehouse(spark, "restore_overwritten_table")
+    write_version(wh, events.filter(early), name, "overwrite")
+    good = write_version(wh, events.filter(~early), name)
+    write_version(wh, events.filter("flow = 'bulk_import'"), name, "overwrite")
+    restore_version(wh, name, good)
+    return wh.table(name).select(*EVENT_COLUMNS)
+
+
+RESTORE_OVERWRITTEN_TABLE_SQL = ALL_EVENTS_SQL

@@ -84,32 +84,40 @@ def scan_document_files(spark: SparkSession, folder: str, suffix: str = DEFAULT_
     )
 
 
-def pages_from_content(
-    content: Column | str,
-    extract_pages: Callable[[bytes], list[str | None]],
-) -> Column:
-    """Page texts of each file's bytes, via a caller-supplied extractor.
+def read_content(content: Column | str, extract_pages: Callable[[bytes], list[str | None]]) -> Column:
+    """``struct(pages, error)`` of each file's bytes, via a caller-supplied extractor.
 
     The extractor runs in Arrow batches on the executors. A file it cannot read
-    gives NULL pages, so one bad file does not stop the job. A library that is
-    missing on an executor does.
+    gives NULL pages and what went wrong, so one bad file does not stop the job.
+    A library that is missing on an executor does.
     """
 
-    @F.pandas_udf(T.ArrayType(T.StringType()))
-    def _pages(blobs: pd.Series) -> pd.Series:
+    @F.pandas_udf("pages ARRAY<STRING>, error STRING")
+    def _read(blobs: pd.Series) -> pd.DataFrame:
         def one(b):
             if b is None:
-                return None
+                return None, "the file has no content"
             try:
-                return list(extract_pages(bytes(b)))
+                return list(extract_pages(bytes(b))), None
             except ImportError:
                 raise
-            except Exception:
-                return None
+            except Exception as exc:
+                return None, f"{type(exc).__name__}: {exc}"
 
-        return blobs.map(one)
+        return pd.DataFrame([one(b) for b in blobs], columns=["pages", "error"], dtype=object)
 
-    return _pages(F.col(content) if isinstance(content, str) else content)
+    return _read(F.col(content) if isinstance(content, str) else content)
+
+
+def pages_from_content(content: Column | str, extract_pages: Callable[[bytes], list[str | None]]) -> Column:
+    """Page texts of each file's bytes, NULL for a file that the extractor cannot read."""
+    return read_content(content, extract_pages)["pages"]
+
+
+def read_error(files: DataFrame) -> Column:
+    """Why a file has no pages: the extractor's error if the listing holds it in a column ``error``."""
+    missing = F.lit("the extractor returned no pages")
+    return F.coalesce(F.nullif("error", F.lit("")), missing) if "error" in files.columns else missing
 
 
 def pypdf_pages(data: bytes) -> list[str | None]:
@@ -133,9 +141,9 @@ def join_pages(pages: Column | str) -> Column:
 
 
 def extract_text(listed: DataFrame) -> Extracted:
-    """One ``(source, text)`` per readable file; unreadable files (NULL pages) go to a side output."""
+    """One ``(source, text)`` per readable file; unreadable files (NULL pages) go to a side output with their error."""
     docs = listed.filter(F.col("pages").isNotNull()).select("source", join_pages("pages").alias("text"))
-    bad = listed.filter(F.col("pages").isNull()).select("path")
+    bad = listed.filter(F.col("pages").isNull()).select("path", read_error(listed).alias("error"))
     return Extracted(docs, bad)
 
 
@@ -180,3 +188,29 @@ def prepare_documents(
     documents = assemble_documents(extracted.documents, fallback_text)
     chunks = chunk_documents(documents, size, overlap)
     return Ingested(listed, extracted.documents, extracted.unreadable, documents, chunks)
+
+
+def ingest_report(files: DataFrame, folder: str = DEFAULT_FOLDER, size: int = DEFAULT_SIZE, overlap: int = DEFAULT_OVERLAP) -> DataFrame:
+    """What became of each landed file: ``path, outcome, page_count, blank_pages, chunk_count, error``.
+
+    The outcome is ``skipped`` (not a document of the folder), ``unreadable``
+    (see ``error``), ``no_text`` or ``loaded``. Only the chunks' number per file
+    is joined to the files, not their texts.
+    """
+    text = strip_whitespace(join_pages("pages"))
+    outcome = (
+        F.when(~in_folder("path", folder), "skipped").when(F.col("pages").isNull(), "unreadable")
+        .when(F.length(text) == 0, "no_text").otherwise("loaded")
+    )
+    judged = files.withColumn("outcome", outcome)
+    loaded = judged.filter("outcome = 'loaded'").select(F.col("path").alias("source"), text.alias("text"))
+    chunks = chunk_documents(loaded, size, overlap).groupBy(F.col("source").alias("path")).agg(F.count(F.lit(1)).alias("chunks"))
+    read = F.col("outcome").isin("no_text", "loaded")
+    blank = F.filter("pages", lambda page: F.length(strip_whitespace(F.coalesce(page, F.lit("")))) == 0)
+    facts = judged.select(
+        "path", "outcome",
+        F.when(read, F.size("pages")).cast("bigint").alias("page_count"),
+        F.when(read, F.size(blank)).cast("bigint").alias("blank_pages"),
+        F.when(F.col("outcome") == "unreadable", read_error(files)).alias("error"),
+    )
+    return facts.join(chunks, "path", "left").select("path", "outcome", "page_count", "blank_pages", F.coalesce("chunks", F.lit(0)).alias("chunk_count"), "error")

@@ -23,11 +23,12 @@ def bucket_of(*columns: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(buckets)).cast("int")
 
 
-def _within(columns: list[str], touched: list[tuple]) -> Column:
+def within(columns: list[str], touched: list[tuple]) -> Column:
     """Rows of the given partitions, as a filter that prunes all others."""
     if len(columns) == 1:
-        return F.col(columns[0]).isin([v[0] for v in touched])
-    each = (reduce(Column.__and__, (F.col(c) == F.lit(v) for c, v in zip(columns, values, strict=True))) for values in touched)
+        named = F.col(columns[0]).isin([v for v, in touched if v is not None])
+        return named | F.col(columns[0]).isNull() if (None,) in touched else named
+    each = (reduce(Column.__and__, (F.col(c).eqNullSafe(F.lit(v)) for c, v in zip(columns, values, strict=True))) for values in touched)
     return reduce(Column.__or__, each, F.lit(False))
 
 
@@ -49,7 +50,7 @@ def merge_latest(wh: Warehouse, rows: DataFrame, name, keys: tuple[str, ...], ne
         return
     touched = [tuple(r) for r in delivered.select(BUCKET).distinct().collect()]
     if touched:
-        stored = wh.table(name).filter(_within([BUCKET], touched))
+        stored = wh.table(name).filter(within([BUCKET], touched))
         wh.replace_partitions(latest(stored.unionByName(delivered)), name, touched, operation="merge")
 
 
@@ -63,7 +64,7 @@ def erase_rows(wh: Warehouse, name, matches: Column) -> int:
     found = table.filter(matches).groupBy(*columns).agg(F.count(F.lit(1)).alias("removed")).collect()
     touched = [tuple(r)[:-1] for r in found]
     if touched:
-        kept = table.filter(_within(columns, touched)).filter(~F.coalesce(matches, F.lit(False)))
+        kept = table.filter(within(columns, touched)).filter(~F.coalesce(matches, F.lit(False)))
         wh.replace_partitions(kept, name, touched, operation="erase")
     return sum(r["removed"] for r in found)
 
@@ -87,7 +88,7 @@ def compact_files(wh: Warehouse, name, most_bytes: int = 128 << 20) -> int:
     touched = [tuple(r)[:-1] for r in crowded]
     if not touched:
         return 0
-    old = wh.table(name).filter(_within(columns, touched))
+    old = wh.table(name).filter(within(columns, touched))
     sizes = wh.spark.createDataFrame(crowded, "struct<" + ", ".join(f"`{c}`: {old.schema[c].dataType.simpleString()}" for c in columns) + ", _files: bigint>")
     dealt = old.join(F.broadcast(sizes), columns).withColumn("_file", F.pmod(F.xxhash64(*old.columns), "_files"))
     wh.replace_partitions(dealt.repartition(*columns, "_file"), name, touched, operation="compact", expected=tuple(old.agg(*checksum(old.columns)).first()))

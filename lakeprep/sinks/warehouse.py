@@ -37,6 +37,16 @@ HISTORY_SCHEMA = (
 )
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of NULL
+
+
+def _partition_text(value) -> str:
+    """A partition value as folder names spell it."""
+    if value is None:
+        return NULL_PARTITION
+    return str(value).lower() if isinstance(value, bool) else str(value)
+
+
 def quote_ident(part: str) -> str:
     return "`" + part.replace("`", "``") + "`"
 
@@ -428,8 +438,8 @@ class Warehouse:
         if expected is not None and found != tuple(expected):
             delete_tree(self.spark, location)
             raise ValueError(f"{n}: {found[0]} rows with checksum {found[1]} were written, expected {expected}")
-        specs = {tuple(map(str, values)): self._partition(columns, values) for values in touched}
-        filled = self._partition_folders(location, columns) if found[0] else {}
+        specs = {tuple(map(_partition_text, values)): self._partition(columns, values) for values in touched}
+        filled = self.partition_folders(location, columns) if found[0] else {}
         there = {tuple(unquote(part.split("=", 1)[1]) for part in row.partition.split("/")) for row in self.spark.sql(f"SHOW PARTITIONS {n.sql}").collect()}
         add = [f"{specs[v]} LOCATION {quote_literal(filled[v])}" for v in specs if v in filled and v not in there]
         drop = [specs[v] for v in specs if v in there and v not in filled]
@@ -453,9 +463,28 @@ class Warehouse:
 
     @staticmethod
     def _partition(columns: list[str], values: tuple) -> str:
-        return "PARTITION (" + ", ".join(f"{quote_ident(c)} = {quote_literal(str(v))}" for c, v in zip(columns, values, strict=True)) + ")"
+        texts = ("NULL" if _partition_text(v) == NULL_PARTITION else quote_literal(_partition_text(v)) for v in values)
+        return "PARTITION (" + ", ".join(f"{quote_ident(c)} = {t}" for c, t in zip(columns, texts, strict=True)) + ")"
+
+    def add_partitions(self, name, folders: dict[tuple, str]) -> None:
+        """Register folders as partitions, by their values; a partition that is there keeps its folder."""
+        n = self.name(name)
+        columns = self.partition_columns(n)
+        if folders:
+            added = " ".join(f"{self._partition(columns, v)} LOCATION {quote_literal(path)}" for v, path in folders.items())
+            self.spark.sql(f"ALTER TABLE {n.sql} ADD IF NOT EXISTS {added}")
+        self.spark.sql(f"REFRESH TABLE {n.sql}")
+
+    def rename(self, old, new) -> None:
+        """Give a table the name of another one, whose catalog entry goes; all files stay."""
+        old, new = self.name(old), self.name(new)
+        self.spark.sql(f"DROP TABLE IF EXISTS {new.sql}")
+        self.spark.sql(f"ALTER TABLE {old.sql} RENAME TO {quote_ident(new.schema)}.{quote_ident(new.table)}")
+        for known in (self._locations, self._partitions, self._providers):
+            known[new] = known.pop(old)
+        self._locations[old] = None
 
-    def _partition_folders(self, location: str, columns: list[str]) -> dict[tuple, str]:
+    def partition_folders(self, location: str, columns: list[str]) -> dict[tuple, str]:
         """The folders that a partitioned write made, by their partition values."""
         found = {(): location}
         for _ in columns:
@@ -487,6 +516,7 @@ class Warehouse:
         columns: str | T.StructType,
         fmt: str | None = None,
         partition_by: tuple[str, ...] = (),
+        location: str | None = None,
     ) -> TableName:
         """Create an empty table with declared columns at its location, if missing.
 
@@ -504,10 +534,13 @@ class Warehouse:
         stmt = f"CREATE TABLE {n.sql} ({columns}) USING {fmt or self.fmt}"
         if partition_by:
             stmt += " PARTITIONED BY (" + ", ".join(quote_ident(c) for c in partition_by) + ")"
-        stmt += f" LOCATION {quote_literal(self.location(n))}"
-        self.spark.sql(stmt)
-        self.note_registered(n, self.location(n), tuple(partition_by))
-        self._written.add(_norm(self.location(n)))
+        location = location or self.location(n)
+        made = not path_exists(self.spark, location)
+        self.spark.sql(f"{stmt} LOCATION {quote_literal(location)}")
+        self.note_registered(n, location, tuple(partition_by))
+        self._providers[n] = (fmt or self.fmt).lower()
+        if made:
+            self._written.add(_norm(location))
         return n
 
     def insert(self, df: DataFrame, name, flow: str | None = None) -> TableName:
@@ -556,10 +589,6 @@ class Warehouse:
             if files.exists(folder) and not len(files.listStatus(folder)):
                 files.delete(folder, False)
 
-    def note_written(self, location: str) -> None:
-        """Record a folder that a stream made for one of this warehouse's tables."""
-        self._written.add(_norm(location))
-
     # -- inspection ----------------------------------------------------------
     def tables(self, schema: str | None = None, catalog: str | None = None) -> DataFrame:
         """Tables of one namespace: ``schema_name, table_name``."""

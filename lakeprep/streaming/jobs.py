@@ -127,7 +127,7 @@ def ingest_document_stream(
         [T.StructField("chunk_id", T.LongType()), T.StructField("source", T.StringType()),
          T.StructField("text", T.StringType())]
     )
-    bad_schema = T.StructType([T.StructField("path", T.StringType())])
+    bad_schema = T.StructType([T.StructField("path", T.StringType()), T.StructField("error", T.StringType())])
 
     written = {"chunks": 0, "unreadable": 0}
 

@@ -15,6 +15,8 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable
+from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,10 +24,11 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeprep.session import path_exists
-from lakeprep.sinks.warehouse import SchemaChangeError, TableName, Warehouse, quote_ident, quote_literal
+from lakeprep.sinks.warehouse import SchemaChangeError, TableName, Warehouse
 
 FLOW_PATTERN = re.compile(r"^[A-Za-z0-9_\-]+$")
 LINEAGE_COLUMNS = ("flow_id", "batch_id")
+_CATALOG = Lock()  # several flows may create or widen one table at once
 
 
 def checkpoint_location(wh: Warehouse, name, flow: str, checkpoint_root: str | None = None) -> str:
@@ -54,20 +57,25 @@ def write_batch(
 ) -> int:
     """Write one micro-batch to its own folder, replacing an earlier attempt of the same batch.
 
-    With partition columns, the rows are rebalanced on them first, so each
-    partition value gets about one file, while adaptive execution still splits
-    a large value across tasks.
+    The batch's partitions are registered before it counts as done, so no row is
+    lost to readers if the job stops afterwards, and earlier batches are not
+    listed again. With partition columns, the rows are rebalanced on them first,
+    so each partition value gets about one file, while adaptive execution still
+    splits a large value across tasks.
     """
+    n = register_streamed_table(wh, name, df.schema, partition_by, fmt)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     obs = Observation()
-    writer = df.observe(obs, F.count(F.lit(1)).alias("num_rows")).write.format(fmt or wh.fmt).mode("overwrite")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("num_rows")).write.format(wh.table_format(n)).mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if not path_exists(wh.spark, wh.location(name)):
-        wh.note_written(wh.location(name))
-    writer.save(batch_location(wh, name, flow, batch_id))
-    return int(obs.get["num_rows"])
+    location = batch_location(wh, n, flow, batch_id)
+    writer.save(location)
+    rows = int(obs.get["num_rows"])
+    folders = wh.partition_folders(location, list(partition_by)) if rows else {}
+    wh.add_partitions(n, {(flow, batch_id, *values): path for values, path in folders.items()})
+    return rows
 
 
 def register_streamed_table(
@@ -77,38 +85,59 @@ def register_streamed_table(
     partition_by: tuple[str, ...] = (),
     fmt: str | None = None,
 ) -> TableName:
-    """Register a flow/batch-partitioned table with an explicit schema and recover its partitions.
+    """Create a flow/batch-partitioned table if it is missing; an existing one gains the columns that it lacks.
 
-    An existing table gains the columns that it lacks.
+    Batches that lie in the table's folder, though the catalog does not know
+    the table, are registered with it.
     """
     n = wh.name(name)
-    wh.create_schema(n.schema, catalog=n.catalog)
-    data = [f for f in schema.fields if f.name not in partition_by and f.name not in LINEAGE_COLUMNS]
-    parts = [T.StructField("flow_id", T.StringType()), T.StructField("batch_id", T.LongType())]
-    parts += [schema[c] for c in partition_by]
-    cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in data + parts)
-    part_names = ", ".join(quote_ident(f.name) for f in parts)
-    if not wh.exists(n):
-        wh.spark.sql(f"DROP TABLE IF EXISTS {n.sql}")
-        wh.spark.sql(
-            f"CREATE TABLE {n.sql} ({cols}) USING {fmt or wh.fmt} "
-            f"PARTITIONED BY ({part_names}) LOCATION {quote_literal(wh.location(n))}"
-        )
-        wh.note_registered(n, wh.location(n), tuple(f.name for f in parts))
-    else:
-        wh.add_columns(schema, n)
-    # A flow that has not delivered any batch yet leaves no folder: the table is empty.
-    if path_exists(wh.spark, wh.location(n)):
-        wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
-    wh.spark.sql(f"REFRESH TABLE {n.sql}")
+    with _CATALOG:
+        if wh.exists(n):
+            wh.add_columns(schema, n)
+        else:
+            earlier = path_exists(wh.spark, wh.location(n))
+            wh.create_table(n, _layout(schema, partition_by), fmt, (*LINEAGE_COLUMNS, *partition_by))
+            if earlier:
+                wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
+        wh.spark.sql(f"REFRESH TABLE {n.sql}")
     return n
 
 
+def _layout(schema: T.StructType, partition_by: tuple[str, ...]) -> T.StructType:
+    data = [f for f in schema.fields if f.name not in partition_by and f.name not in LINEAGE_COLUMNS]
+    lineage = [T.StructField("flow_id", T.StringType()), T.StructField("batch_id", T.LongType())]
+    return T.StructType([*data, *lineage, *(schema[c] for c in partition_by)])
+
+
 def check_streamable(wh: Warehouse, name, partition_by: tuple[str, ...] = ()) -> None:
-    """Refuse a table of another layout before a stream has taken any input for it."""
+    """Refuse a table with other partition columns before a stream has taken any input for it."""
     n = wh.name(name)
-    if wh.exists(n) and wh.partition_columns(n) != [*LINEAGE_COLUMNS, *partition_by]:
-        raise SchemaChangeError(f"{n} is partitioned by {wh.partition_columns(n)}; a stream needs {[*LINEAGE_COLUMNS, *partition_by]}")
+    if wh.exists(n) and wh.partition_columns(n) not in ([*LINEAGE_COLUMNS, *partition_by], list(partition_by)):
+        raise SchemaChangeError(f"{n} is partitioned by {wh.partition_columns(n)}, the stream by {list(partition_by)}")
+
+
+def adopt_batch_table(wh: Warehouse, name) -> None:
+    """Let streams append to a table that batches wrote; a streamed table stays as it is.
+
+    The table is registered anew with the lineage columns. Its files stay where
+    they are, as batch 0 of flow ``batch``. Later batch deliveries go through
+    ``append_batch``.
+    """
+    n = wh.name(name)
+    parts = wh.partition_columns(n)
+    if parts[:2] == list(LINEAGE_COLUMNS):
+        return
+    if parts:
+        folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+        found = {tuple(r)[:-1]: unquote(r["folder"]) for r in wh.table(n).select(*parts, folder.alias("folder")).distinct().collect()}
+    else:
+        found = {(): wh.registered_location(n)}
+    schema, fmt = wh.table(n).schema, wh.table_format(n)
+    streamed = TableName(n.catalog, n.schema, f"{n.table}__streamed")
+    wh.spark.sql(f"DROP TABLE IF EXISTS {streamed.sql}")
+    wh.create_table(streamed, _layout(schema, tuple(parts)), fmt, (*LINEAGE_COLUMNS, *parts), location=wh.location(n))
+    wh.add_partitions(streamed, {("batch", 0, *values): path for values, path in found.items()})
+    wh.rename(streamed, n)
 
 
 def start_flow(
@@ -130,8 +159,10 @@ def start_flow(
     """
     _check_flow(flow)
     check_streamable(wh, name, partition_by)
-    if checked and wh.exists(name):
-        wh.check_columns(stream.schema, wh.name(name))
+    if wh.exists(name):
+        if checked:
+            wh.check_columns(stream.schema, wh.name(name))
+        adopt_batch_table(wh, name)
 
     def _write(batch: DataFrame, batch_id: int) -> None:
         n = write_batch(wh, batch, name, flow, batch_id, partition_by, fmt)
@@ -215,10 +246,7 @@ def append_batch(wh: Warehouse, df: DataFrame, name, flow: str, fmt: str | None
     """
     _check_flow(flow)
     n = wh.name(name)
-    wh.add_columns(df.schema, n)
     parts = [c for c in wh.partition_columns(n) if c not in LINEAGE_COLUMNS]
     rows = write_batch(wh, df, n, flow, int(time.time() * 1000), tuple(parts), fmt)
-    wh.spark.sql(f"ALTER TABLE {n.sql} RECOVER PARTITIONS")
-    wh.spark.sql(f"REFRESH TABLE {n.sql}")
     wh.record_write(n, "append", flow, rows, table_name=n.table)
     return n

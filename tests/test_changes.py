@@ -46,13 +46,13 @@ def test_overwriting_a_created_an_inserted_and_a_streamed_table_keeps_the_new_ro
         assert stored_rows(spark, wh, name).count() == 2
 
 
-def test_a_stream_into_a_batch_table_is_refused_before_it_takes_input(spark, wh, scratch):
-    wh.overwrite(spark.range(1), "batch_table")
+def test_a_stream_with_other_partitions_is_refused_before_it_takes_input(spark, wh, scratch):
+    wh.overwrite(spark.range(1).withColumn("part", F.lit(1)), "batch_table", partition_by=("part",))
     spark.range(5).write.parquet(scratch + "/landing/1")
     stream = spark.readStream.schema("id BIGINT").option("recursiveFileLookup", "true").parquet(scratch + "/landing")
     with pytest.raises(SchemaChangeError):
         stream_to_table(wh, stream, "batch_table", "f", checkpoint_root=scratch + "/checkpoints")
-    assert rows(wh.table("batch_table")) == [(0,)]
+    assert rows(wh.table("batch_table")) == [(0, 1)]
     wh.drop("batch_table")
     stream_to_table(wh, stream, "batch_table", "f", checkpoint_root=scratch + "/checkpoints")
     assert wh.table("batch_table").count() == 5
@@ -135,4 +135,12 @@ def test_document_sync_follows_new_changed_and_deleted_files(spark, wh):
         sync_documents(wh, spark.createDataFrame(second, schema), run=run)
         got = rows(wh.table("synced_pdf_chunks").select("source", "chunk_id", "text", "loaded_run"))
         assert got == [("changed.pdf", 0, "short", 2), ("new.pdf", 0, "fresh", 2), ("same.pdf", 0, "one", 1)]
-    assert rows(wh.table("unreadable_pdf_files")) == [("/lake/raw/pdfs/broken.pdf",)]
+    assert rows(wh.table("unreadable_pdf_files").select("path")) == [("/lake/raw/pdfs/broken.pdf",)]
+
+
+def test_erasure_reaches_rows_without_a_partition_value(spark, scratch):
+    wh = Warehouse(spark, scratch, schema="null_parts", new=True)
+    rows = [(1, None), (2, None), (3, True), (1, True), (1, False)]
+    wh.overwrite(spark.createDataFrame(rows, "id INT, part BOOLEAN"), "t", partition_by=("part",))
+    assert erase_rows(wh, "t", F.col("id") == 1) == 3
+    assert sorted(r.id for r in wh.table("t").collect()) == [2, 3]

@@ -91,7 +91,7 @@ def test_folder_of_pdf_files_is_ingested_from_bytes(spark, scratch):
     result = ingest_pdf_folder(wh, folder, pages)
     got = sorted((r.chunk_id, r.source, r.text[:9]) for r in result.chunks.collect())
     assert got == [(0, "a.pdf", "x" * 9), (0, "b.pdf", "short one"), (1, "a.pdf", "x" * 9), (2, "a.pdf", "x" * 9)]
-    assert [os.path.basename(r.path) for r in result.unreadable.collect()] == ["c.pdf"]
+    assert [(os.path.basename(r.path), r.error) for r in result.unreadable.collect()] == [("c.pdf", "ValueError: unreadable")]
 
 
 def test_folder_without_pdfs_gives_the_fallback_document(spark, scratch):
@@ -105,3 +105,33 @@ def test_folder_without_pdfs_gives_the_fallback_document(spark, scratch):
     result = ingest_pdf_folder(wh, folder, lambda data: [data.decode()])
     assert [(r.chunk_id, r.source) for r in result.chunks.collect()] == [(0, "sample.txt")]
     assert result.unreadable.count() == 0
+
+
+def test_report_accounts_for_every_landed_file(spark):
+    files = spark.createDataFrame([
+        ("/lake/raw/pdfs/a.pdf", ["x" * 1000, None, " 　"], None),
+        ("/lake/raw/pdfs/blank.pdf", ["\n", ""], None),
+        ("/lake/raw/pdfs/none.pdf", [], None),
+        ("/lake/raw/pdfs/broken.pdf", None, "PdfReadError: no trailer"),
+        ("/lake/raw/pdfs/silent.pdf", None, ""),
+        ("/lake/raw/pdfs/archive/a.pdf", None, "not asked for"),
+    ], "path STRING, pages ARRAY<STRING>, error STRING")
+    assert {r.path.removeprefix("/lake/raw/pdfs/"): tuple(r)[1:] for r in docs.ingest_report(files).collect()} == {
+        "a.pdf": ("loaded", 3, 2, 3, None),
+        "blank.pdf": ("no_text", 2, 2, 0, None),
+        "none.pdf": ("no_text", 0, 0, 0, None),
+        "broken.pdf": ("unreadable", None, None, 0, "PdfReadError: no trailer"),
+        "silent.pdf": ("unreadable", None, None, 0, "the extractor returned no pages"),
+        "archive/a.pdf": ("skipped", None, None, 0, None),
+    }
+
+
+def test_report_agrees_with_the_chunks_of_all_files(spark, data_root):
+    from lakeprep.jobs import document_jobs
+
+    for size in ("sf0.001", "odd"):
+        report = document_jobs.document_ingest_report(spark, f"{data_root}/{size}").collect()
+        chunks = {r.source: r["count"] for r in document_jobs.chunk_documents(spark, f"{data_root}/{size}").groupBy("source").count().collect()}
+        assert {r.path.rsplit("/", 1)[1]: r.chunk_count for r in report if r.outcome == "loaded"} == chunks
+        assert all(bool(r.error) == (r.outcome == "unreadable") for r in report)
+        assert len(report) == spark.read.parquet(f"{data_root}/{size}/pdf_files.parquet").count()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakeprep.session import local_path
 from lakeprep.sinks.warehouse import SchemaChangeError, Warehouse
 from lakeprep.streaming import jobs as sj
-from lakeprep.streaming.sinks import checkpoint_location, fan_in, stream_to_table
+from lakeprep.streaming.sinks import append_batch, checkpoint_location, fan_in, stream_to_table
 
 SCHEMA = "event_id BIGINT, flow STRING, status STRING, event_time TIMESTAMP"
 T0 = dt.datetime(2026, 3, 1, 10, 0, tzinfo=dt.timezone.utc)
@@ -164,3 +164,68 @@ def test_stream_runs_are_recorded_in_the_write_history(spark, env):
     hist = [tuple(r) for r in wh.history("audited_stream").orderBy("version").select(
         "version", "operation", "flow", "num_rows").collect()]
     assert hist == [(0, "streaming_append", "f", 7), (1, "streaming_append", "f", 0)]
+
+
+def test_stream_continues_a_partitioned_batch_table(spark, env):
+    wh, folder = env
+    day = F.to_date("event_time").alias("day")
+    history = spark.createDataFrame([*events(range(5)), (5, "web_app", "started", None)], SCHEMA).select("*", day)
+    wh.overwrite(history, "joined", partition_by=("day",))
+    land(spark, folder, "0001", events(range(10, 13), hours=24) + [(13, "web_app", "started", None)])
+    dated = stream(spark, folder).select("*", day)
+    stream_to_table(wh, dated, "joined", flow="live", partition_by=("day",))
+    append_batch(wh, history.filter("event_id = 2"), "joined", flow="late")
+    stream_to_table(wh, dated, "joined", flow="live", partition_by=("day",))
+    assert table_ids(wh, "joined") == [0, 1, 2, 2, 3, 4, 5, 10, 11, 12, 13]
+    assert sorted(r[0] for r in wh.table("joined").filter("day IS NULL").select("event_id").collect()) == [5, 13]
+    assert {r.flow_id for r in wh.table("joined").select("flow_id").distinct().collect()} == {"batch", "live", "late"}
+
+
+def test_stream_continues_created_and_plain_batch_tables(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events(range(10, 13)))
+    rows = spark.createDataFrame(events(range(3)), SCHEMA)
+    wh.overwrite(rows, "plain")
+    wh.create_table("typed", rows.schema)
+    wh.insert(rows, "typed")
+    for name in ("plain", "typed"):
+        stream_to_table(wh, stream(spark, folder), name, flow="live")
+        assert table_ids(wh, name) == [0, 1, 2, 10, 11, 12]
+        wh.overwrite(rows, name)
+        assert table_ids(wh, name) == [0, 1, 2]
+
+
+def test_unfit_stream_is_refused_before_it_takes_input(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events(range(4)))
+    wh.overwrite(spark.createDataFrame(events([9]), SCHEMA), "strict", partition_by=("status",))
+    with pytest.raises(SchemaChangeError):
+        stream_to_table(wh, stream(spark, folder), "strict", flow="live")
+    with pytest.raises(SchemaChangeError):
+        stream_to_table(wh, stream(spark, folder).withColumn("event_id", F.col("event_id").cast("string")), "strict", flow="live", partition_by=("status",))
+    assert table_ids(wh, "strict") == [9]
+    stream_to_table(wh, stream(spark, folder), "strict", flow="live", partition_by=("status",))
+    assert table_ids(wh, "strict") == [0, 1, 2, 3, 9]
+
+
+def test_stream_gains_a_column_in_orc(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events(range(3)))
+    stream_to_table(wh, stream(spark, folder).drop("flow"), "wider", flow="live", fmt="orc")
+    land(spark, folder, "0002", events(range(3, 5)))
+    stream_to_table(wh, stream(spark, folder), "wider", flow="live")
+    assert sorted((r.event_id, r.flow) for r in wh.table("wider").collect()) == [(0, None), (1, None), (2, None), (3, "web_app"), (4, "web_app")]
+    assert wh.table_format("wider") == "orc"
+    with pytest.raises(SchemaChangeError):
+        stream_to_table(wh, stream(spark, folder).withColumn("flow", F.lit(1)), "wider", flow="live")
+
+
+def test_later_session_finds_the_batches_of_a_lost_catalog(spark, env):
+    wh, folder = env
+    land(spark, folder, "0001", events(range(3)))
+    stream_to_table(wh, stream(spark, folder), "kept", flow="live")
+    spark.sql(f"DROP TABLE {wh.name('kept').sql}")
+    later = Warehouse(spark, wh.root, schema="stream_test")
+    land(spark, folder, "0002", events([7]))
+    stream_to_table(later, stream(spark, folder), "kept", flow="live")
+    assert table_ids(later, "kept") == [0, 1, 2, 7]
