@@ -4,11 +4,12 @@ The words of every language are dealt into shards. Each shard gets an FM-index
 over word ids: its suffixes are sorted by their first words, and the word before
 each suffix (the Burrows-Wheeler transform) is stored. From it follows where the
 suffix that starts one word later stands, so the interval of a phrase can be
-extended by a word at either end. Phrases are counted in three passes: words,
-pairs of frequent words, then longer phrases all of whose pairs are frequent.
-After each pass the counts of all shards are summed. Frequent words go back to
-the shards that hold them, frequent pairs as a bitmap of fixed size, which may
-let a rare pair through but never hides a frequent one. No phrase can be
+extended by a word at either end. Phrases are counted in four passes: words,
+pairs of frequent words, triples of frequent pairs, then longer phrases all of
+whose triples are frequent. After each pass the counts of all shards are summed.
+Frequent words are stored with the shards that hold them; frequent pairs and
+triples go back as a bitmap of fixed size, which may let a rare one through but
+never hides a frequent one. No phrase can be
 frequent unless the shorter ones in it are, so none is lost.
 """
 
@@ -38,7 +39,7 @@ _PAIRS = "pair long, n long"
 #: Word ids of a phrase; -1 where it is shorter.
 _PLACES = [f"word_{k}" for k in range(MOST_WORDS)]
 _LONGER = ", ".join(f"{c} int" for c in [*_PLACES, "n"])
-#: A pair of word ids is one number; its remainder by this prime is its place in the bitmap (4 MB).
+#: A pair of word ids is one number. Remainders by this prime are places in the bitmap (4 MB).
 _PAIR = 1 << 31
 _BITS = 33_554_393
 
@@ -102,10 +103,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield index(lang)
 
 
-def _marked(index: pa.Table, known: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _marked(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The frequent word (else -1) that each suffix starts with, and where the suffix one word later stands."""
-    bwt = np.frombuffer(index.column("bwt")[0].as_buffer(), np.int32)
-    start, n, word = (known.column(c).to_numpy() for c in ("start", "n", "word"))
+    bwt = np.frombuffer(shard.column("bwt")[0].as_buffer(), np.int32)
+    start, n, word = (column.to_numpy() for column in shard.column("known")[0].values.flatten())
     marks = np.full(len(bwt), -1)
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     marks[np.repeat(start, n) + within] = np.repeat(word, n)
@@ -120,39 +121,53 @@ def _intervals(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return heads, np.diff(np.append(heads, len(words[0])))
 
 
-def _pairs(index: pa.Table, known: pa.Table) -> pa.Table:
+def _pairs(shard: pa.RecordBatch) -> pa.Table:
     """Pairs of frequent words in a shard."""
-    marks, after = _marked(index, known)
+    marks, after = _marked(shard)
     rows = np.flatnonzero((marks >= 0) & (marks[after] >= 0))
     pair = marks[rows] * _PAIR + marks[after[rows]]
     heads, n = _intervals(pair)
     return pa.table({"pair": pair[heads], "n": n})
 
 
-def _longer(index: pa.Table, known: pa.Table, frequent: np.ndarray) -> pa.Table:
-    """Phrases of three or more words in a shard whose pairs may all be frequent."""
-    marks, after = _marked(index, known)
-    both = (marks >= 0) & (marks[after] >= 0)
-    place = (marks[both] * _PAIR + marks[after[both]]) % _BITS
-    both[both] = frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1
-    marks, at = marks.astype(np.int32), np.flatnonzero(both)
-    words, found = [marks[at]], []
-    for length in range(2, MOST_WORDS + 1):
+def _longer(shard: pa.RecordBatch, frequent: np.ndarray, known: int, most: int) -> pa.Table:
+    """Phrases of ``known + 1`` to ``most`` words in a shard whose parts of ``known`` words may all be frequent."""
+    marks, after = _marked(shard)
+    place, whole, last = marks, marks >= 0, np.arange(len(marks))
+    for _ in range(known - 1):
+        last = after[last]
+        whole = whole & (marks[last] >= 0)
+        place = (place * _PAIR + marks[last]) % _BITS
+    whole &= (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    marks, at = marks.astype(np.int32), np.flatnonzero(whole)
+    words, last = [marks[at]], at
+    for _ in range(known - 1):
+        last = after[last]
+        words.append(marks[last])
+    found = []
+    for length in range(known + 1, most + 1):
         at = after[at]
-        words.append(marks[at])
-        if length > 2:
-            heads, n = _intervals(*words)
-            filled = [w[heads] for w in words] + [np.full(len(heads), -1, np.int32)] * (MOST_WORDS - length)
-            found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n.astype(np.int32)], strict=True))))
-        more = both[at]
-        at, words = at[more], [w[more] for w in words]
+        more = whole[at]
+        at, last = at[more], after[last[more]]
+        words = [*(w[more] for w in words), marks[last]]
+        heads, n = _intervals(*words)
+        filled = [w[heads] for w in words] + [np.full(len(heads), -1, np.int32)] * (MOST_WORDS - length)
+        found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n.astype(np.int32)], strict=True))))
     return pa.concat_tables(found)
 
 
-def _bitmap(pairs: DataFrame) -> np.ndarray:
-    """Which remainders the frequent pairs leave, joined from blocks of 4 KB."""
-    place = F.col("pair") % _BITS + 1
-    blocks = pairs.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+def _place(*words: Column) -> Column:
+    """The place of a phrase in the bitmap."""
+    place = words[0].cast("long")
+    for word in words[1:]:
+        place = (place * _PAIR + word) % _BITS
+    return place
+
+
+def _bitmap(places: DataFrame) -> np.ndarray:
+    """A bitmap with the bits of the column ``place`` set, joined from blocks of 4 KB."""
+    place = F.col("place") + 1
+    blocks = places.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((_BITS // (1 << 15) + 1, 1 << 12), np.uint8)
     for block, part in blocks.toLocalIterator():
         bits[block - 1] = np.frombuffer(bytes(part), np.uint8)
@@ -162,15 +177,20 @@ def _bitmap(pairs: DataFrame) -> np.ndarray:
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to five words that occur ``least`` times: ``lang, words, total``; and ``lang, n``, the words per language."""
     index = stored(texts.mapInArrow(_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "index")
-    shards = index.select("shard", "bwt")
     each = index.select("lang", "shard", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w")).select("lang", "shard", F.col("w.words").alias("name"), F.col("w.counts").alias("n"), F.col("w.starts").alias("start"))
     often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
     words = stored(numbered(stored(often(each, "lang", "name"), "words"), "lang", "name").withColumnRenamed("index", "word"), "words")
-    known = stored(each.join(words, ["lang", "name"]).select(F.col("shard").alias("holder"), "start", "n", "word"), "words")
-    counted = lambda step, schema: shards.groupBy("shard").cogroup(known.groupBy("holder")).applyInArrow(step, schema)
+    known = each.join(words, ["lang", "name"]).groupBy("shard").agg(F.collect_list(F.struct("start", "n", "word")).alias("known"))
+    shards = stored(index.select("shard", "bwt").join(known, "shard").select("bwt", "known"), "shards")
+
+    def counted(step, schema: str) -> DataFrame:
+        return shards.mapInArrow(lambda batches: (found for b in batches for k in range(b.num_rows) for found in step(b.slice(k, 1)).to_batches()), schema)
+
     pairs = stored(often(counted(_pairs, _PAIRS), "pair"), "pairs")
-    frequent = _bitmap(pairs)
-    longer = often(counted(lambda index, known: _longer(index, known, frequent), _LONGER), *_PLACES)
+    two = _bitmap(pairs.select((F.col("pair") % _BITS).alias("place")))
+    triples = stored(often(counted(lambda shard: _longer(shard, two, 2, 3), _LONGER), *_PLACES), "triples")
+    three = _bitmap(triples.select(_place(*map(F.col, _PLACES[:3])).alias("place")))
+    longer = triples.union(often(counted(lambda shard: _longer(shard, three, 3, MOST_WORDS), _LONGER), *_PLACES))
     split = pairs.select(F.array(F.shiftright("pair", 31), F.col("pair") % _PAIR).cast("array<int>").alias("ids"), "total")
     phrases = stored(split.union(longer.select(F.filter(F.array(*_PLACES), lambda w: w >= 0), "total")), "phrases")
     spelled = phrases.select("ids", "total", F.posexplode("ids").alias("at", "word")).join(words.select("lang", "word", "name"), "word")
