@@ -16,12 +16,16 @@ from lakeprep.session import new_workspace
 
 _BLOCK_BYTES = 1 << 20
 _BATCH_BYTES = 1 << 23
+#: For rows of a few MB. Spark reads up to 4,096 rows of a row group at once, and Parquet
+#: first looks at a row group's size after 100 rows, so both would hold hundreds of MB.
+#: Dictionaries would be tried anew, and mostly given up, in each of the small row groups.
+LARGE_ROWS = {"parquet.block.size": 1 << 23, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": "false"}
 _SPACE = re.compile(rb"[\x20\x09-\x0d]")
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back.
+def stored(df: DataFrame, label: str, options: dict[str, int | str] | None = None) -> DataFrame:
+    """Write ``df`` to the shared folder, with the given options of the Parquet writer, and read it back.
 
     This cuts the lineage: what is built on the result survives the loss of an
     executor without repeating the work behind it. Python workers get the rows
@@ -29,7 +33,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = new_workspace(df.sparkSession, label)
     with scoped_conf(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": _BATCH_BYTES}):
-        df.write.parquet(path)
+        df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

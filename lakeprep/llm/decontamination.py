@@ -20,10 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeprep.llm.common import stored, sums_between, text_bytes, word_blocks
+from lakeprep.llm.common import LARGE_ROWS, stored, sums_between, text_blocks, text_bytes
 from lakeprep.sources.tables import read_input
 
-_SEGMENT_WORDS = 1 << 18
+_SEGMENT_BYTES = 3 << 19
 _PHRASES_AT_ONCE = 1 << 17
 _CANDIDATES_AT_ONCE = 1 << 19
 #: Lower-cases A-Z and turns every other ASCII character but digits and letters into a space.
@@ -38,34 +38,51 @@ class _Vocabulary(dict):
         return number
 
 
-def _segment(name: str, ids: list, counts: list[int], vocabulary: _Vocabulary, codes: list[np.ndarray]) -> pa.RecordBatch:
-    words = np.concatenate([np.zeros(0, np.int32), *codes])
-    one = lambda values, kind: pa.array([pa.array(values, kind)], pa.list_(kind))
+def _words(text: bytes) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words between spaces, and where each begins. The text is read in parts of about 1 MB."""
+    words, begins, start = [], [np.zeros(0, np.int64)], 0
+    for block in text_blocks(text):
+        raw = np.frombuffer(block, np.uint8)
+        inside = raw != 32
+        edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
+        ends = np.cumsum(np.append(0, edges[1::2] - edges[::2]))
+        words.append(pa.LargeStringArray.from_buffers(len(ends) - 1, pa.py_buffer(ends), pa.py_buffer(raw[inside])))
+        begins.append(edges[::2] + start)
+        start += len(block)
+    return pa.chunked_array(words, pa.large_string()), np.concatenate(begins)
+
+
+def _segment(name: str, ids: list, texts: list[bytes]) -> pa.RecordBatch:
+    words, begins = _words(b" ".join(texts))
+    encoded = words.combine_chunks().dictionary_encode()
+    numbers = encoded.indices.to_numpy().astype(np.int64)
+    ends = np.cumsum([len(text) + 1 for text in texts])
+    # Sorting word and position as one number is several times faster than a stable sort by word.
+    positions = np.sort((numbers << 32) + np.arange(len(numbers))) & 0xFFFFFFFF
+    columns = [
+        pa.array(ids, pa.int64()), pa.array(np.diff(np.searchsorted(begins, ends), prepend=0), pa.int32()), encoded.dictionary.cast(pa.string()),
+        pa.array(np.bincount(numbers, minlength=len(encoded.dictionary)), pa.int32()), pa.array(positions, pa.int32()),
+    ]
     return pa.RecordBatch.from_arrays(
-        [
-            pa.array([name]), one(ids, pa.int64()), one(counts, pa.int32()), one(list(map(bytes.decode, vocabulary)), pa.string()),
-            one(np.bincount(words, minlength=len(vocabulary)).astype(np.int32), pa.int32()), one(np.argsort(words, kind="stable").astype(np.int32), pa.int32()),
-        ],
+        [pa.array([name]), *(pa.ListArray.from_arrays([0, len(column)], column) for column in columns)],
         ["segment", "doc_ids", "doc_words", "terms", "term_counts", "positions"],
     )
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per run of whole documents with about 262,000 words."""
-    task, number, total = TaskContext.get().partitionId(), 0, 0
-    ids, counts, vocabulary, codes = [], [], _Vocabulary(), []
+    """One row per run of whole documents with about 1.5 MB of text."""
+    task, number, size = TaskContext.get().partitionId(), 0, 0
+    ids, texts = [], []
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-            numbers = [np.fromiter(map(vocabulary.__getitem__, words), np.int32, len(words)) for words in word_blocks(text.translate(_FOLD))]
             ids.append(doc_id)
-            counts.append(sum(map(len, numbers)))
-            codes += numbers
-            total += counts[-1]
-            if total >= _SEGMENT_WORDS:
-                yield _segment(f"{task}-{number}", ids, counts, vocabulary, codes)
-                ids, counts, vocabulary, codes, number, total = [], [], _Vocabulary(), [], number + 1, 0
+            texts.append(text.translate(_FOLD))
+            size += len(text) + 1
+            if size >= _SEGMENT_BYTES:
+                yield _segment(f"{task}-{number}", ids, texts)
+                ids, texts, number, size = [], [], number + 1, 0
     if ids:
-        yield _segment(f"{task}-{number}", ids, counts, vocabulary, codes)
+        yield _segment(f"{task}-{number}", ids, texts)
 
 
 def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -74,7 +91,7 @@ def index_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are runs of digits, ASCII letters (lower-cased) and all non-ASCII
     characters. NULL and empty texts are listed as documents without words.
     """
-    return stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_segments, _SEGMENT), "positional-index")
+    return stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(_segments, _SEGMENT), "positional-index", LARGE_ROWS)
 
 
 @dataclass

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from lakeprep.llm import decontamination, mixing, pii, secrets, simhash, tokens
 from lakeprep.llm.common import word_count
+from lakeprep.session import local_path
 
 # Made up: odd texts, copies and ties.
 TEXTS = [None, "", " \n\t", "one", "one two", "One TWO three four", "one two three four", "a\x1cb \x85 c\xa0d", "İ J̌ ǰ ß é é", "it's we'll <|endoftext|> 12½", "x" * 70_000, "日本語 テスト, ok", "w " * 20_000]
@@ -94,6 +96,16 @@ def test_passages_with_an_inserted_word_are_found(spark, scratch):
     assert [r.doc_id for r in corpus_pipeline.drop_benchmark_leaks(spark, documents, scratch).collect()] == [3]
 
 
+def test_index_files_are_read_a_few_segments_at_a_time(spark):
+    words = F.transform(F.sequence(F.lit(1), F.lit(270_000)), lambda k: F.concat(F.lit("w"), k.cast("string")))
+    docs = spark.range(12, numPartitions=1).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    index = decontamination.index_documents(docs)
+    files = [pq.ParquetFile(local_path(f)).metadata for f in index.inputFiles()]
+    groups = [f.row_group(k) for f in files for k in range(f.num_row_groups)]
+    assert sum(g.num_rows for g in groups) == 12
+    assert max(g.total_byte_size for g in groups) < 16 << 20
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd, monkeypatch):
     monkeypatch.setattr(mixing, "_CELL_ROWS", 16)
     monkeypatch.setattr(mixing, "_FAN_IN", 3)
