@@ -216,7 +216,7 @@ def find_phrases(index: DataFrame, items: DataFrame, id_col: str = "item_id", te
     found = spark.createDataFrame([], _MATCH)
     for phrases in phrase_blocks(items, id_col, text_col, window):
         found = found.union(index.select("segment", "doc_words", "terms", "term_counts", "positions").mapInArrow(lambda rows, p=phrases: _search(rows, p, slack), _MATCH))
-    merged = found.groupBy("segment", "place").agg(
+    merged = stored(found, "matches").groupBy("segment", "place").agg(
         F.array_sort(F.flatten(F.collect_list(F.arrays_zip(F.col("starts").alias("start"), F.col("ends").alias("end"))))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("near_item_ids")))).alias("near_item_ids"),

@@ -106,6 +106,13 @@ def test_index_files_are_read_a_few_segments_at_a_time(spark):
     assert max(g.total_byte_size for g in groups) < 16 << 20
 
 
+def test_phrase_search_is_not_left_to_readers_of_its_result(spark):
+    frame = lambda name: spark.createDataFrame([(1, "one two three")], f"{name} long, text string")
+    found = decontamination.find_phrases(decontamination.index_documents(frame("doc_id")), frame("item_id"), window=2)
+    assert "MapInArrow" not in found._jdf.queryExecution().executedPlan().toString()
+    assert [(r.doc_id, r.item_ids) for r in found.collect()] == [(1, [1])]
+
+
 def test_mix_reaches_targets_and_repeats(spark, odd, monkeypatch):
     monkeypatch.setattr(mixing, "_CELL_ROWS", 16)
     monkeypatch.setattr(mixing, "_FAN_IN", 3)
