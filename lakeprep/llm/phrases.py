@@ -7,10 +7,10 @@ suffix that starts one word later stands, so the interval of a phrase can be
 extended by a word at either end. Phrases are counted in four passes: words,
 pairs of frequent words, triples of frequent pairs, then longer phrases all of
 whose triples are frequent. After each pass the counts of all shards are summed.
-Frequent words are stored with the shards that hold them; frequent pairs and
-triples go back as a bitmap of fixed size, which may let a rare one through but
-never hides a frequent one. No phrase can be
-frequent unless the shorter ones in it are, so none is lost.
+Frequent words are stored with the shards that hold them; what is frequent goes
+back as a bitmap of fixed size, which may let a rare word, pair or triple through
+but never hides a frequent one. No phrase can be frequent unless the shorter ones
+in it are, so none is lost.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
-from lakeprep.llm.common import numbered, stored, utf8
+from lakeprep.llm.common import LARGE_ROWS, numbered, stored, utf8
 from lakeprep.sources.tables import read_input
 
 MOST_WORDS = 5
@@ -81,6 +82,16 @@ def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, l
     return text[order - 1].astype(np.int32), encoded.dictionary, counts[1:], np.cumsum(counts)[:-1]
 
 
+def _packed(bwt: np.ndarray) -> bytes:
+    """Compressed word ids. First come the lowest bytes of all, then the next ones, which are mostly equal."""
+    return pa.compress(np.ascontiguousarray(bwt.view(np.uint8).reshape(-1, 4).T), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    with pa.CompressedInputStream(pa.BufferReader(data), "zstd") as stream:
+        return np.ascontiguousarray(np.frombuffer(stream.read(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index the words of each language in shards of about ``_SHARD_WORDS``."""
     held: dict[str, list] = {}
@@ -88,7 +99,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def index(lang: str) -> pa.RecordBatch:
         words, new_piece = zip(*held.pop(lang), strict=True)
         bwt, names, counts, starts = _index(pa.chunked_array(words), np.concatenate(new_piece))
-        row = [pa.array([lang]), pa.array([0]), pa.array([bwt.tobytes()]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in (names.cast(pa.string()), pa.array(counts), pa.array(starts)))]
+        row = [pa.array([lang]), pa.array([0]), pa.array([_packed(bwt)]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in (names.cast(pa.string()), pa.array(counts), pa.array(starts)))]
         return pa.RecordBatch.from_arrays(row, ["lang", "shard", "bwt", "words", "counts", "starts"])
 
     for batch in batches:
@@ -105,7 +116,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _marked(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The frequent word (else -1) that each suffix starts with, and where the suffix one word later stands."""
-    bwt = np.frombuffer(shard.column("bwt")[0].as_buffer(), np.int32)
+    bwt = _unpacked(shard.column("bwt")[0].as_buffer())
     start, n, word = (column.to_numpy() for column in shard.column("known")[0].values.flatten())
     marks = np.full(len(bwt), -1)
     within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -174,14 +185,24 @@ def _bitmap(places: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
+def _in_bitmap(place: Column, bits: np.ndarray) -> Column:
+    @arrow_udf("boolean")
+    def marked(places: pa.Array) -> pa.Array:
+        at = places.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return marked(place)
+
+
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to five words that occur ``least`` times: ``lang, words, total``; and ``lang, n``, the words per language."""
-    index = stored(texts.mapInArrow(_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "index")
+    index = stored(texts.mapInArrow(_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "index", LARGE_ROWS)
     each = index.select("lang", "shard", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w")).select("lang", "shard", F.col("w.words").alias("name"), F.col("w.counts").alias("n"), F.col("w.starts").alias("start"))
     often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
     words = stored(numbered(stored(often(each, "lang", "name"), "words"), "lang", "name").withColumnRenamed("index", "word"), "words")
-    known = each.join(words, ["lang", "name"]).groupBy("shard").agg(F.collect_list(F.struct("start", "n", "word")).alias("known"))
-    shards = stored(index.select("shard", "bwt").join(known, "shard").select("bwt", "known"), "shards")
+    place = F.pmod(F.xxhash64("lang", "name"), F.lit(_BITS))
+    known = each.filter(_in_bitmap(place, _bitmap(words.select(place.alias("place"))))).join(words, ["lang", "name"]).groupBy("shard").agg(F.collect_list(F.struct("start", "n", "word")).alias("known"))
+    shards = stored(index.select("shard", "bwt").join(known, "shard").select("bwt", "known"), "shards", LARGE_ROWS)
 
     def counted(step, schema: str) -> DataFrame:
         return shards.mapInArrow(lambda batches: (found for b in batches for k in range(b.num_rows) for found in step(b.slice(k, 1)).to_batches()), schema)

@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from lakeprep.llm import phrases
 
 SCHEMA = "text string, lang string, words string"
@@ -46,3 +49,11 @@ def test_phrases_equal_a_plain_count_over_many_shards(spark, monkeypatch):
 def test_no_texts_have_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).count() == 0
     assert phrases.collocations(spark.createDataFrame([("one two", "en", None)], SCHEMA)).count() == 0
+
+
+def test_stored_shards_take_few_bytes_a_word():
+    words = random.Random(4).choices([f"w{k}" for k in range(200)], k=50_000)
+    batch = pa.record_batch([pa.array(["en"]), pa.array([" ".join(words)])], ["lang", "text"])
+    (shard,) = phrases._shards(iter([batch]))
+    assert len(shard.column("bwt")[0].as_py()) < 2 * len(words)
+    assert np.array_equal(np.bincount(phrases._unpacked(shard.column("bwt")[0].as_buffer()))[1:], shard.column("counts")[0].values.to_numpy())
