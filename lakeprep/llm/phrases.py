@@ -29,6 +29,7 @@ from lakeprep.sources.tables import read_input
 
 MOST_WORDS = 5
 _SHARD_WORDS = 1 << 20
+_TEXT_BYTES = 1 << 20
 _GAP, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[list(b" \t")] = _GAP
@@ -45,22 +46,22 @@ _PAIR = 1 << 31
 _BITS = 33_554_393
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words in order, and for each whether a new piece begins with it."""
     raw, offsets = utf8(texts)
     kind = _KINDS[raw]
     inside = kind == 0
+    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
-    heads = offsets[:-1][offsets[:-1] < offsets[1:]]
     first[heads] = inside[heads]
     begins = np.flatnonzero(first)
-    breaks = np.cumsum(kind == _BREAK)
-    pieces = breaks[begins] + np.searchsorted(heads, begins, side="right") if len(begins) else begins
-    within = np.concatenate([[0], np.cumsum(inside)])
-    ends = np.append(within[begins], within[-1]).astype(np.int64)
-    column = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(ends), pa.py_buffer(_LOWER[raw[inside]]))
-    return column.dictionary_encode(), np.concatenate([[True], pieces[1:] != pieces[:-1]])[: len(begins)]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    lengths = np.flatnonzero(last) + 1 - begins
+    pieces = np.searchsorted(np.flatnonzero(kind == _BREAK), begins) + np.searchsorted(heads, begins, side="right")
+    column = pa.LargeStringArray.from_buffers(len(begins), pa.py_buffer(np.concatenate([[0], np.cumsum(lengths)])), pa.py_buffer(_LOWER[raw[inside]]))
+    return column, np.concatenate([[True], pieces[1:] != pieces[:-1]])[: len(begins)]
 
 
 def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
@@ -68,18 +69,19 @@ def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, l
 
     Id 0 stands between pieces. Suffixes are sorted by their first eight words.
     """
-    encoded = words.combine_chunks().dictionary_encode() if not isinstance(words, pa.DictionaryArray) else words
-    ids = encoded.indices.to_numpy().astype(np.int64) + 1
-    text = np.append(np.insert(ids, np.flatnonzero(new_piece), 0), 0)
+    encoded = words.combine_chunks().dictionary_encode()
+    ids = encoded.indices.to_numpy() + np.int32(1)
+    text = np.append(np.insert(ids, np.flatnonzero(new_piece), 0), np.int32(0))
     rank = text
     for step in (1, 2, 4):
-        later = np.concatenate([rank[step:], np.zeros(step, rank.dtype)])
-        order = np.argsort(rank * (later.max() + 1) + later, kind="stable")
-        key = (rank * (later.max() + 1) + later)[order]
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.concatenate([[0], key[1:] != key[:-1]]))
+        key = rank.astype(np.int64) * (int(rank.max()) + 1)
+        key[:-step] += rank[step:]
+        order = np.argsort(key, kind="stable")
+        key = key[order]
+        rank = np.empty_like(text)
+        rank[order] = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]), dtype=np.int32)
     counts = np.bincount(text, minlength=len(encoded.dictionary) + 1)
-    return text[order - 1].astype(np.int32), encoded.dictionary, counts[1:], np.cumsum(counts)[:-1]
+    return text[order - 1], encoded.dictionary, counts[1:], np.cumsum(counts)[:-1]
 
 
 def _packed(bwt: np.ndarray) -> bytes:
@@ -92,6 +94,14 @@ def _unpacked(data: pa.Buffer) -> np.ndarray:
         return np.ascontiguousarray(np.frombuffer(stream.read(), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Runs of whole texts of about ``_TEXT_BYTES``, so that neither the arrays of a step nor a shard grow with the batch."""
+    _, offsets = utf8(texts)
+    cuts = np.flatnonzero(np.diff(offsets[:-1] // _TEXT_BYTES)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)], strict=True):
+        yield texts.slice(start, end - start)
+
+
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Index the words of each language in shards of about ``_SHARD_WORDS``."""
     held: dict[str, list] = {}
@@ -104,12 +114,12 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for lang in batch.column(0).unique().to_pylist():
-            texts = batch.column(1).filter(pc.equal(batch.column(0), lang))
-            words, new_piece = _words(texts)
-            if len(words):
-                held.setdefault(lang, []).append((words.dictionary_decode(), new_piece))
-            if sum(len(w) for w, _ in held.get(lang, [])) >= _SHARD_WORDS:
-                yield index(lang)
+            for texts in _slices(batch.column(1).filter(pc.equal(batch.column(0), lang))):
+                words, new_piece = _words(texts)
+                if len(words):
+                    held.setdefault(lang, []).append((words, new_piece))
+                if sum(len(w) for w, _ in held.get(lang, [])) >= _SHARD_WORDS:
+                    yield index(lang)
     for lang in list(held):
         yield index(lang)
 
@@ -118,10 +128,12 @@ def _marked(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The frequent word (else -1) that each suffix starts with, and where the suffix one word later stands."""
     bwt = _unpacked(shard.column("bwt")[0].as_buffer())
     start, n, word = (column.to_numpy() for column in shard.column("known")[0].values.flatten())
-    marks = np.full(len(bwt), -1)
-    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    marks[np.repeat(start, n) + within] = np.repeat(word, n)
-    return marks, np.argsort(bwt, kind="stable")
+    order = np.argsort(start)
+    start, n = start[order], n[order]
+    spans = np.diff(np.append(np.stack([start, start + n], axis=1).ravel(), len(bwt)), prepend=0)
+    marks = np.full(len(spans), -1, np.int32)
+    marks[1::2] = word[order]
+    return np.repeat(marks, spans), np.argsort(bwt, kind="stable").astype(np.int32)
 
 
 def _intervals(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +148,7 @@ def _pairs(shard: pa.RecordBatch) -> pa.Table:
     """Pairs of frequent words in a shard."""
     marks, after = _marked(shard)
     rows = np.flatnonzero((marks >= 0) & (marks[after] >= 0))
-    pair = marks[rows] * _PAIR + marks[after[rows]]
+    pair = marks[rows].astype(np.int64) * _PAIR + marks[after[rows]]
     heads, n = _intervals(pair)
     return pa.table({"pair": pair[heads], "n": n})
 
@@ -144,17 +156,20 @@ def _pairs(shard: pa.RecordBatch) -> pa.Table:
 def _longer(shard: pa.RecordBatch, frequent: np.ndarray, known: int, most: int) -> pa.Table:
     """Phrases of ``known + 1`` to ``most`` words in a shard whose parts of ``known`` words may all be frequent."""
     marks, after = _marked(shard)
-    place, whole, last = marks, marks >= 0, np.arange(len(marks))
+    at = last = np.flatnonzero(marks >= 0).astype(np.int32)
+    words = [marks[at]]
     for _ in range(known - 1):
         last = after[last]
-        whole = whole & (marks[last] >= 0)
-        place = (place * _PAIR + marks[last]) % _BITS
-    whole &= (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-    marks, at = marks.astype(np.int32), np.flatnonzero(whole)
-    words, last = [marks[at]], at
-    for _ in range(known - 1):
-        last = after[last]
-        words.append(marks[last])
+        more = marks[last] >= 0
+        at, last = at[more], last[more]
+        words = [*(w[more] for w in words), marks[last]]
+    place = words[0].astype(np.int64)
+    for word in words[1:]:
+        place = (place * _PAIR + word) % _BITS
+    more = (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+    at, last, words = at[more], last[more], [w[more] for w in words]
+    whole = np.zeros(len(marks), bool)
+    whole[at] = True
     found = []
     for length in range(known + 1, most + 1):
         at = after[at]

@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -57,3 +58,15 @@ def test_stored_shards_take_few_bytes_a_word():
     (shard,) = phrases._shards(iter([batch]))
     assert len(shard.column("bwt")[0].as_py()) < 2 * len(words)
     assert np.array_equal(np.bincount(phrases._unpacked(shard.column("bwt")[0].as_buffer()))[1:], shard.column("counts")[0].values.to_numpy())
+
+
+def test_a_large_batch_is_indexed_in_little_memory():
+    words = random.Random(5).choices([f"word{k}" for k in range(500)], k=1_200_000)
+    texts = [" ".join(words[k : k + 600]) for k in range(0, len(words), 600)]
+    batch = pa.record_batch([pa.array(["en"] * len(texts)), pa.array(texts)], ["lang", "text"])
+    tracemalloc.start()
+    sizes = [shard.column("counts")[0].values.to_numpy().sum() for shard in phrases._shards(iter([batch]))]
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sum(sizes) == len(words)
+    assert most < 10 * batch.nbytes
