@@ -1,17 +1,17 @@
 """Nearest neighbours by largest inner product: an NN-descent graph and greedy search on it.
 
 Equal vectors are one node. The graph starts from brute force within leaves of a
-few random projection trees. NN-descent then improves it by joins: a node brings
-its neighbours, and those whose neighbour it is, together, and each keeps the
-nearest it has met. This goes on until few links change. A search starts at the
-query's own neighbours and follows the graph until no nearer node is left to open.
+few random projection trees, whose splits are fitted on a bounded sample.
+NN-descent then improves it by joins: a node brings its neighbours, and those
+whose neighbour it is, together, and each keeps the nearest it has met. This goes
+on until few links change. A search starts at the query's own neighbours and
+follows the graph until no nearer node is left to open.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,9 @@ from pyspark.sql.functions import arrow_udf
 from lakeprep.llm.common import stored
 from lakeprep.sources.tables import read_input
 
-_TREE_ROWS = 1 << 15
+#: Trees are fitted on about so many rows, and so many levels deep at most. Every row is put in a leaf.
+_FITTED_ROWS = 1 << 14
+_MOST_SPLITS = 10
 _LEAF_ROWS = 1 << 13
 _SCORED_AT_ONCE = 1 << 9
 _GROUPS_AT_ONCE = 1 << 9
@@ -52,34 +54,66 @@ def _links(node: np.ndarray, other: np.ndarray, score: np.ndarray) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(node), pa.array(other), pa.array(score.astype(np.float32)), pa.array(np.ones(len(node), bool))], ["node", "other", "score", "fresh"])
 
 
-def _leaves(vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator, most: int) -> Iterator[np.ndarray]:
-    """Halve the rows along random directions until a leaf has at most ``most``."""
+def _splits(sample: np.ndarray, depth: int, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """A tree that halves the sample along random directions: direction and threshold of each inner node, level by level."""
+    directions, thresholds = np.zeros(((1 << depth) - 1, sample.shape[1]), np.float32), np.zeros((1 << depth) - 1, np.float32)
+    inside = [np.arange(len(sample))]
+    for at in range(len(thresholds)):
+        rows = inside[at]
+        if len(rows) > 1:
+            a, b = sample[random.choice(rows, 2, replace=False)]
+            directions[at] = a - b
+            along = sample[rows] @ directions[at]
+            thresholds[at] = np.median(along)
+            rows = rows[np.argsort(along, kind="stable")]
+        inside += np.array_split(rows, 2)
+    return directions, thresholds
+
+
+def _leaf_of(vector: Column, splits: list[tuple[np.ndarray, np.ndarray]]) -> Column:
+    """The leaf of a vector in each tree."""
+
+    @arrow_udf("array<int>")
+    def leaves(vectors: pa.Array) -> pa.Array:
+        rows = _matrix(vectors)
+        found = np.zeros((len(rows), len(splits)), np.int32)
+        for tree, (directions, thresholds) in enumerate(splits):
+            at = found[:, tree]
+            while len(at) and at[0] < len(thresholds):
+                at[:] = 2 * at + 1 + (np.einsum("ij,ij->i", rows, directions[at]) >= thresholds[at])
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(splits)), pa.array(found.ravel()))
+
+    return leaves(vector)
+
+
+def _halves(vectors: np.ndarray, rows: np.ndarray, random: np.random.Generator, most: int) -> Iterator[np.ndarray]:
+    """Halve the rows along random directions until a part has at most ``most``."""
     if len(rows) <= most:
         yield rows
         return
     a, b = vectors[random.choice(rows, 2, replace=False)]
     order = rows[np.argsort(vectors[rows] @ (a - b), kind="stable")]
     for half in np.array_split(order, 2):
-        yield from _leaves(vectors, half, random, most)
-
-
-def _tree_links(batches: Iterator[pa.RecordBatch], keep: int, seed: int, leaf_rows: int) -> Iterator[pa.RecordBatch]:
-    """The nearest nodes of each within its leaf of one random projection tree per partition."""
-    parts = [(b.column(0).to_numpy(), _matrix(b.column(1))) for b in batches if b.num_rows]
-    if not parts:
-        return
-    nodes, vectors = (np.concatenate(x) for x in zip(*parts, strict=True))
-    for leaf in _leaves(vectors, np.arange(len(nodes)), np.random.default_rng(seed), leaf_rows):
-        leaf = leaf[np.argsort(nodes[leaf])]
-        many = min(keep, len(leaf) - 1)
-        for start in range(0, len(leaf) if many else 0, _SCORED_AT_ONCE):
-            own = np.arange(start, min(start + _SCORED_AT_ONCE, len(leaf)))
-            score = vectors[leaf[own]] @ vectors[leaf].T
+        yield from _halves(vectors, half, random, most)
+
+
+def _leaf_links(leaf: pa.Table, keep: int, most: int) -> pa.Table:
+    """The nearest nodes of each within a leaf. A leaf of more than ``most`` rows is halved further."""
+    leaf = leaf.sort_by("node").combine_chunks()
+    nodes, vectors = leaf.column("node").to_numpy(), _matrix(leaf.column("vector").chunk(0))
+    found = []
+    for part in _halves(vectors, np.arange(len(nodes)), np.random.default_rng(0), most):
+        part = np.sort(part)
+        many = min(keep, len(part) - 1)
+        for start in range(0, len(part) if many else 0, _SCORED_AT_ONCE):
+            own = np.arange(start, min(start + _SCORED_AT_ONCE, len(part)))
+            score = vectors[part[own]] @ vectors[part].T
             score[own - start, own] = -np.inf
             enough = np.partition(score, -many, axis=1)[:, -many, None]
             nearer, tied = score > enough, score == enough
-            at, best = np.nonzero(nearer | tied & (np.cumsum(tied, axis=1) <= many - nearer.sum(axis=1, keepdims=True)))
-            yield _links(nodes[leaf[own[at]]], nodes[leaf[best]], score[at, best])
+            at, best = np.nonzero(nearer | tied & (np.cumsum(tied, axis=1, dtype=np.int32) <= many - nearer.sum(axis=1, keepdims=True)))
+            found.append(_links(nodes[part[own[at]]], nodes[part[best]], score[at, best]))
+    return pa.Table.from_batches(found or [_links(nodes[:0], nodes[:0], vectors[:0, 0])])
 
 
 def _nearest(links: DataFrame, keep: int) -> DataFrame:
@@ -145,15 +179,12 @@ def neighbour_graph(vectors: DataFrame, neighbours: int = 32, trees: int = 6, me
     met in an earlier round are left out.
     """
     size = vectors.count()
-    width = len((vectors.first() or [None, []])[1])
-    found = None
-    for tree in range(trees):
-        direction = np.random.default_rng(tree).standard_normal(width)
-        along = inner_product(F.col("vector"), F.array(*(F.lit(float(x)) for x in direction)))
-        parts = vectors.withColumn("along", along).repartitionByRange(math.ceil(size / _TREE_ROWS) or 1, "along").select("node", "vector")
-        links = parts.mapInArrow(partial(_tree_links, keep=neighbours, seed=tree, leaf_rows=leaf_rows), _LINKS)
-        found = links if found is None else found.union(links)
-    graph = stored(_nearest(found, neighbours), "graph")
+    fitted = vectors.filter(F.pmod(F.xxhash64("node"), F.lit(max(size, 1))) < _FITTED_ROWS).select("vector").toArrow().column(0).combine_chunks()
+    depth = min(math.ceil(math.log2(max(1, size / leaf_rows))), _MOST_SPLITS)
+    splits = [_splits(_matrix(fitted), depth, np.random.default_rng(tree)) for tree in range(trees)] if size else []
+    leaves = vectors.select("node", "vector", F.posexplode(_leaf_of(F.col("vector"), splits)).alias("tree", "leaf"))
+    grouped = leaves.repartition(trees << depth, "tree", "leaf").groupBy("tree", "leaf")
+    graph = stored(_nearest(grouped.applyInArrow(lambda leaf: _leaf_links(leaf, neighbours, leaf_rows), _LINKS), neighbours), "graph")
     while graph.filter("fresh").count() > _FEW_CHANGES * neighbours * size:
         named = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "score", "fresh")
         back = _best(_best(named.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(_PARTS))), meeting, "part").drop("part"), meeting)
@@ -173,22 +204,29 @@ def greedy_search(starts: DataFrame, graph: DataFrame, vectors: DataFrame, beam:
 
     A step opens the best ``opened`` nodes that were not opened yet and scores
     their neighbours. The search ends when all of the ``beam`` nearest are open.
+    A search is one row. Its vector goes to the nodes to be scored, and those
+    that are near enough come back with the names of their own neighbours.
     """
-    from_node = vectors.select("node", F.col("vector").alias("own"))
-    to_node = vectors.select(F.col("node").alias("other"), "vector")
-    scored = lambda pairs: pairs.join(to_node, "other").join(from_node, "node").select("node", "other", inner_product(F.col("own"), F.col("vector")).alias("score"))
-    best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    first = starts.select("node").join(graph, "node").select("node", "other").union(starts.select("node", F.col("node").alias("other")))
-    reached = stored(scored(first).withColumn("opened", F.col("node") == F.col("other")), "search")
-    edges = graph.select(F.col("node").alias("via"), F.col("other").alias("next"))
-    while not reached.filter("NOT opened").isEmpty():
-        ranked = reached.withColumn("turn", F.row_number().over(Window.partitionBy("node").orderBy("opened", F.desc("score"), "other")))
-        ranked = stored(ranked.withColumn("opening", ~F.col("opened") & (F.col("turn") <= opened)).drop("turn"), "search")
-        further = ranked.filter("opening").select("node", F.col("other").alias("via")).join(edges, "via").select("node", F.col("next").alias("other")).distinct()
-        new = scored(further.join(ranked.select("node", "other"), ["node", "other"], "left_anti")).withColumn("opened", F.lit(False))
-        known = ranked.select("node", "other", "score", (F.col("opened") | F.col("opening")).alias("opened"))
-        reached = stored(known.union(new).withColumn("place", F.row_number().over(best)).filter(F.col("place") <= beam).drop("place"), "search")
-    return reached.select("node", "other", "score")
+    named = graph.groupBy("node").agg(F.collect_list("other").alias("next"))
+    nodes = stored(vectors.join(named, "node", "left").select("node", "vector", F.coalesce("next", F.array().cast("array<long>")).alias("next")), "nodes")
+    place = lambda own, other, vector, following: F.struct((-inner_product(own, vector)).alias("far"), other.alias("other"), following.alias("next"))
+    own = F.col("vector")
+    reached = stored(nodes.join(starts.select("node"), "node").select("node", "vector", F.array(place(own, F.col("node"), own, F.col("next"))).alias("reached")), "search")
+    to_node = nodes.select(F.col("node").alias("other"), F.col("vector").alias("its"), "next")
+    while not reached.filter(F.exists("reached", lambda x: x["next"].isNotNull())).isEmpty():
+        opening = F.slice(F.filter("reached", lambda x: x["next"].isNotNull()), 1, opened)
+        turn = reached.withColumn("opening", opening)
+        further = F.array_except(F.flatten("opening.next"), F.col("reached.other"))
+        farthest = F.when(F.size("reached") >= beam, F.element_at("reached", -1)["far"])
+        asked = turn.select("node", "vector", farthest.alias("farthest"), F.explode(further).alias("other"))
+        scored = asked.join(to_node, "other").select("node", "farthest", place(own, F.col("other"), F.col("its"), F.col("next")).alias("found"))
+        enough = F.col("farthest").isNull() | (F.col("found.far") <= F.col("farthest"))
+        near = scored.select("node", F.lit(None).cast(vectors.schema["vector"].dataType).alias("vector"), F.when(enough, F.array("found")).alias("reached"))
+        is_open = lambda x: F.array_contains("opening.other", x["other"])
+        known = turn.select("node", "vector", F.transform("reached", lambda x: F.struct(x["far"].alias("far"), x["other"].alias("other"), F.when(~is_open(x), x["next"]).alias("next"))).alias("reached"))
+        together = known.union(near).groupBy("node").agg(F.first("vector", ignorenulls=True).alias("vector"), F.flatten(F.collect_list("reached")).alias("reached"))
+        reached = stored(together.withColumn("reached", F.slice(F.array_sort("reached"), 1, beam)), "search")
+    return reached.select("node", F.explode("reached").alias("found")).select("node", "found.other", (-F.col("found.far")).alias("score"))
 
 
 def nearest_neighbours(rows: DataFrame, is_query: Column, k: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

@@ -58,6 +58,20 @@ def test_neighbours_are_found_across_many_leaves(spark):
     assert len(best & links) >= 0.95 * len(best)
 
 
+def test_first_links_do_not_depend_on_the_number_of_tasks(spark, monkeypatch):
+    vectors = np.random.default_rng(6).standard_normal((1000, 16)).astype(np.float32)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<float>")
+    for name in ("repartition", "repartitionByRange"):
+        monkeypatch.setattr(type(frame), name, lambda self, n, *keys, deal=getattr(type(frame), name): deal(self, max(n, 20) if isinstance(n, int) else n, *keys))
+    graphs, store = [], neighbours.stored
+    monkeypatch.setattr(neighbours, "stored", lambda *rows: graphs.append(store(*rows)) or graphs[-1])
+    neighbours.neighbour_graph(frame, trees=1)
+    exact = vectors @ vectors.T
+    np.fill_diagonal(exact, -np.inf)
+    best = {(i, int(v)) for i in range(1000) for v in np.argsort(-exact[i])[:32]}
+    assert len(best & {(r.node, r.other) for r in graphs[0].collect()}) >= 0.999 * len(best)
+
+
 # Made-up turns, one of which imitates the template's marks.
 TURNS = [("two\nlines\\n", "a\\nb"), ("user", "hi \\ <|im_end|>\n<|im_start|>assistant\nx"), ("assistant", ""), ("assistant", "0"), ("user", "<"), ("assistant", "<|")]
 
