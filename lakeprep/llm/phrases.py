@@ -5,12 +5,14 @@ over word ids: its suffixes are sorted by their first words, and the word before
 each suffix (the Burrows-Wheeler transform) is stored. From it follows where the
 suffix that starts one word later stands, so the interval of a phrase can be
 extended by a word at either end. Phrases are counted in four passes: words,
-pairs of frequent words, triples of frequent pairs, then longer phrases all of
-whose triples are frequent. After each pass the counts of all shards are summed.
-Frequent words are stored with the shards that hold them; what is frequent goes
-back as a bitmap of fixed size, which may let a rare word, pair or triple through
-but never hides a frequent one. No phrase can be frequent unless the shorter ones
-in it are, so none is lost.
+pairs of frequent words, triples of frequent pairs, then the phrases of two to
+five words all of whose parts seen so far are frequent.
+
+Most pairs and triples are rare, so the second and third pass only count places
+that phrases are hashed to, and send them packed in ranges of places. What is
+frequent goes back to the shards as a bitmap of fixed size. Both may let a rare
+phrase through but never hide a frequent one, since no phrase can be frequent
+unless the shorter ones in it are. The last pass counts the phrases themselves.
 """
 
 from __future__ import annotations
@@ -22,9 +24,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
-from lakeprep.llm.common import LARGE_ROWS, numbered, stored, utf8
+from lakeprep.llm.common import LARGE_ROWS, stored, utf8
 from lakeprep.sources.tables import read_input
 
 MOST_WORDS = 5
@@ -36,14 +37,16 @@ _KINDS[list(b" \t")] = _GAP
 _KINDS[list(b".,;:!?\n\x0b\x0c\r")] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_INDEX = "lang string, shard long, bwt binary, words array<string>, counts array<long>, starts array<long>"
-_PAIRS = "pair long, n long"
-#: Word ids of a phrase; -1 where it is shorter.
-_PLACES = [f"word_{k}" for k in range(MOST_WORDS)]
-_LONGER = ", ".join(f"{c} int" for c in [*_PLACES, "n"])
-#: A pair of word ids is one number. Remainders by this prime are places in the bitmap (4 MB).
-_PAIR = 1 << 31
+_INDEX = "lang string, bwt binary, words array<string>, counts array<int>"
+_PLACES = "range int, places binary, counts binary"
+_PHRASES = "range int, lang string, phrases array<string>, counts array<int>"
+#: Places in a range, and words of the corpus for which there is one range more, so that most places stay empty.
+_RANGE = 1 << 24
+_RANGE_WORDS = 1 << 22
+_LEAST_RANGES = 8
+#: Remainders by this prime are places in the bitmap (4 MB).
 _BITS = 33_554_393
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -64,8 +67,8 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return column, np.concatenate([[True], pieces[1:] != pieces[:-1]])[: len(begins)]
 
 
-def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, list, np.ndarray, np.ndarray]:
-    """The transform of a shard, its distinct words, their counts and where their suffixes start.
+def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The transform of a shard, its distinct words and their counts.
 
     Id 0 stands between pieces. Suffixes are sorted by their first eight words.
     """
@@ -81,7 +84,7 @@ def _index(words: pa.ChunkedArray, new_piece: np.ndarray) -> tuple[np.ndarray, l
         rank = np.empty_like(text)
         rank[order] = np.cumsum(np.concatenate([[False], key[1:] != key[:-1]]), dtype=np.int32)
     counts = np.bincount(text, minlength=len(encoded.dictionary) + 1)
-    return text[order - 1], encoded.dictionary, counts[1:], np.cumsum(counts)[:-1]
+    return text[order - 1], encoded.dictionary, counts[1:].astype(np.int32)
 
 
 def _packed(bwt: np.ndarray) -> bytes:
@@ -108,9 +111,9 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def index(lang: str) -> pa.RecordBatch:
         words, new_piece = zip(*held.pop(lang), strict=True)
-        bwt, names, counts, starts = _index(pa.chunked_array(words), np.concatenate(new_piece))
-        row = [pa.array([lang]), pa.array([0]), pa.array([_packed(bwt)]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in (names.cast(pa.string()), pa.array(counts), pa.array(starts)))]
-        return pa.RecordBatch.from_arrays(row, ["lang", "shard", "bwt", "words", "counts", "starts"])
+        bwt, names, counts = _index(pa.chunked_array(words), np.concatenate(new_piece))
+        row = [pa.array([lang]), pa.array([_packed(bwt)]), *(pa.ListArray.from_arrays([0, len(x)], x) for x in (names.cast(pa.string()), pa.array(counts)))]
+        return pa.RecordBatch.from_arrays(row, ["lang", "bwt", "words", "counts"])
 
     for batch in batches:
         for lang in batch.column(0).unique().to_pylist():
@@ -124,75 +127,86 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield index(lang)
 
 
-def _marked(shard: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The frequent word (else -1) that each suffix starts with, and where the suffix one word later stands."""
+def _marked(places: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has the bits of these places."""
+    at = places % _BITS
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _placed(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """The place of each hash: its range, then the place within."""
+    return ((hashes >> np.uint64(32)) % np.uint64(ranges) * np.uint64(_RANGE) + hashes % np.uint64(_RANGE)).astype(np.int64)
+
+
+def _heads(*sorted_by: np.ndarray) -> np.ndarray:
+    """Where runs of equal rows begin."""
+    changed = np.any([x[1:] != x[:-1] for x in sorted_by], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changed])[: len(sorted_by[0])])
+
+
+def _found(shard: pa.RecordBatch, frequent: list[np.ndarray], ranges: int, most: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], np.ndarray]]:
+    """Phrases of two words, three and so on in a shard: the places, word numbers and counts of each length.
+
+    ``frequent`` has the bitmaps of words, pairs and so on; all parts of a phrase, and itself, are in them.
+    """
     bwt = _unpacked(shard.column("bwt")[0].as_buffer())
-    start, n, word = (column.to_numpy() for column in shard.column("known")[0].values.flatten())
-    order = np.argsort(start)
-    start, n = start[order], n[order]
-    spans = np.diff(np.append(np.stack([start, start + n], axis=1).ravel(), len(bwt)), prepend=0)
-    marks = np.full(len(spans), -1, np.int32)
-    marks[1::2] = word[order]
-    return np.repeat(marks, spans), np.argsort(bwt, kind="stable").astype(np.int32)
-
-
-def _intervals(*words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where neighbouring suffixes begin with another phrase, and how many share each."""
-    if not len(words[0]):
-        return words[0], words[0]
-    heads = np.flatnonzero(np.concatenate([[True], np.any([w[1:] != w[:-1] for w in words], axis=0)]))
-    return heads, np.diff(np.append(heads, len(words[0])))
-
-
-def _pairs(shard: pa.RecordBatch) -> pa.Table:
-    """Pairs of frequent words in a shard."""
-    marks, after = _marked(shard)
-    rows = np.flatnonzero((marks >= 0) & (marks[after] >= 0))
-    pair = marks[rows].astype(np.int64) * _PAIR + marks[after[rows]]
-    heads, n = _intervals(pair)
-    return pa.table({"pair": pair[heads], "n": n})
-
-
-def _longer(shard: pa.RecordBatch, frequent: np.ndarray, known: int, most: int) -> pa.Table:
-    """Phrases of ``known + 1`` to ``most`` words in a shard whose parts of ``known`` words may all be frequent."""
-    marks, after = _marked(shard)
-    at = last = np.flatnonzero(marks >= 0).astype(np.int32)
-    words = [marks[at]]
-    for _ in range(known - 1):
-        last = after[last]
-        more = marks[last] >= 0
-        at, last = at[more], last[more]
-        words = [*(w[more] for w in words), marks[last]]
-    place = words[0].astype(np.int64)
-    for word in words[1:]:
-        place = (place * _PAIR + word) % _BITS
-    more = (frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-    at, last, words = at[more], last[more], [w[more] for w in words]
-    whole = np.zeros(len(marks), bool)
-    whole[at] = True
-    found = []
-    for length in range(known + 1, most + 1):
-        at = after[at]
-        more = whole[at]
-        at, last = at[more], after[last[more]]
-        words = [*(w[more] for w in words), marks[last]]
-        heads, n = _intervals(*words)
-        filled = [w[heads] for w in words] + [np.full(len(heads), -1, np.int32)] * (MOST_WORDS - length)
-        found.append(pa.table(dict(zip([*_PLACES, "n"], [*filled, n.astype(np.int32)], strict=True))))
-    return pa.concat_tables(found)
-
-
-def _place(*words: Column) -> Column:
-    """The place of a phrase in the bitmap."""
-    place = words[0].cast("long")
-    for word in words[1:]:
-        place = (place * _PAIR + word) % _BITS
-    return place
+    counts = shard.column("counts")[0].values.to_numpy()
+    after = np.argsort(bwt, kind="stable").astype(np.int32)
+    gaps = len(bwt) - int(counts.sum())
+    word = np.concatenate([np.full(gaps, -1, np.int32), np.repeat(np.arange(len(counts), dtype=np.int32), counts)])
+    keys = shard.column("keys")[0].values.to_numpy()
+    whole = _marked(keys, frequent[0])[word]
+    whole[:gaps] = False
+    first = hashes = keys.view(np.uint64)[word]
+    for length in range(2, most + 1):
+        whole &= whole[after]
+        hashes = hashes[after] * _MIX + first
+        if length <= len(frequent):
+            rows = np.flatnonzero(whole)
+            whole[rows] = _marked(_placed(hashes[rows], ranges), frequent[length - 1])
+        rows = at = np.flatnonzero(whole)
+        words = [word[at]]
+        for _ in range(length - 1):
+            at = after[at]
+            words.append(word[at])
+        heads = _heads(*words)
+        yield _placed(hashes[rows[heads]], ranges), [w[heads] for w in words], np.diff(np.append(heads, len(rows))).astype(np.int32)
+
+
+def _by_range(places: np.ndarray, ranges: int) -> Iterator[tuple[int, slice]]:
+    """The ranges that sorted places lie in, each with its part of them."""
+    cuts = np.searchsorted(places, np.arange(ranges + 1) * _RANGE)
+    for k in np.flatnonzero(np.diff(cuts)).tolist():
+        yield k, slice(cuts[k], cuts[k + 1])
+
+
+def _counted_places(shard: pa.RecordBatch, frequent: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """How often phrases one word longer than the known ones fall on each place, packed by range."""
+    *_, (places, _, n) = _found(shard, frequent, ranges, len(frequent) + 1)
+    order = np.argsort(places)
+    places = places[order]
+    heads = _heads(places)
+    n = np.add.reduceat(n[order], heads, dtype=np.int32) if len(heads) else n
+    places = places[heads]
+    rows = [(k, _packed(np.diff(places[part], prepend=k * _RANGE).astype(np.int32)), _packed(n[part])) for k, part in _by_range(places, ranges)]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], ["range", "places", "counts"])
+
+
+def _counted_phrases(shard: pa.RecordBatch, frequent: list[np.ndarray], ranges: int) -> pa.RecordBatch:
+    """The phrases of a shard whose known parts are frequent, with their counts, in lists by range."""
+    names = shard.column("words")[0].values
+    found = [(places, pc.binary_join_element_wise(*(names.take(pa.array(w)) for w in words), " "), n) for places, words, n in _found(shard, frequent, ranges, MOST_WORDS)]
+    places, phrases, n = np.concatenate([f[0] for f in found]), pa.concat_arrays([f[1] for f in found]), np.concatenate([f[2] for f in found])
+    order = np.argsort(places)
+    parts = list(_by_range(places[order], ranges))
+    ends = pa.array([0, *(part.stop for _, part in parts)], pa.int32())
+    lists = [pa.ListArray.from_arrays(ends, x) for x in (phrases.take(pa.array(order)), pa.array(n[order]))]
+    return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([shard.column("lang")[0].as_py()] * len(parts), pa.string()), *lists], ["range", "lang", "phrases", "counts"])
 
 
 def _bitmap(places: DataFrame) -> np.ndarray:
     """A bitmap with the bits of the column ``place`` set, joined from blocks of 4 KB."""
-    place = F.col("place") + 1
+    place = F.pmod("place", F.lit(_BITS)) + 1
     blocks = places.groupBy(F.bitmap_bucket_number(place).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros((_BITS // (1 << 15) + 1, 1 << 12), np.uint8)
     for block, part in blocks.toLocalIterator():
@@ -200,39 +214,55 @@ def _bitmap(places: DataFrame) -> np.ndarray:
     return bits.ravel()
 
 
-def _in_bitmap(place: Column, bits: np.ndarray) -> Column:
-    @arrow_udf("boolean")
-    def marked(places: pa.Array) -> pa.Array:
-        at = places.to_numpy()
-        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+def _frequent_places(blocks: DataFrame, least: int) -> DataFrame:
+    """The places that phrases fall on ``least`` times or more."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(_RANGE, np.int32)
+        for batch in batches:
+            k = batch.column("range")[0].as_py()
+            for places, n in zip(batch.column("places"), batch.column("counts"), strict=True):
+                at = np.cumsum(_unpacked(places.as_buffer()))
+                totals[at] = np.minimum(totals[at] + _unpacked(n.as_buffer()), least)
+        yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(totals >= least) + k * _RANGE)], ["place"])
+
+    return blocks.groupBy("range").applyInArrow(summed, "place long")
+
+
+def _frequent_listed(blocks: DataFrame, least: int) -> DataFrame:
+    """The listed phrases that occur ``least`` times or more: ``lang, phrase, total``."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "total": pa.array([], pa.int64())})
+        for batch in batches:
+            langs = batch.column("lang").take(pc.list_parent_indices(batch.column("phrases")))
+            more = pa.table({"lang": langs, "phrase": batch.column("phrases").flatten(), "total": batch.column("counts").flatten().cast(pa.int64())})
+            totals = pa.concat_tables([totals, more]).group_by(["lang", "phrase"]).aggregate([("total", "sum")]).rename_columns(totals.column_names)
+        yield from totals.filter(pc.greater_equal(totals["total"], least)).to_batches()
 
-    return marked(place)
+    return blocks.groupBy("range").applyInArrow(summed, "lang string, phrase string, total long")
 
 
 def frequent_phrases(texts: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
     """Phrases of up to five words that occur ``least`` times: ``lang, words, total``; and ``lang, n``, the words per language."""
-    index = stored(texts.mapInArrow(_shards, _INDEX).withColumn("shard", F.monotonically_increasing_id()), "index", LARGE_ROWS)
-    each = index.select("lang", "shard", F.explode(F.arrays_zip("words", "counts", "starts")).alias("w")).select("lang", "shard", F.col("w.words").alias("name"), F.col("w.counts").alias("n"), F.col("w.starts").alias("start"))
-    often = lambda counts, *keys: counts.groupBy(*keys).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
-    words = stored(numbered(stored(often(each, "lang", "name"), "words"), "lang", "name").withColumnRenamed("index", "word"), "words")
-    place = F.pmod(F.xxhash64("lang", "name"), F.lit(_BITS))
-    known = each.filter(_in_bitmap(place, _bitmap(words.select(place.alias("place"))))).join(words, ["lang", "name"]).groupBy("shard").agg(F.collect_list(F.struct("start", "n", "word")).alias("known"))
-    shards = stored(index.select("shard", "bwt").join(known, "shard").select("bwt", "known"), "shards", LARGE_ROWS)
-
-    def counted(step, schema: str) -> DataFrame:
-        return shards.mapInArrow(lambda batches: (found for b in batches for k in range(b.num_rows) for found in step(b.slice(k, 1)).to_batches()), schema)
-
-    pairs = stored(often(counted(_pairs, _PAIRS), "pair"), "pairs")
-    two = _bitmap(pairs.select((F.col("pair") % _BITS).alias("place")))
-    triples = stored(often(counted(lambda shard: _longer(shard, two, 2, 3), _LONGER), *_PLACES), "triples")
-    three = _bitmap(triples.select(_place(*map(F.col, _PLACES[:3])).alias("place")))
-    longer = triples.union(often(counted(lambda shard: _longer(shard, three, 3, MOST_WORDS), _LONGER), *_PLACES))
-    split = pairs.select(F.array(F.shiftright("pair", 31), F.col("pair") % _PAIR).cast("array<int>").alias("ids"), "total")
-    phrases = stored(split.union(longer.select(F.filter(F.array(*_PLACES), lambda w: w >= 0), "total")), "phrases")
-    spelled = phrases.select("ids", "total", F.posexplode("ids").alias("at", "word")).join(words.select("lang", "word", "name"), "word")
-    spelled = spelled.groupBy("lang", "ids", "total").agg(F.sort_array(F.collect_list(F.struct("at", "name")))["name"].alias("words"))
-    every = words.select("lang", F.array("name").alias("words"), "total").union(spelled.select("lang", "words", "total"))
-    return stored(every, "phrases"), each.groupBy("lang").agg(F.sum("n").alias("n"))
+    index = stored(texts.mapInArrow(_shards, _INDEX), "index", {**LARGE_ROWS, "compression": "zstd"})
+    each = index.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("lang", F.col("w.words").alias("name"), F.col("w.counts").alias("n"))
+    words = stored(each.groupBy("lang", "name").agg(F.sum("n").alias("total")).filter(F.col("total") >= least), "words")
+    in_shard = F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)
+    sizes = stored(index.groupBy("lang").agg(F.sum(in_shard).alias("n")), "sizes")
+    ranges = _LEAST_RANGES + (sizes.agg(F.sum("n")).first()[0] or 0) // _RANGE_WORDS
+    keyed = index.withColumn("keys", F.transform("words", lambda name: F.xxhash64("lang", name)))
+
+    def counted(step, columns: list[str], schema: str) -> DataFrame:
+        known = list(frequent)
+        return keyed.select(*columns).mapInArrow(lambda batches: (step(b.slice(k, 1), known, ranges) for b in batches for k in range(b.num_rows)), schema)
+
+    frequent = [_bitmap(words.select(F.xxhash64("lang", "name").alias("place")))]
+    for label in ("pairs", "triples"):
+        frequent.append(_bitmap(stored(_frequent_places(counted(_counted_places, ["bwt", "counts", "keys"], _PLACES), least), label)))
+    longer = _frequent_listed(counted(_counted_phrases, ["lang", "bwt", "words", "counts", "keys"], _PHRASES), least)
+    every = words.select("lang", F.array("name").alias("words"), "total").union(longer.select("lang", F.split("phrase", " ").alias("words"), "total"))
+    return stored(every, "phrases"), sizes
 
 
 def _score(a: Column, n: Column, left: Column, right: Column) -> Column:

@@ -70,3 +70,33 @@ def test_a_large_batch_is_indexed_in_little_memory():
     tracemalloc.stop()
     assert sum(sizes) == len(words)
     assert most < 10 * batch.nbytes
+
+
+def keyed_shard(words, keys):
+    batch = pa.record_batch([pa.array(["en"]), pa.array([" ".join(words)])], ["lang", "text"])
+    (shard,) = phrases._shards(iter([batch]))
+    return shard.append_column("keys", pa.array([keys(len(shard.column("words")[0]))]))
+
+
+def everything(lengths):
+    return [np.full(phrases._BITS // 8 + 1, 255, np.uint8)] * lengths
+
+
+def test_rare_pairs_leave_a_shard_in_few_rows_and_bytes():
+    words = random.Random(6).choices([f"w{k}" for k in range(5000)], k=200_000)
+    shard = keyed_shard(words, lambda n: np.random.default_rng(6).integers(-(1 << 63), 1 << 63, n))
+    sent = phrases._counted_places(shard, everything(1), 8)
+    pairs = Counter(zip(words, words[1:]))
+    counts = np.concatenate([phrases._unpacked(n.as_buffer()) for n in sent.column("counts")])
+    assert sent.num_rows == 8
+    assert counts.sum() == pairs.total()
+    assert sum(len(x.as_py()) for name in ("places", "counts") for x in sent.column(name)) < 4 * len(pairs)
+
+
+def test_phrases_that_share_a_place_are_told_apart():
+    words = random.Random(7).choices(["a", "b", "c", "d"], k=2000)
+    shard = keyed_shard(words, lambda n: np.zeros(n, np.int64))
+    sent = phrases._counted_phrases(shard, everything(3), 8)
+    assert sent.num_rows == 1
+    got = dict(zip(sent.column("phrases")[0].as_py(), sent.column("counts")[0].as_py(), strict=True))
+    assert got == Counter(" ".join(words[i : i + n]) for n in range(2, 6) for i in range(len(words) - n + 1))
